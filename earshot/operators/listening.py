@@ -20,7 +20,10 @@ from earshot import settings as S
 from earshot.functions import columns as C
 from earshot.operators.ranking import window_filter
 
-_MS_SUM = F.coalesce(F.sum("ms_played"), F.lit(0)).cast("bigint")
+
+def _ms_sum():
+    """Sum of non-null ms_played, 0 when every value is null."""
+    return F.coalesce(F.sum("ms_played"), F.lit(0)).cast("bigint")
 
 
 def distinct_plays(plays: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def daily_listeners(plays: DataFrame) -> DataFrame:
             .groupBy(C.utc_day("played_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("plays"),
                  F.countDistinct("user_id").alias("listeners"),
-                 _MS_SUM.alias("ms_played")))
+                 _ms_sum().alias("ms_played")))
 
 
 def plays_by_hour(plays: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def plays_by_hour(plays: DataFrame) -> DataFrame:
             .groupBy(C.iso_weekday("played_at").alias("weekday"), C.utc_hour("played_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("plays"),
                  F.countDistinct("user_id").alias("listeners"),
-                 _MS_SUM.alias("ms_played")))
+                 _ms_sum().alias("ms_played")))
 
 
 def plays_by_country_month(plays: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def listener_stats(plays: DataFrame) -> DataFrame:
             .groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("plays"),
                  F.countDistinct("track_id").alias("tracks"),
-                 _MS_SUM.alias("ms_played"),
+                 _ms_sum().alias("ms_played"),
                  F.min("played_at").alias("first_played_at"),
                  F.max("played_at").alias("last_played_at")))
 
@@ -70,7 +73,7 @@ def track_play_totals(plays: DataFrame, tracks: DataFrame, as_of: datetime = S.A
                  .groupBy("track_id")
                  .agg(F.count(F.lit(1)).alias("plays"),
                       F.countDistinct("user_id").alias("listeners"),
-                      _MS_SUM.alias("ms_played")))
+                      _ms_sum().alias("ms_played")))
     return per_track.join(tracks.select("track_id", "title"), "track_id").select(
         "track_id", "title", "plays", "listeners", "ms_played")
 

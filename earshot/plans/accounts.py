@@ -198,3 +198,138 @@ def landing_lag_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_due_accounts(accounts: DataFrame) -> DataFrame:
     as_of = C.ts_literal(S.AS_OF)
     return accounts.where(C.millis_between("token_expires_at", as_of) < S.REFRESH_MARGIN_MS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views by name)
+# ---------------------------------------------------------------------------
+PARSED_LOGINS_CTE = """
+events AS (SELECT DISTINCT ON (login_id) * FROM login_events),
+payloads AS (
+  SELECT login_id, login_at, received_at, session_token,
+         CASE WHEN json_valid(profile_json) AND json_type(profile_json) = 'OBJECT'
+              THEN profile_json END AS pj,
+         CASE WHEN json_valid(grant_json) AND json_type(grant_json) = 'OBJECT'
+              THEN grant_json END AS gj
+  FROM events),
+logins AS (
+  SELECT login_id, login_at, received_at, session_token,
+         pj IS NOT NULL AS profile_ok, gj IS NOT NULL AS grant_ok,
+         json_extract_string(pj, '$.id') AS provider_id,
+         json_extract_string(pj, '$.email') AS email,
+         json_extract_string(pj, '$.display_name') AS display_name,
+         json_extract_string(pj, '$.country') AS country,
+         json_extract_string(gj, '$.access_token') AS access_token,
+         json_extract_string(gj, '$.refresh_token') AS refresh_token,
+         CASE WHEN json_type(gj, '$.expires_in') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract_string(gj, '$.expires_in') AS BIGINT)
+              WHEN json_type(gj, '$.expires_in') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(gj, '$.expires_in'), '[0-9]{1,18}')
+                THEN CAST(json_extract_string(gj, '$.expires_in') AS BIGINT) END AS expires_in
+  FROM payloads),
+checked AS (
+  SELECT *, login_at + to_microseconds(expires_in * 1000000) AS token_expires_at,
+         list_filter([
+           CASE WHEN coalesce(provider_id, '') = '' THEN 'provider_id' END,
+           CASE WHEN coalesce(display_name, '') = '' THEN 'display_name' END,
+           CASE WHEN coalesce(email, '') = '' THEN 'email' END,
+           CASE WHEN coalesce(country, '') = '' THEN 'country' END,
+           CASE WHEN coalesce(access_token, '') = '' THEN 'access_token' END,
+           CASE WHEN coalesce(refresh_token, '') = '' THEN 'refresh_token' END,
+           CASE WHEN expires_in IS NULL THEN 'token_expires_at' END], lambda x: x IS NOT NULL) AS missing_fields
+  FROM logins)
+"""
+
+PARSE_LOGIN_PROFILES_SQL = f"""
+WITH {PARSED_LOGINS_CTE}
+SELECT login_id, provider_id, email, display_name, country FROM checked
+"""
+
+PARSE_LOGIN_GRANTS_SQL = f"""
+WITH {PARSED_LOGINS_CTE}
+SELECT login_id, access_token, refresh_token, expires_in FROM checked
+"""
+
+VALIDATE_LOGINS_SQL = f"""
+WITH {PARSED_LOGINS_CTE}
+SELECT login_id, missing_fields, len(missing_fields) = 0 AS is_valid FROM checked
+"""
+
+TOKEN_EXPIRY_SQL = f"""
+WITH {PARSED_LOGINS_CTE}
+SELECT login_id, login_at, expires_in, token_expires_at FROM checked
+"""
+
+MALFORMED_LOGIN_EVENTS_SQL = f"""
+WITH {PARSED_LOGINS_CTE}
+SELECT login_id, login_at, received_at, NOT profile_ok AS bad_profile, NOT grant_ok AS bad_grant
+FROM checked WHERE NOT profile_ok OR NOT grant_ok
+"""
+
+LOGIN_REDELIVERIES_SQL = """
+SELECT login_id, count(*) AS copies, max(received_at) AS received_at
+FROM login_events GROUP BY login_id HAVING count(*) > 1
+"""
+
+LOOKUP_BY_PROVIDER_ID_SQL = f"""
+WITH {PARSED_LOGINS_CTE}
+SELECT l.login_id, l.provider_id, a.user_id
+FROM checked l LEFT JOIN accounts a ON a.provider_id = l.provider_id
+"""
+
+LOOKUP_BY_USER_ID_SQL = """
+SELECT s.token_hash, s.user_id, a.user_id IS NOT NULL AS found, a.display_name, a.country
+FROM auth_sessions s LEFT JOIN accounts a ON a.user_id = s.user_id
+"""
+
+PUBLIC_PROFILES_SQL = """
+SELECT user_id, provider_id, display_name, email, country, created_at, updated_at FROM accounts
+"""
+
+ACCOUNTS_SNAPSHOT_SQL = """
+SELECT user_id, provider_id, display_name, email, country, access_token, refresh_token,
+       token_expires_at, created_at, updated_at
+FROM accounts
+"""
+
+EMAIL_CASE_COLLISIONS_SQL = """
+WITH keyed AS (SELECT user_id, email, lower(email) AS email_key FROM accounts),
+sharing AS (SELECT email_key, count(*) AS accounts_sharing FROM keyed GROUP BY email_key HAVING count(*) >= 2)
+SELECT k.user_id, k.email, k.email_key, s.accounts_sharing FROM keyed k JOIN sharing s USING (email_key)
+"""
+
+NEW_ACCOUNT_KEYS_SQL = f"""
+WITH {PARSED_LOGINS_CTE}
+SELECT provider_id, substr(md5(provider_id), 1, 24) AS user_id, min(login_at) AS first_login_at
+FROM checked
+WHERE provider_id IS NOT NULL AND provider_id NOT IN (SELECT provider_id FROM accounts)
+GROUP BY provider_id
+"""
+
+UPDATE_LOGIN_TOKENS_SQL = f"""
+WITH {PARSED_LOGINS_CTE},
+good AS (
+  SELECT provider_id, access_token, refresh_token, token_expires_at, login_at,
+         row_number() OVER (PARTITION BY provider_id ORDER BY login_at DESC, login_id DESC) AS rn
+  FROM checked
+  WHERE coalesce(access_token, '') <> '' AND coalesce(refresh_token, '') <> ''
+    AND expires_in IS NOT NULL AND provider_id IS NOT NULL)
+SELECT a.user_id, a.provider_id, a.display_name, a.email, a.country,
+       g.access_token, g.refresh_token, g.token_expires_at, a.created_at, g.login_at AS updated_at
+FROM accounts a JOIN good g ON g.provider_id = a.provider_id AND g.rn = 1
+"""
+
+PROFILE_DRIFT_SQL = f"""
+WITH {PARSED_LOGINS_CTE},
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY provider_id ORDER BY login_at DESC, login_id DESC) AS rn
+  FROM checked WHERE profile_ok AND provider_id IS NOT NULL),
+compared AS (
+  SELECT a.user_id, l.login_id,
+         list_filter([
+           CASE WHEN l.display_name IS DISTINCT FROM a.display_name THEN 'display_name' END,
+           CASE WHEN l.email IS DISTINCT FROM a.email THEN 'email' END,
+           CASE WHEN l.country IS DISTINCT FROM a.country THEN 'country' END], lambda x: x IS NOT NULL) AS changed_fields
+  FROM accounts a JOIN latest l ON l.provider_id = a.provider_id AND l.rn = 1)
+SELECT * FROM compared WHERE len(changed_fields) > 0
+"""

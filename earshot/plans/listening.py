@@ -121,3 +121,135 @@ def approx_ms_played_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.lag_quantiles_by_day(landing_lag_source(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views by name)
+# ---------------------------------------------------------------------------
+DISTINCT_PLAYS_CTE = "dp AS (SELECT DISTINCT ON (play_id) * FROM plays)"
+
+MEDIUM_TERM_COUNTS_CTE = """
+counts AS (
+  SELECT user_id, track_id, count(DISTINCT play_id) AS play_count
+  FROM plays
+  WHERE track_id IS NOT NULL
+    AND played_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00' - INTERVAL 180 DAY
+    AND played_at < TIMESTAMPTZ '2025-07-01 00:00:00+00'
+  GROUP BY user_id, track_id),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY play_count DESC, track_id) AS INTEGER) AS rank
+  FROM counts)
+"""
+
+CLEAN_PLAYS_SQL = f"""
+WITH {DISTINCT_PLAYS_CTE}
+SELECT play_id, user_id, track_id, played_at, ms_played, ingested_at FROM dp
+"""
+
+RANK_TOP_TRACKS_SQL = f"""
+WITH {MEDIUM_TERM_COUNTS_CTE}
+SELECT user_id, track_id, play_count, rank FROM ranked
+"""
+
+PAGE_TOP_TRACKS_SQL = f"""
+WITH {MEDIUM_TERM_COUNTS_CTE}
+SELECT user_id, rank, track_id, play_count FROM ranked WHERE rank <= 10
+"""
+
+TOP_TRACKS_BY_RANGE_SQL = """
+WITH ranges(time_range, days) AS (VALUES ('short_term', 28), ('medium_term', 180), ('long_term', 365)),
+counts AS (
+  SELECT r.time_range, p.user_id, p.track_id, count(DISTINCT p.play_id) AS play_count
+  FROM plays p JOIN ranges r
+    ON p.played_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00' - to_days(r.days)
+   AND p.played_at < TIMESTAMPTZ '2025-07-01 00:00:00+00'
+  WHERE p.track_id IS NOT NULL
+  GROUP BY ALL)
+SELECT time_range, user_id, track_id, play_count,
+       CAST(row_number() OVER (PARTITION BY time_range, user_id ORDER BY play_count DESC, track_id) AS INTEGER) AS rank
+FROM counts
+"""
+
+REGISTERED_USER_TOP10_SQL = f"""
+WITH {MEDIUM_TERM_COUNTS_CTE}
+SELECT r.user_id, a.display_name, r.rank, r.track_id, r.play_count
+FROM ranked r JOIN accounts a USING (user_id) WHERE r.rank <= 10
+"""
+
+TOP_TRACKS_TITLES_SQL = f"""
+WITH {MEDIUM_TERM_COUNTS_CTE}
+SELECT r.user_id, r.rank, r.track_id, r.play_count, t.title, t.artists
+FROM ranked r LEFT JOIN tracks t USING (track_id) WHERE r.rank <= 10
+"""
+
+DAILY_LISTENERS_SQL = f"""
+WITH {DISTINCT_PLAYS_CTE}
+SELECT CAST(timezone('UTC', played_at) AS DATE) AS day, count(*) AS plays,
+       count(DISTINCT user_id) AS listeners, coalesce(sum(ms_played), 0) AS ms_played
+FROM dp GROUP BY 1
+"""
+
+PLAYS_BY_HOUR_SQL = f"""
+WITH {DISTINCT_PLAYS_CTE}
+SELECT CAST(isodow(timezone('UTC', played_at)) AS INTEGER) AS weekday,
+       CAST(hour(timezone('UTC', played_at)) AS INTEGER) AS hour,
+       count(*) AS plays, count(DISTINCT user_id) AS listeners, coalesce(sum(ms_played), 0) AS ms_played
+FROM dp GROUP BY 1, 2
+"""
+
+PLAYS_BY_COUNTRY_MONTH_SQL = f"""
+WITH {DISTINCT_PLAYS_CTE}
+SELECT a.country, CAST(date_trunc('month', timezone('UTC', p.played_at)) AS DATE) AS month,
+       count(*) AS plays, count(DISTINCT p.user_id) AS listeners,
+       coalesce(sum(p.ms_played), 0) AS ms_played
+FROM dp p JOIN accounts a USING (user_id) GROUP BY 1, 2
+"""
+
+LISTENER_STATS_SQL = f"""
+WITH {DISTINCT_PLAYS_CTE}
+SELECT user_id, count(*) AS plays, count(DISTINCT track_id) AS tracks,
+       coalesce(sum(ms_played), 0) AS ms_played, min(played_at) AS first_played_at,
+       max(played_at) AS last_played_at
+FROM dp GROUP BY user_id
+"""
+
+TRACK_PLAY_TOTALS_SQL = f"""
+WITH {DISTINCT_PLAYS_CTE}
+SELECT p.track_id, t.title, count(*) AS plays, count(DISTINCT p.user_id) AS listeners,
+       coalesce(sum(p.ms_played), 0) AS ms_played
+FROM dp p JOIN tracks t USING (track_id)
+WHERE p.played_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00' - INTERVAL 180 DAY
+  AND p.played_at < TIMESTAMPTZ '2025-07-01 00:00:00+00'
+GROUP BY p.track_id, t.title
+"""
+
+GLOBAL_TOP_TRACKS_SQL = """
+WITH counts AS (
+  SELECT track_id, count(DISTINCT play_id) AS plays FROM plays
+  WHERE track_id IS NOT NULL
+    AND played_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00' - INTERVAL 180 DAY
+    AND played_at < TIMESTAMPTZ '2025-07-01 00:00:00+00'
+  GROUP BY track_id)
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, track_id) AS INTEGER) AS rank, track_id, plays
+FROM counts ORDER BY plays DESC, track_id LIMIT 50
+"""
+
+CATALOG_MISSING_PLAYS_SQL = f"""
+WITH {DISTINCT_PLAYS_CTE}
+SELECT p.user_id,
+       count(*) FILTER (WHERE p.track_id IS NULL) AS local_plays,
+       count(*) FILTER (WHERE p.track_id IS NOT NULL AND t.track_id IS NULL) AS unknown_plays
+FROM dp p LEFT JOIN tracks t USING (track_id)
+WHERE p.track_id IS NULL OR t.track_id IS NULL
+GROUP BY p.user_id
+"""
+
+ORPHAN_USER_ROWS_SQL = """
+SELECT source, user_id, count(*) AS row_count FROM (
+  SELECT 'plays' AS source, user_id FROM plays
+  UNION ALL SELECT 'auth_sessions', user_id FROM auth_sessions
+  UNION ALL SELECT 'provider_responses', user_id FROM provider_responses
+  UNION ALL SELECT 'token_grants', user_id FROM token_grants) u
+WHERE user_id NOT IN (SELECT user_id FROM accounts)
+GROUP BY source, user_id
+"""

@@ -49,3 +49,67 @@ def refresh_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_refresh_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.parse_refresh_grants(inputs.token_grants(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views by name)
+# ---------------------------------------------------------------------------
+REFRESH_DUE_SQL = """
+SELECT user_id, token_expires_at,
+       (epoch_us(token_expires_at) - epoch_us(TIMESTAMPTZ '2025-07-01 00:00:00+00')) // 1000 AS ms_left
+FROM accounts
+WHERE epoch_us(token_expires_at) - epoch_us(TIMESTAMPTZ '2025-07-01 00:00:00+00') < 300000000
+"""
+
+PARSED_REFRESH_GRANTS_CTE = """
+bodies AS (
+  SELECT user_id, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS b
+  FROM token_grants),
+grants AS (
+  SELECT user_id,
+         json_extract_string(b, '$.access_token') AS access_token,
+         json_extract_string(b, '$.refresh_token') AS refresh_token,
+         CASE WHEN json_type(b, '$.expires_in') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract_string(b, '$.expires_in') AS BIGINT)
+              WHEN json_type(b, '$.expires_in') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(b, '$.expires_in'), '[0-9]{1,18}')
+                THEN CAST(json_extract_string(b, '$.expires_in') AS BIGINT) END AS expires_in,
+         coalesce(json_exists(b, '$.error'), false) AS is_error
+  FROM bodies)
+"""
+
+PARSE_REFRESH_GRANTS_SQL = f"""
+WITH {PARSED_REFRESH_GRANTS_CTE}
+SELECT user_id, access_token, refresh_token, expires_in, is_error FROM grants
+"""
+
+REFRESHED_ACCOUNTS_CTE = f"""
+{PARSED_REFRESH_GRANTS_CTE},
+joined AS (
+  SELECT a.*, g.access_token AS g_access, g.refresh_token AS g_refresh, g.expires_in AS g_ttl,
+         epoch_us(a.token_expires_at) - epoch_us(TIMESTAMPTZ '2025-07-01 00:00:00+00') < 300000000 AS due
+  FROM accounts a LEFT JOIN grants g USING (user_id)),
+decided AS (
+  SELECT *, due AND coalesce(g_access, '') <> '' AND g_ttl IS NOT NULL AS refreshed FROM joined)
+"""
+
+REFRESH_OUTCOMES_SQL = f"""
+WITH {REFRESHED_ACCOUNTS_CTE}
+SELECT user_id,
+       CASE WHEN NOT due THEN 'not_due' WHEN refreshed THEN 'refreshed' ELSE 'refresh_failed' END AS outcome,
+       CASE WHEN refreshed THEN TIMESTAMPTZ '2025-07-01 00:00:00+00' + to_microseconds(g_ttl * 1000000)
+            ELSE token_expires_at END AS token_expires_at
+FROM decided
+"""
+
+TOKEN_REFRESH_RUN_SQL = f"""
+WITH {REFRESHED_ACCOUNTS_CTE}
+SELECT user_id, provider_id, display_name, email, country,
+       CASE WHEN refreshed THEN g_access ELSE access_token END AS access_token,
+       CASE WHEN refreshed AND coalesce(g_refresh, '') <> '' THEN g_refresh ELSE refresh_token END AS refresh_token,
+       CASE WHEN refreshed THEN TIMESTAMPTZ '2025-07-01 00:00:00+00' + to_microseconds(g_ttl * 1000000)
+            ELSE token_expires_at END AS token_expires_at,
+       created_at,
+       CASE WHEN refreshed THEN TIMESTAMPTZ '2025-07-01 00:00:00+00' ELSE updated_at END AS updated_at
+FROM decided
+"""

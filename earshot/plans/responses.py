@@ -35,3 +35,52 @@ def ranking_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = inputs.responses(spark, data_dir)
     return RS.ranking_overlap(RS.top_track_items(responses), responses,
                               ranking.rank_tracks(inputs.plays(spark, data_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views by name)
+# ---------------------------------------------------------------------------
+RESPONSE_ARCHIVE_SQL = """
+SELECT response_id, user_id, endpoint, requested_at, status, body,
+       coalesce(body IS NOT NULL AND NOT json_valid(body), false) AS is_malformed,
+       CASE WHEN body IS NULL OR NOT json_valid(body) THEN NULL
+            WHEN json_type(body) = 'OBJECT' THEN
+              CASE WHEN json_type(body, '$.items') = 'ARRAY' THEN 'items'
+                   WHEN json_exists(body, '$.error') THEN 'error'
+                   ELSE 'object' END
+            ELSE 'other' END AS payload_kind
+FROM provider_responses
+"""
+
+RESPONSE_ERROR_RATES_SQL = """
+WITH counts AS (
+  SELECT endpoint, status, count(*) AS responses,
+         count(*) FILTER (WHERE body IS NOT NULL AND NOT json_valid(body)) AS malformed
+  FROM provider_responses GROUP BY endpoint, status)
+SELECT endpoint, status, responses, malformed,
+       responses / sum(responses) OVER (PARTITION BY endpoint) AS share
+FROM counts
+"""
+
+TOP_TRACK_ITEMS_SQL = """
+WITH pages AS (
+  SELECT response_id, user_id, body,
+         CASE WHEN json_type(body, '$.offset') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract_string(body, '$.offset') AS BIGINT) ELSE 0 END AS off
+  FROM provider_responses
+  WHERE endpoint = '/me/top/tracks' AND status = 200 AND json_valid(body)
+    AND json_type(body) = 'OBJECT' AND json_type(body, '$.items') = 'ARRAY'),
+items AS (
+  SELECT response_id, user_id, off, unnest(json_extract(body, '$.items[*]')) AS item,
+         generate_subscripts(json_extract(body, '$.items[*]'), 1) AS idx
+  FROM pages)
+SELECT response_id, user_id, CAST(off + idx AS INTEGER) AS position,
+       CASE WHEN json_type(item, '$.id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(item, '$.id') AS BIGINT)
+            WHEN json_type(item, '$.id') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(item, '$.id'), '[0-9]+')
+              THEN TRY_CAST(json_extract_string(item, '$.id') AS BIGINT) END AS track_id,
+       json_extract_string(item, '$.name') AS name,
+       coalesce(CASE WHEN json_type(item, '$.artists') = 'ARRAY'
+                     THEN json_extract_string(item, '$.artists[*].name') END, []) AS artist_names
+FROM items
+"""
