@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,7 +115,9 @@ def accept_first_claims(candidates: DataFrame, order: tuple[str, ...] = DEFAULT_
                                 .select("provider_id", F.col("m.o").alias("o"),
                                         F.col("m.email").alias("email")))
         first_at_email = remaining.groupBy("email").agg(F.min("o").alias("o"))
-        kept = first_at_id.join(first_at_email, ["email", "o"]).checkpoint(eager=True)
+        # Kept edges are derived from the checkpointed remainder, so a lost
+        # cached partition is recomputed from a short lineage.
+        kept = first_at_id.join(first_at_email, ["email", "o"]).persist(StorageLevel.MEMORY_AND_DISK)
         kept_parts.append(kept)
         remaining = (remaining.join(kept.select("provider_id"), "provider_id", "left_anti")
                               .join(kept.select("email"), "email", "left_anti")
@@ -184,7 +187,9 @@ def apply_login_batch(accounts: DataFrame, logins: DataFrame,
     ``logins`` needs the columns of ``sources.ingest.validate_logins``; it must
     hold one row per login_id.
     """
-    logins = logins.withColumn("_o", order_key(order))
+    # The batch is read by several branches below; checkpointing it once
+    # avoids parsing the landed JSON again for each of them.
+    logins = logins.withColumn("_o", order_key(order)).checkpoint(eager=True)
     kept = accept_first_claims(creation_candidates(logins, accounts), order)
 
     creations = kept.select(

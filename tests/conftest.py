@@ -36,3 +36,8 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return str(data_root / "odd")
+
+
+@pytest.fixture(scope="session")
+def sf01(data_root) -> str:
+    return str(data_root / "sf0.1")
