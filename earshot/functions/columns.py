@@ -37,7 +37,7 @@ def plus_seconds(ts: Column | str, seconds: Column | str) -> Column:
     Null when either side is null or the sum leaves the timestamp range.
     """
     micros = F.try_add(F.unix_micros(_col(ts)),
-                       F.try_multiply(_col(seconds), F.lit(_MICROS_PER_SECOND)))
+                       F.try_multiply(_col(seconds).cast("bigint"), F.lit(_MICROS_PER_SECOND)))
     in_range = micros.between(F.lit(-62135596800 * _MICROS_PER_SECOND),
                               F.lit(253402300799 * _MICROS_PER_SECOND))
     return F.when(in_range, F.timestamp_micros(micros))

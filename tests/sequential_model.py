@@ -97,10 +97,16 @@ def load_accounts(data_dir: str) -> dict[str, dict]:
     return out
 
 
-def apply_sequentially(accounts: dict[str, dict], logins: list[dict], order=("login_us",)):
-    """Returns (final accounts by provider_id, outcome by login_id, user_id by login_id)."""
+def apply_sequentially(accounts: dict[str, dict], logins: list[dict], order=("login_us",), trace=None):
+    """Returns (final accounts by provider_id, outcome by login_id, user_id by login_id).
+
+    When ``trace`` is a dict it receives, per login_id, the account row right
+    after a created or updated login and, for a duplicate email, the holder's
+    user_id and whether it was stored before the batch.
+    """
     accounts = {k: dict(v) for k, v in accounts.items()}
-    emails = {a["email"] for a in accounts.values()}
+    stored_ids = {a["user_id"] for a in accounts.values()}
+    emails = {a["email"]: a["user_id"] for a in accounts.values()}
     outcomes, users = {}, {}
     for login in sorted(logins, key=lambda r: tuple(r[c] for c in order) + (r["login_id"],)):
         pid = login["provider_id"]
@@ -113,6 +119,8 @@ def apply_sequentially(accounts: dict[str, dict], logins: list[dict], order=("lo
                             token_expires_at=login["expires_us"], updated_at=login["login_us"])
                 outcomes[login["login_id"]] = "updated"
                 users[login["login_id"]] = acct["user_id"]
+                if trace is not None:
+                    trace[login["login_id"]] = dict(acct)
             else:
                 outcomes[login["login_id"]] = "rejected_invalid"
             continue
@@ -121,6 +129,9 @@ def apply_sequentially(accounts: dict[str, dict], logins: list[dict], order=("lo
             outcomes[login["login_id"]] = "rejected_invalid"
         elif login["email"] in emails:
             outcomes[login["login_id"]] = "rejected_duplicate_email"
+            if trace is not None:
+                holder = emails[login["email"]]
+                trace[login["login_id"]] = {"holder": holder, "holder_is_stored": holder in stored_ids}
         else:
             user_id = hashlib.md5(pid.encode("utf-8")).hexdigest()[:24]
             accounts[pid] = {
@@ -129,7 +140,9 @@ def apply_sequentially(accounts: dict[str, dict], logins: list[dict], order=("lo
                 "access_token": login["access_token"], "refresh_token": login["refresh_token"],
                 "token_expires_at": login["expires_us"], "created_at": login["login_us"],
                 "updated_at": login["login_us"]}
-            emails.add(login["email"])
+            emails[login["email"]] = user_id
             outcomes[login["login_id"]] = "created"
             users[login["login_id"]] = user_id
+            if trace is not None:
+                trace[login["login_id"]] = dict(accounts[pid])
     return accounts, outcomes, users
