@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators import listening as L
 from earshot.operators import ranking
+from earshot.operators import recommend as rec
 from earshot.operators import sketches
 from earshot.plans import inputs
 from earshot.plans.accounts import landing_lag_source
@@ -102,6 +103,11 @@ def orphan_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unheard catalog tracks per listener, from co-listening of top tracks."""
+    return rec.recommend(inputs.plays(spark, data_dir), inputs.tracks(spark, data_dir))
+
+
 # -- approximate reports ----------------------------------------------------
 def approx_distinct_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_listeners(inputs.plays(spark, data_dir))
