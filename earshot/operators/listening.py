@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from earshot import settings as S
 from earshot.functions import columns as C
 from earshot.operators.ranking import window_filter
+from earshot.sources.tables import distinct_rows
 
 
 def _ms_sum():
@@ -26,12 +27,13 @@ def _ms_sum():
     return F.coalesce(F.sum("ms_played"), F.lit(0)).cast("bigint")
 
 
-def distinct_plays(plays: DataFrame) -> DataFrame:
-    return plays.dropDuplicates(["play_id"])
+def distinct_plays(plays: DataFrame, *columns: str) -> DataFrame:
+    """One row per play_id over play_id and ``columns`` (default all columns)."""
+    return distinct_rows(plays, "play_id", list(columns) if columns else None)
 
 
 def daily_listeners(plays: DataFrame) -> DataFrame:
-    return (distinct_plays(plays)
+    return (distinct_plays(plays, "user_id", "played_at", "ms_played")
             .groupBy(C.utc_day("played_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("plays"),
                  F.countDistinct("user_id").alias("listeners"),
@@ -39,7 +41,7 @@ def daily_listeners(plays: DataFrame) -> DataFrame:
 
 
 def plays_by_hour(plays: DataFrame) -> DataFrame:
-    return (distinct_plays(plays)
+    return (distinct_plays(plays, "user_id", "played_at", "ms_played")
             .groupBy(C.iso_weekday("played_at").alias("weekday"), C.utc_hour("played_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("plays"),
                  F.countDistinct("user_id").alias("listeners"),
@@ -47,7 +49,7 @@ def plays_by_hour(plays: DataFrame) -> DataFrame:
 
 
 def plays_by_country_month(plays: DataFrame, accounts: DataFrame) -> DataFrame:
-    per_user = (distinct_plays(plays)
+    per_user = (distinct_plays(plays, "user_id", "played_at", "ms_played")
                 .groupBy("user_id", C.utc_month("played_at").alias("month"))
                 .agg(F.count(F.lit(1)).alias("plays"), F.sum("ms_played").alias("ms")))
     located = per_user.join(accounts.select("user_id", "country"), "user_id")
@@ -58,7 +60,7 @@ def plays_by_country_month(plays: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def listener_stats(plays: DataFrame) -> DataFrame:
-    return (distinct_plays(plays)
+    return (distinct_plays(plays, "user_id", "track_id", "played_at", "ms_played")
             .groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("plays"),
                  F.countDistinct("track_id").alias("tracks"),
@@ -69,7 +71,8 @@ def listener_stats(plays: DataFrame) -> DataFrame:
 
 def track_play_totals(plays: DataFrame, tracks: DataFrame, as_of: datetime = S.AS_OF,
                       days: int = S.MEDIUM_TERM_DAYS) -> DataFrame:
-    per_track = (distinct_plays(plays.where(window_filter(as_of, days)))
+    per_track = (distinct_plays(plays.where(window_filter(as_of, days)),
+                                "user_id", "track_id", "ms_played")
                  .groupBy("track_id")
                  .agg(F.count(F.lit(1)).alias("plays"),
                       F.countDistinct("user_id").alias("listeners"),
@@ -89,7 +92,7 @@ def global_top_tracks(plays: DataFrame, n: int = 50, as_of: datetime = S.AS_OF,
 
 
 def catalog_missing_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    distinct = distinct_plays(plays.select("play_id", "user_id", "track_id"))
+    distinct = distinct_plays(plays, "user_id", "track_id")
     known = tracks.select("track_id", F.lit(True).alias("_known"))
     flagged = distinct.join(known, "track_id", "left")
     local = F.col("track_id").isNull()

@@ -54,7 +54,7 @@ def approx_top_tracks(plays: DataFrame, n: int = 100, lg_k: int = LG_K_PLAYS) ->
 def approx_ms_played_quantiles(plays: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per user: exact count of distinct plays with a length, approximate p50 and p90."""
     distinct = (plays.where(F.col("ms_played").isNotNull())
-                     .select("play_id", "user_id", "ms_played").dropDuplicates(["play_id"]))
+                     .select("play_id", "user_id", "ms_played").distinct())
     q = F.percentile_approx("ms_played", [0.5, 0.9], accuracy)
     return (distinct.groupBy("user_id")
                     .agg(F.count(F.lit(1)).alias("plays"), q.alias("q"))

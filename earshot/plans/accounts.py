@@ -190,7 +190,7 @@ def login_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_lag_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sign-ins with their landing lag in milliseconds."""
     events = inputs.raw_login_events(spark, data_dir).select("login_id", "login_at", "received_at")
-    return (events.dropDuplicates(["login_id"])
+    return (events.distinct()
                   .select("login_id", "login_at",
                           C.millis_between("received_at", "login_at").alias("lag_ms")))
 

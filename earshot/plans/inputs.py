@@ -22,8 +22,9 @@ def parsed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.validate_logins(distinct_rows(ingest.parse_logins(events), "login_id"))
 
 
-def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_distinct(spark, data_dir, "api_requests")
+def requests(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Distinct requests over ``columns`` (default all)."""
+    return read_distinct(spark, data_dir, "api_requests", columns)
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:

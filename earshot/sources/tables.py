@@ -5,8 +5,11 @@ with a drifting schema fails loudly instead of changing column types, and
 Parquet scans prune to the columns a job uses.
 
 Tables that may hold redelivered copies (``login_events``, ``api_requests``,
-``plays``) are collapsed to one row per key with ``distinct_rows``. The copies
-are identical, so any copy may be kept.
+``plays``) are collapsed to one row per key with ``distinct_rows``. Copies are
+identical in every column, so a plain ``distinct`` over the needed columns
+(always including the key) collapses them exactly. It plans as a hash
+aggregate, where keeping one row per key with ``first`` of string columns
+needs a sort.
 """
 
 from __future__ import annotations
@@ -76,13 +79,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def distinct_rows(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``; valid because copies of a key are identical."""
-    return df.dropDuplicates([key])
+def distinct_rows(df: DataFrame, key: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """One row per ``key`` over ``key`` and ``columns`` (default: all columns).
 
+    Exact because copies of a key are identical in every column.
+    """
+    if columns is None:
+        columns = [c for c in df.columns if c != key]
+    return df.select(key, *[c for c in columns if c != key]).distinct()
 
-def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table and collapse redelivered copies to one row per key."""
+
+def read_distinct(spark: SparkSession, data_dir: str, name: str,
+                  columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """Read a table, keep ``columns`` (default all) and collapse copies per key."""
     df = read_table(spark, data_dir, name)
     key = COPY_KEYS.get(name)
-    return distinct_rows(df, key) if key else df
+    if key:
+        return distinct_rows(df, key, columns)
+    return df.select(*columns) if columns else df
