@@ -27,7 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot import settings as S
@@ -73,9 +73,12 @@ def public_profiles(accounts: DataFrame) -> DataFrame:
 def email_case_collisions(accounts: DataFrame) -> DataFrame:
     """Accounts whose email equals another account's once lower-cased."""
     keyed = accounts.select("user_id", "email", F.lower("email").alias("email_key"))
-    sharing = (keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("accounts_sharing"))
-                    .where(F.col("accounts_sharing") >= 2))
-    return keyed.join(sharing, "email_key").select("user_id", "email", "email_key", "accounts_sharing")
+    # Emails are unique, so a window partition holds only the accounts that
+    # share one lower-cased email: one shuffle, no aggregate-and-join-back.
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("email_key"))
+    return (keyed.withColumn("accounts_sharing", sharing)
+                 .where(F.col("accounts_sharing") >= 2)
+                 .select("user_id", "email", "email_key", "accounts_sharing"))
 
 
 # ---------------------------------------------------------------------------

@@ -10,8 +10,8 @@ from earshot.operators import ranking
 from earshot.operators import recommend as rec
 from earshot.operators import sketches
 from earshot.plans import inputs
-from earshot.plans.accounts import landing_lag_source
-from earshot.plans.requests import audited
+from earshot.plans.accounts import PARSED_LOGINS_CTE, landing_lag_source
+from earshot.plans.requests import AUDITED_REQUESTS_CTE, audited
 from earshot.session import new_run_dir
 from earshot.sources.store import VersionedTable
 from earshot.sources.tables import PLAYS
@@ -259,3 +259,18 @@ SELECT source, user_id, count(*) AS row_count FROM (
 WHERE user_id NOT IN (SELECT user_id FROM accounts)
 GROUP BY source, user_id
 """
+
+ACCOUNT_LAST_ACTIVITY_SQL = f"""
+WITH {PARSED_LOGINS_CTE}, {AUDITED_REQUESTS_CTE},
+last_login AS (
+  SELECT provider_id, max(login_at) AS last_login_at FROM checked
+  WHERE provider_id IS NOT NULL GROUP BY provider_id),
+last_play AS (SELECT user_id, max(played_at) AS last_played_at FROM plays GROUP BY user_id),
+last_request AS (
+  SELECT user_id, max(request_at) AS last_request_at FROM audit WHERE outcome = 'ok' GROUP BY user_id)
+SELECT a.user_id, l.last_login_at, p.last_played_at, r.last_request_at
+FROM accounts a
+LEFT JOIN last_login l ON l.provider_id = a.provider_id
+LEFT JOIN last_play p ON p.user_id = a.user_id
+LEFT JOIN last_request r ON r.user_id = a.user_id
+"""

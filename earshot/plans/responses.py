@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.operators import ranking
 from earshot.operators import responses as RS
 from earshot.plans import inputs
+from earshot.plans.requests import MEDIUM_TERM_RANKING_CTE
 from earshot.session import new_run_dir
 from earshot.sources.store import VersionedTable
 
@@ -62,8 +63,8 @@ SELECT endpoint, status, responses, malformed,
 FROM counts
 """
 
-TOP_TRACK_ITEMS_SQL = """
-WITH pages AS (
+TOP_TRACK_ITEMS_CTE = """
+pages AS (
   SELECT response_id, user_id, body,
          CASE WHEN json_type(body, '$.offset') IN ('BIGINT', 'UBIGINT')
               THEN CAST(json_extract_string(body, '$.offset') AS BIGINT) ELSE 0 END AS off
@@ -73,14 +74,45 @@ WITH pages AS (
 items AS (
   SELECT response_id, user_id, off, unnest(json_extract(body, '$.items[*]')) AS item,
          generate_subscripts(json_extract(body, '$.items[*]'), 1) AS idx
-  FROM pages)
-SELECT response_id, user_id, CAST(off + idx AS INTEGER) AS position,
-       CASE WHEN json_type(item, '$.id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(item, '$.id') AS BIGINT)
-            WHEN json_type(item, '$.id') = 'VARCHAR'
-                 AND regexp_full_match(json_extract_string(item, '$.id'), '[0-9]+')
-              THEN TRY_CAST(json_extract_string(item, '$.id') AS BIGINT) END AS track_id,
-       json_extract_string(item, '$.name') AS name,
-       coalesce(CASE WHEN json_type(item, '$.artists') = 'ARRAY'
-                     THEN json_extract_string(item, '$.artists[*].name') END, []) AS artist_names
-FROM items
+  FROM pages),
+track_items AS (
+  SELECT response_id, user_id, CAST(off + idx AS INTEGER) AS position,
+         CASE WHEN json_type(item, '$.id') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract_string(item, '$.id') AS BIGINT)
+              WHEN json_type(item, '$.id') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(item, '$.id'), '[0-9]+')
+                THEN TRY_CAST(json_extract_string(item, '$.id') AS BIGINT) END AS track_id,
+         json_extract_string(item, '$.name') AS name,
+         coalesce(CASE WHEN json_type(item, '$.artists') = 'ARRAY'
+                       THEN json_extract_string(item, '$.artists[*].name') END, []) AS artist_names
+  FROM items)
+"""
+
+TOP_TRACK_ITEMS_SQL = f"""
+WITH {TOP_TRACK_ITEMS_CTE}
+SELECT response_id, user_id, position, track_id, name, artist_names FROM track_items
+"""
+
+RANKING_OVERLAP_SQL = f"""
+WITH {TOP_TRACK_ITEMS_CTE}, {MEDIUM_TERM_RANKING_CTE},
+with_ids AS (SELECT response_id, user_id, track_id FROM track_items WHERE track_id IS NOT NULL),
+per_response AS (
+  SELECT w.response_id, w.user_id, p.requested_at, count(*) AS items,
+         count(DISTINCT w.track_id) AS distinct_ids
+  FROM with_ids w JOIN provider_responses p ON p.response_id = w.response_id
+  GROUP BY w.response_id, w.user_id, p.requested_at),
+chosen AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY requested_at DESC, response_id DESC) AS rn
+    FROM per_response) WHERE rn = 1),
+shared AS (
+  SELECT c.user_id, count(DISTINCT w.track_id) AS shared
+  FROM chosen c
+  JOIN with_ids w ON w.response_id = c.response_id
+  JOIN ranked r ON r.user_id = c.user_id AND r.track_id = w.track_id AND r.rank <= c.items
+  GROUP BY c.user_id)
+SELECT c.user_id, c.response_id, CAST(c.items AS INTEGER) AS items,
+       CAST(coalesce(s.shared, 0) AS INTEGER) AS shared,
+       coalesce(s.shared, 0) / c.distinct_ids AS overlap
+FROM chosen c LEFT JOIN shared s ON s.user_id = c.user_id
 """
