@@ -148,6 +148,12 @@ class LoginBatch:
     kept_claims: DataFrame  # the sign-ins that created accounts
 
 
+def audit_columns(rows: DataFrame, at: Column) -> DataFrame:
+    """New account rows with their stable key and both audit times set to ``at``."""
+    return rows.withColumns({"user_id": C.account_key("provider_id"),
+                             "created_at": at, "updated_at": at})
+
+
 def last_good_grants(logins: DataFrame) -> DataFrame:
     """Per provider id, the tokens of the last sign-in with a good grant.
 
@@ -220,11 +226,11 @@ def apply_login_batch(accounts: DataFrame, logins: DataFrame,
                                   F.when(accepted, F.coalesce("_stored_email", "_created_email"))
                                    .alias("account_email")))
 
-    created = (logins.join(kept.select("login_id"), "login_id", "left_semi")
-                     .select(C.account_key("provider_id").alias("user_id"), "provider_id",
-                             "display_name", "email", "country", "access_token", "refresh_token",
-                             "token_expires_at", F.col("login_at").alias("created_at"),
-                             F.col("login_at").alias("updated_at")))
+    created = audit_columns(
+        logins.join(kept.select("login_id"), "login_id", "left_semi")
+              .select("provider_id", "display_name", "email", "country", "access_token",
+                      "refresh_token", "token_expires_at", "login_at"),
+        F.col("login_at")).select(*ACCOUNT_COLUMNS)
 
     grants = last_good_grants(logins)
     stored_next = apply_tokens(accounts, grants).drop("_tokens_replaced")

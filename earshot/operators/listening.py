@@ -92,15 +92,21 @@ def global_top_tracks(plays: DataFrame, n: int = 50, as_of: datetime = S.AS_OF,
 
 
 def catalog_missing_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    distinct = distinct_plays(plays, "user_id", "track_id")
+    """Per user, distinct plays with no track id and with an id missing from the catalog.
+
+    Plays are counted per (user, track) before the catalog join, so the join
+    sees one row per pair instead of one per play, however popular a track is.
+    """
+    per_pair = (distinct_plays(plays, "user_id", "track_id")
+                .groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("n")))
     known = tracks.select("track_id", F.lit(True).alias("_known"))
-    flagged = distinct.join(known, "track_id", "left")
+    flagged = per_pair.join(known, "track_id", "left")
     local = F.col("track_id").isNull()
     unknown = F.col("track_id").isNotNull() & F.col("_known").isNull()
     return (flagged.where(local | unknown)
                    .groupBy("user_id")
-                   .agg(F.count(F.when(local, 1)).alias("local_plays"),
-                        F.count(F.when(unknown, 1)).alias("unknown_plays")))
+                   .agg(F.coalesce(F.sum(F.when(local, F.col("n"))), F.lit(0)).cast("bigint").alias("local_plays"),
+                        F.coalesce(F.sum(F.when(unknown, F.col("n"))), F.lit(0)).cast("bigint").alias("unknown_plays")))
 
 
 def last_activity(accounts: DataFrame, logins: DataFrame, plays: DataFrame,

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot import settings as S
 from earshot.functions import columns as C
 from earshot.operators import accounts as A
 from earshot.plans import inputs
@@ -187,19 +186,6 @@ def login_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
                   .where(F.col("copies") > 1))
 
 
-def landing_lag_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct sign-ins with their landing lag in milliseconds."""
-    events = inputs.raw_login_events(spark, data_dir).select("login_id", "login_at", "received_at")
-    return (events.distinct()
-                  .select("login_id", "login_at",
-                          C.millis_between("received_at", "login_at").alias("lag_ms")))
-
-
-def refresh_due_accounts(accounts: DataFrame) -> DataFrame:
-    as_of = C.ts_literal(S.AS_OF)
-    return accounts.where(C.millis_between("token_expires_at", as_of) < S.REFRESH_MARGIN_MS)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the tables registered as views by name)
 # ---------------------------------------------------------------------------

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.functions import columns as C
+from earshot.operators import auth
 from earshot.sources import ingest
 from earshot.sources.tables import distinct_rows, read_distinct, read_table
 
@@ -52,5 +54,14 @@ def raw_login_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "login_events")
 
 
-def distinct_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_distinct(spark, data_dir, "plays")
+def audited_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct requests with user_id and outcome (no header, no token)."""
+    return auth.authenticate(requests(spark, data_dir), sessions(spark, data_dir),
+                             accounts(spark, data_dir))
+
+
+def landing_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sign-ins with their landing lag in milliseconds."""
+    events = read_distinct(spark, data_dir, "login_events", ("login_at", "received_at"))
+    return events.select("login_id", "login_at",
+                         C.millis_between("received_at", "login_at").alias("lag_ms"))

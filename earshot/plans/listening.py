@@ -10,8 +10,8 @@ from earshot.operators import ranking
 from earshot.operators import recommend as rec
 from earshot.operators import sketches
 from earshot.plans import inputs
-from earshot.plans.accounts import PARSED_LOGINS_CTE, landing_lag_source
-from earshot.plans.requests import AUDITED_REQUESTS_CTE, audited
+from earshot.plans.accounts import PARSED_LOGINS_CTE
+from earshot.plans.requests import AUDITED_REQUESTS_CTE
 from earshot.session import new_run_dir
 from earshot.sources.store import VersionedTable
 from earshot.sources.tables import PLAYS
@@ -83,7 +83,7 @@ def catalog_missing_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.last_activity(inputs.accounts(spark, data_dir), inputs.parsed_logins(spark, data_dir),
-                           inputs.plays(spark, data_dir), audited(spark, data_dir))
+                           inputs.plays(spark, data_dir), inputs.audited_requests(spark, data_dir))
 
 
 def orphan_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def approx_ms_played_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.lag_quantiles_by_day(landing_lag_source(spark, data_dir))
+    return sketches.lag_quantiles_by_day(inputs.landing_lags(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
