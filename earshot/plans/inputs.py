@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from earshot import settings as S
 from earshot.functions import columns as C
 from earshot.operators import auth
+from earshot.operators.paging import with_paging
 from earshot.sources import ingest
 from earshot.sources.tables import distinct_rows, read_distinct, read_table
 
@@ -60,6 +63,11 @@ def audited_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                              accounts(spark, data_dir))
 
 
+def top_track_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audited top-track requests with their resolved page (``is_bad``, limit, offset)."""
+    return with_paging(audited_requests(spark, data_dir).where(F.col("path") == S.TOP_TRACKS_PATH))
+
+
 def landing_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sign-ins with their landing lag in milliseconds."""
     events = read_distinct(spark, data_dir, "login_events", ("login_at", "received_at"))

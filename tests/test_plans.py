@@ -14,7 +14,7 @@ MODULES = (accounts, listening, refresh, requests, responses)
 # Queries that write a table first are checked on what they compute, not on the read-back.
 WRITING = {"public_profiles", "accounts_snapshot", "login_batch_upsert", "session_claims",
            "malformed_login_events", "request_audit", "response_archive", "clean_plays",
-           "token_refresh_run"}
+           "token_refresh_run", "top_tracks_responses"}
 
 
 def _queries():
