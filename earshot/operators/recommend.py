@@ -1,37 +1,83 @@
 """Recommending unheard tracks from collective listening.
 
-Item-to-item co-listening, kept bounded at every step:
-
-1. Seeds: each user's top ``seeds`` tracks of the medium-term ranking. A user
-   contributes at most ``seeds`` rows however much they listen, so a user with
-   a third of all plays costs the same as any other.
-2. Co-listening: ``co(a, b)`` counts users having both a and b among their
-   seeds. Pairs are formed only inside a user's seed list (at most
-   ``seeds * (seeds - 1)`` ordered pairs per user), never across a history.
-3. Neighbours: each track keeps its ``neighbours`` strongest co-listened
-   tracks with ``co >= min_support``; the per-track window is bounded by the
-   catalog.
-4. Scores: a candidate's score for a user is the sum of ``co(seed, candidate)``
-   over the user's seeds that list it as a neighbour. Tracks the user ever
-   played, and tracks missing from the catalog, are removed.
-5. The ``top`` best candidates per user, by score then track id.
-
-Scores are integers, so results are exact and repeatable.
+Two methods, both built from equi-joins and bounded per-user work:
+
+``popular`` (the default)
+    Candidates are the ``candidates`` tracks with the most distinct listeners
+    among listeners of the user's country (users unknown to the account table
+    form one group) over the medium-term window. Each candidate is scored by
+    its distinct listeners over all countries in that window; tracks the user
+    ever played, and tracks missing from the catalog, are removed. Every user
+    with a play or an account gets recommendations, so new accounts do too.
+
+``co_listening``
+    Item-to-item co-listening. Each user's ``seeds`` top tracks are paired only
+    with each other (never across a history); ``co(a, b)`` counts users with
+    both among their seeds; each track keeps its ``neighbours`` strongest
+    neighbours with ``co >= min_support``; a candidate scores the sum of
+    ``co(seed, candidate)`` over the user's seeds.
+
+On held-out data (the last 60 days of plays hidden) the popularity method
+found a future play for more users than co-listening did, so it is the
+default. Scores are integers, so results are exact and repeatable. A user
+with a third of all plays costs no more than any other: popularity counts
+distinct (user, track) pairs, and seeds are capped per user.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.operators.ranking import rank_tracks
+from earshot import settings as S
+from earshot.operators.ranking import rank_tracks, window_filter
+
+_NO_COUNTRY = ""
+
+
+def _top_per_user(scored: DataFrame, heard: DataFrame, tracks: DataFrame, top: int) -> DataFrame:
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("track_id").asc())
+    return (scored.join(heard, ["user_id", "track_id"], "left_anti")
+                  .join(tracks.select("track_id", "title"), "track_id")
+                  .withColumn("rank", F.row_number().over(best))
+                  .where(F.col("rank") <= top)
+                  .select("user_id", "rank", "track_id", F.col("score").cast("bigint").alias("score"),
+                          "title"))
 
 
-def recommend(plays: DataFrame, tracks: DataFrame, seeds: int = 10, neighbours: int = 20,
-              min_support: int = 2, top: int = 10) -> DataFrame:
-    """user_id, rank, track_id, score, title for each user with a ranking."""
-    seed = (rank_tracks(plays, max_rank=seeds)
-            .select("user_id", F.col("track_id").alias("seed"), "rank"))
+def _heard(plays: DataFrame) -> DataFrame:
+    return plays.where(F.col("track_id").isNotNull()).select("user_id", "track_id").distinct()
+
+
+def recommend_popular(plays: DataFrame, tracks: DataFrame, accounts: DataFrame,
+                      candidates: int = 200, top: int = 10, as_of: datetime = S.AS_OF,
+                      days: int = S.MEDIUM_TERM_DAYS) -> DataFrame:
+    """user_id, rank, track_id, score, title by country candidates and overall listeners."""
+    users = (plays.select("user_id").distinct()
+                  .join(accounts.select("user_id", "country"), "user_id", "full")
+                  .select("user_id", F.coalesce("country", F.lit(_NO_COUNTRY)).alias("country")))
+    pairs = (plays.where(window_filter(as_of, days))
+                  .select("user_id", "track_id").distinct())
+    listeners = pairs.groupBy("track_id").agg(F.count(F.lit(1)).alias("score"))
+    by_country = (pairs.join(users, "user_id")
+                       .groupBy("country", "track_id").agg(F.count(F.lit(1)).alias("local")))
+    strongest = Window.partitionBy("country").orderBy(F.col("local").desc(), F.col("track_id").asc())
+    shortlist = (by_country.withColumn("_n", F.row_number().over(strongest))
+                           .where(F.col("_n") <= candidates).select("country", "track_id"))
+    scored = (users.join(shortlist, "country")
+                   .join(listeners, "track_id")
+                   .select("user_id", "track_id", "score"))
+    return _top_per_user(scored, _heard(plays), tracks, top)
+
+
+def recommend_co_listening(plays: DataFrame, tracks: DataFrame, seeds: int = 10,
+                           neighbours: int = 20, min_support: int = 2, top: int = 10,
+                           as_of: datetime = S.AS_OF, days: int = S.MEDIUM_TERM_DAYS) -> DataFrame:
+    """user_id, rank, track_id, score, title from co-listening of each user's top tracks."""
+    seed = (rank_tracks(plays, as_of=as_of, days=days, max_rank=seeds)
+            .select("user_id", F.col("track_id").alias("seed")))
     other = seed.select("user_id", F.col("seed").alias("other"))
     co = (seed.join(other, "user_id").where(F.col("seed") != F.col("other"))
               .groupBy("seed", "other").agg(F.count(F.lit(1)).alias("co"))
@@ -39,16 +85,7 @@ def recommend(plays: DataFrame, tracks: DataFrame, seeds: int = 10, neighbours:
     strongest = Window.partitionBy("seed").orderBy(F.col("co").desc(), F.col("other").asc())
     nearest = (co.withColumn("_n", F.row_number().over(strongest))
                  .where(F.col("_n") <= neighbours).drop("_n"))
-    heard = (plays.where(F.col("track_id").isNotNull())
-                  .select("user_id", "track_id").distinct())
-    catalog = tracks.select("track_id", "title")
     scored = (seed.join(nearest, "seed")
                   .groupBy("user_id", F.col("other").alias("track_id"))
-                  .agg(F.sum("co").alias("score"))
-                  .join(heard, ["user_id", "track_id"], "left_anti")
-                  .join(catalog, "track_id"))
-    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("track_id").asc())
-    return (scored.withColumn("rank", F.row_number().over(best))
-                  .where(F.col("rank") <= top)
-                  .select("user_id", "rank", "track_id", F.col("score").cast("bigint").alias("score"),
-                          "title"))
+                  .agg(F.sum("co").alias("score")))
+    return _top_per_user(scored, _heard(plays), tracks, top)

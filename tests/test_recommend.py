@@ -1,37 +1,77 @@
-"""Recommendations against a brute-force version of the same definition."""
+"""Recommendations: exact against brute force, and better than chance on held-out plays."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from datetime import timedelta
+from math import comb
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from earshot import settings as S
-from earshot.plans import listening
+from earshot.functions import columns as C
+from earshot.operators import recommend as R
+from earshot.plans import inputs, listening
 from tests.sequential_model import micros
 
 
-def brute_force(data_dir, seeds=10, neighbours=20, min_support=2, top=10):
+def _load(data_dir):
     plays = list({r["play_id"]: r for r in pq.read_table(f"{data_dir}/plays.parquet").to_pylist()}.values())
     catalog = {r["track_id"]: r["title"] for r in pq.read_table(f"{data_dir}/tracks.parquet").to_pylist()}
-    hi = micros(S.AS_OF)
-    lo = micros(S.AS_OF - timedelta(days=180))
-    counts = defaultdict(lambda: defaultdict(int))
+    country = {r["user_id"]: r["country"] for r in pq.read_table(f"{data_dir}/accounts.parquet").to_pylist()}
+    return plays, catalog, country
+
+
+def _in_window(r, days=180):
+    t = micros(r["played_at"])
+    return r["track_id"] is not None and micros(S.AS_OF - timedelta(days=days)) <= t < micros(S.AS_OF)
+
+
+def _finish(scores, heard, catalog, top=10):
+    out = {}
+    for u, cands in scores.items():
+        ranked = sorted(((t, s) for t, s in cands.items() if t not in heard[u] and t in catalog),
+                        key=lambda x: (-x[1], x[0]))[:top]
+        for i, (t, s) in enumerate(ranked, 1):
+            out[(u, i)] = (t, s, catalog[t])
+    return out
+
+
+def brute_popular(data_dir, candidates=200):
+    plays, catalog, country = _load(data_dir)
     heard = defaultdict(set)
     for r in plays:
-        if r["track_id"] is None:
-            continue
-        heard[r["user_id"]].add(r["track_id"])
-        if lo <= micros(r["played_at"]) < hi:
-            counts[r["user_id"]][r["track_id"]] += 1
+        if r["track_id"] is not None:
+            heard[r["user_id"]].add(r["track_id"])
+    users = {r["user_id"] for r in plays} | set(country)
+    group = {u: country.get(u, "") for u in users}
+    pairs = {(r["user_id"], r["track_id"]) for r in plays if _in_window(r)}
+    listeners, local = defaultdict(int), defaultdict(lambda: defaultdict(int))
+    for u, t in pairs:
+        listeners[t] += 1
+        local[group[u]][t] += 1
+    short = {c: [t for t, _ in sorted(v.items(), key=lambda x: (-x[1], x[0]))[:candidates]]
+             for c, v in local.items()}
+    scores = {u: {t: listeners[t] for t in short.get(group[u], [])} for u in users}
+    return _finish(scores, heard, catalog)
+
+
+def brute_co_listening(data_dir, seeds=10, neighbours=20, min_support=2):
+    plays, catalog, _ = _load(data_dir)
+    counts, heard = defaultdict(lambda: defaultdict(int)), defaultdict(set)
+    for r in plays:
+        if r["track_id"] is not None:
+            heard[r["user_id"]].add(r["track_id"])
+            if _in_window(r):
+                counts[r["user_id"]][r["track_id"]] += 1
     seed = {u: [t for t, _ in sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:seeds]]
             for u, c in counts.items()}
     co = defaultdict(int)
-    for tracks in seed.values():
-        for a in tracks:
-            for b in tracks:
+    for ts in seed.values():
+        for a in ts:
+            for b in ts:
                 if a != b:
                     co[(a, b)] += 1
     near = defaultdict(list)
@@ -39,25 +79,55 @@ def brute_force(data_dir, seeds=10, neighbours=20, min_support=2, top=10):
         if n >= min_support:
             near[a].append((b, n))
     near = {a: sorted(v, key=lambda x: (-x[1], x[0]))[:neighbours] for a, v in near.items()}
-    out = {}
-    for u, tracks in seed.items():
-        score = defaultdict(int)
-        for s in tracks:
+    scores = {}
+    for u, ts in seed.items():
+        sc = defaultdict(int)
+        for s in ts:
             for b, n in near.get(s, []):
-                score[b] += n
-        ranked = sorted(((t, sc) for t, sc in score.items() if t not in heard[u] and t in catalog),
-                        key=lambda x: (-x[1], x[0]))[:top]
-        for i, (t, sc) in enumerate(ranked, 1):
-            out[(u, i)] = (t, sc, catalog[t])
-    return out, heard
+                sc[b] += n
+        scores[u] = sc
+    return _finish(scores, heard, catalog)
+
+
+def _as_dict(df):
+    return {(r.user_id, r.rank): (r.track_id, r.score, r.title) for r in df.collect()}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_popular_recommendations_match_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = _as_dict(listening.recommend_tracks(spark, data_dir))
+    assert got == brute_popular(data_dir)
+    assert got
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_recommendations_match_brute_force(spark, request, which):
+def test_co_listening_matches_brute_force(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    want, heard = brute_force(data_dir)
-    rows = listening.recommend_tracks(spark, data_dir).collect()
-    got = {(r.user_id, r.rank): (r.track_id, r.score, r.title) for r in rows}
-    assert got == want
-    assert len(got) > 0
-    assert all(r.track_id not in heard[r.user_id] for r in rows)
+    got = _as_dict(R.recommend_co_listening(inputs.plays(spark, data_dir), inputs.tracks(spark, data_dir)))
+    assert got == brute_co_listening(data_dir)
+    assert got
+
+
+def test_held_out_plays_are_found_far_more_often_than_by_chance(spark, sf01):
+    """Hide the last 60 days, recommend from the rest, count users whose hidden
+    plays include a recommended track, and compare with random picks."""
+    cut = S.AS_OF - timedelta(days=60)
+    plays = inputs.plays(spark, sf01)
+    train = plays.where(F.col("played_at") < C.ts_literal(cut))
+    recs = R.recommend_popular(train, inputs.tracks(spark, sf01), inputs.accounts(spark, sf01), as_of=cut)
+    heard = train.where(F.col("track_id").isNotNull()).select("user_id", "track_id").distinct()
+    future = (plays.where((F.col("played_at") >= C.ts_literal(cut)) & (F.col("played_at") < C.ts_literal(S.AS_OF))
+                          & F.col("track_id").isNotNull())
+              .select("user_id", "track_id").distinct().join(heard, ["user_id", "track_id"], "left_anti"))
+    hits = recs.join(future, ["user_id", "track_id"]).select("user_id").distinct().count()
+    catalog = inputs.tracks(spark, sf01).count()
+    heard_n = {r.user_id: r.n for r in heard.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    new_n = {r.user_id: r.n for r in future.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    recommended = {r.user_id for r in recs.select("user_id").distinct().collect()}
+    chance = 0.0
+    for user in recommended:
+        pool = catalog - heard_n.get(user, 0)
+        wanted = new_n.get(user, 0)
+        chance += 1 - comb(pool - wanted, 10) / comb(pool, 10) if pool >= 10 else 0
+    assert hits > 3 * chance
