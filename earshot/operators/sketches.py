@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from earshot.functions import columns as C
 
-# log2 of the HLL register count: 14 gives about 0.8% standard error,
-# 17 about 0.3%.
+# log2 of the HLL register count; the relative standard error is about
+# 1.04 / sqrt(2 ** lg_k): 0.8% at 14, 0.3% at 17, 0.07% at 21.
 LG_K_TRACK = 14
 LG_K_DAY = 17
-LG_K_PLAYS = 16
+# Play counts must stay within 0.001 of all plays even for a track holding a
+# third of them, which needs the finest sketch. Sketches stay in their compact
+# list and set modes until a track has about 200,000 plays in one task.
+LG_K_PLAYS = 21
 QUANTILE_ACCURACY = 10_000
 
 
