@@ -187,7 +187,8 @@ def login_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables registered as views by name)
+# The same results in DuckDB SQL, over the tables registered as views by name;
+# the tests compare each query with its SQL.
 # ---------------------------------------------------------------------------
 PARSED_LOGINS_CTE = """
 events AS (SELECT DISTINCT ON (login_id) * FROM login_events),

@@ -132,7 +132,8 @@ def landing_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables registered as views by name)
+# The same results in DuckDB SQL, over the tables registered as views by name;
+# the tests compare each query with its SQL.
 # ---------------------------------------------------------------------------
 DISTINCT_PLAYS_CTE = "dp AS (SELECT DISTINCT ON (play_id) * FROM plays)"
 
