@@ -65,6 +65,11 @@ def utc_month(ts: Column | str) -> Column:
     return F.trunc(utc_day(ts), "month")
 
 
+def hour_bucket(ts: Column | str) -> Column:
+    """Whole hours since the epoch (a BIGINT), the same in every time zone."""
+    return F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR)).cast("bigint")
+
+
 def utc_hour(ts: Column | str) -> Column:
     return (F.pmod(F.unix_micros(_col(ts)), F.lit(_MICROS_PER_DAY)) / F.lit(_MICROS_PER_HOUR)).cast("int")
 

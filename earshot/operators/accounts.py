@@ -208,9 +208,10 @@ def apply_login_batch(accounts: DataFrame, logins: DataFrame,
         F.struct(*[F.col(c) for c in order], F.col("login_id").alias("login_id")).alias("_created_o"))
     stored = accounts.select("provider_id", F.col("user_id").alias("_stored_user_id"),
                              F.col("email").alias("_stored_email"))
-
-    classified = (logins.join(stored, "provider_id", "left")
-                        .join(creations, "provider_id", "left"))
+    # One row per provider id: a single join with the sign-ins, which adaptive
+    # execution can split when one provider id signs in very often.
+    per_provider = stored.join(creations, "provider_id", "full")
+    classified = logins.join(per_provider, "provider_id", "left")
     exists = F.col("_stored_user_id").isNotNull() | (F.col("_created_o") < F.col("_o"))
     outcome = (F.when(exists, F.when(F.col("grant_good"), F.lit(S.UPDATED))
                                .otherwise(F.lit(S.REJECTED_INVALID)))
