@@ -37,10 +37,10 @@ from earshot.operators.ranking import rank_tracks, window_filter
 _NO_COUNTRY = ""
 
 
-def _top_per_user(scored: DataFrame, heard: DataFrame, tracks: DataFrame, top: int) -> DataFrame:
+def _top_per_user(scored: DataFrame, heard: DataFrame, top: int) -> DataFrame:
+    """The ``top`` unheard candidates per user; ``scored`` already carries titles."""
     best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("track_id").asc())
     return (scored.join(heard, ["user_id", "track_id"], "left_anti")
-                  .join(tracks.select("track_id", "title"), "track_id")
                   .withColumn("rank", F.row_number().over(best))
                   .where(F.col("rank") <= top)
                   .select("user_id", "rank", "track_id", F.col("score").cast("bigint").alias("score"),
@@ -54,7 +54,12 @@ def _heard(plays: DataFrame) -> DataFrame:
 def recommend_popular(plays: DataFrame, tracks: DataFrame, accounts: DataFrame,
                       candidates: int = 200, top: int = 10, as_of: datetime = S.AS_OF,
                       days: int = S.MEDIUM_TERM_DAYS) -> DataFrame:
-    """user_id, rank, track_id, score, title by country candidates and overall listeners."""
+    """user_id, rank, track_id, score, title by country candidates and overall listeners.
+
+    Scores and titles are attached to the per-country shortlist (at most
+    ``candidates`` rows per country) before it meets the users, so no join
+    keyed by a popular track ever sees one row per user.
+    """
     users = (plays.select("user_id").distinct()
                   .join(accounts.select("user_id", "country"), "user_id", "full")
                   .select("user_id", F.coalesce("country", F.lit(_NO_COUNTRY)).alias("country")))
@@ -65,11 +70,12 @@ def recommend_popular(plays: DataFrame, tracks: DataFrame, accounts: DataFrame,
                        .groupBy("country", "track_id").agg(F.count(F.lit(1)).alias("local")))
     strongest = Window.partitionBy("country").orderBy(F.col("local").desc(), F.col("track_id").asc())
     shortlist = (by_country.withColumn("_n", F.row_number().over(strongest))
-                           .where(F.col("_n") <= candidates).select("country", "track_id"))
-    scored = (users.join(shortlist, "country")
-                   .join(listeners, "track_id")
-                   .select("user_id", "track_id", "score"))
-    return _top_per_user(scored, _heard(plays), tracks, top)
+                           .where(F.col("_n") <= candidates)
+                           .join(listeners, "track_id")
+                           .join(tracks.select("track_id", "title"), "track_id")
+                           .select("country", "track_id", "score", "title"))
+    scored = users.join(shortlist, "country").select("user_id", "track_id", "score", "title")
+    return _top_per_user(scored, _heard(plays), top)
 
 
 def recommend_co_listening(plays: DataFrame, tracks: DataFrame, seeds: int = 10,
@@ -83,9 +89,11 @@ def recommend_co_listening(plays: DataFrame, tracks: DataFrame, seeds: int = 10,
               .groupBy("seed", "other").agg(F.count(F.lit(1)).alias("co"))
               .where(F.col("co") >= min_support))
     strongest = Window.partitionBy("seed").orderBy(F.col("co").desc(), F.col("other").asc())
+    # Neighbours outside the catalog are dropped here, on the per-track table.
     nearest = (co.withColumn("_n", F.row_number().over(strongest))
-                 .where(F.col("_n") <= neighbours).drop("_n"))
+                 .where(F.col("_n") <= neighbours).drop("_n")
+                 .join(tracks.select(F.col("track_id").alias("other"), "title"), "other"))
     scored = (seed.join(nearest, "seed")
-                  .groupBy("user_id", F.col("other").alias("track_id"))
+                  .groupBy("user_id", F.col("other").alias("track_id"), "title")
                   .agg(F.sum("co").alias("score")))
-    return _top_per_user(scored, _heard(plays), tracks, top)
+    return _top_per_user(scored, _heard(plays), top)
