@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions import json as J
-from earshot.sources.ingest import archive_responses
 
 TOP_TRACKS_ENDPOINT = "/me/top/tracks"
 
@@ -76,5 +75,3 @@ def ranking_overlap(items: DataFrame, responses: DataFrame, ranked: DataFrame) -
                           F.col("shared").cast("int").alias("shared"),
                           (F.col("shared") / F.size("provider_set")).alias("overlap")))
 
-
-__all__ = ["archive_responses", "error_rates", "top_track_items", "ranking_overlap"]

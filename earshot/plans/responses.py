@@ -9,6 +9,7 @@ from earshot.operators import responses as RS
 from earshot.plans import inputs
 from earshot.plans.requests import MEDIUM_TERM_RANKING_CTE
 from earshot.session import new_run_dir
+from earshot.sources import ingest
 from earshot.sources.store import VersionedTable
 
 ARCHIVE_COLUMNS = ("response_id", "user_id", "endpoint", "requested_at", "status", "body",
@@ -17,7 +18,7 @@ ARCHIVE_COLUMNS = ("response_id", "user_id", "endpoint", "requested_at", "status
 
 def response_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the archive (text body plus a VARIANT payload) and returns its columns."""
-    archived = RS.archive_responses(inputs.responses(spark, data_dir))
+    archived = ingest.archive_responses(inputs.responses(spark, data_dir))
     table = VersionedTable(spark, new_run_dir(spark, "response_archive"))
     version = table.write(archived.select(*ARCHIVE_COLUMNS, "payload"))
     return table.read(version).select(*ARCHIVE_COLUMNS)
