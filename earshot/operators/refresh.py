@@ -40,11 +40,14 @@ def apply_refresh(accounts: DataFrame, grants: DataFrame, as_of: datetime = S.AS
     """
     now = C.ts_literal(as_of)
     g = grants.select("user_id", F.col("access_token").alias("_at"),
-                      F.col("refresh_token").alias("_rt"), F.col("expires_in").alias("_ttl"))
+                      F.col("refresh_token").alias("_rt"), F.col("expires_in").alias("_ttl"),
+                      F.col("is_error").alias("_error"))
     joined = accounts.join(g, "user_id", "left")
     due = F.col("token_expires_at") < due_cutoff(as_of, margin_ms)
     new_expiry = C.plus_seconds(now, F.col("_ttl"))
-    usable = C.non_empty(F.col("_at")) & new_expiry.isNotNull()
+    # An error response never replaces credentials, whatever else it carries.
+    usable = (C.non_empty(F.col("_at")) & new_expiry.isNotNull()
+              & ~F.coalesce(F.col("_error"), F.lit(False)))
     refreshed = due & usable
     outcome = (F.when(~due, F.lit(S.NOT_DUE))
                 .when(usable, F.lit(S.REFRESHED))

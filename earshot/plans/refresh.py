@@ -88,10 +88,12 @@ REFRESHED_ACCOUNTS_CTE = f"""
 {PARSED_REFRESH_GRANTS_CTE},
 joined AS (
   SELECT a.*, g.access_token AS g_access, g.refresh_token AS g_refresh, g.expires_in AS g_ttl,
+         g.is_error AS g_error,
          epoch_us(a.token_expires_at) - epoch_us(TIMESTAMPTZ '2025-07-01 00:00:00+00') < 300000000 AS due
   FROM accounts a LEFT JOIN grants g USING (user_id)),
 decided AS (
-  SELECT *, due AND coalesce(g_access, '') <> '' AND g_ttl IS NOT NULL AS refreshed FROM joined)
+  SELECT *, due AND coalesce(g_access, '') <> '' AND g_ttl IS NOT NULL
+            AND NOT coalesce(g_error, false) AS refreshed FROM joined)
 """
 
 REFRESH_OUTCOMES_SQL = f"""
