@@ -60,6 +60,12 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
+def utc_week(ts: Column | str) -> Column:
+    """The Monday starting the UTC calendar week of a timestamp."""
+    day = utc_day(ts)
+    return F.date_sub(day, F.weekday(day))
+
+
 def utc_month(ts: Column | str) -> Column:
     """The first day of the UTC calendar month of a timestamp."""
     return F.trunc(utc_day(ts), "month")

@@ -109,6 +109,24 @@ def catalog_missing_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
                         F.coalesce(F.sum(F.when(unknown, F.col("n"))), F.lit(0)).cast("bigint").alias("unknown_plays")))
 
 
+def weekly_retention(plays: DataFrame) -> DataFrame:
+    """Listeners active in each week after the week of their first play.
+
+    Plays collapse to distinct (user, week) pairs first, so even a user with a
+    third of all plays contributes one row per active week.
+    """
+    active = plays.select("user_id", C.utc_week("played_at").alias("week")).distinct()
+    cohorts = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return (active.join(cohorts, "user_id")
+                  .groupBy("cohort_week",
+                           (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
+                  .agg(F.count(F.lit(1)).alias("active_users"))
+                  .join(sizes, "cohort_week")
+                  .select("cohort_week", "week_offset", "active_users", "cohort_users",
+                          (F.col("active_users") / F.col("cohort_users")).alias("retention")))
+
+
 def last_activity(accounts: DataFrame, logins: DataFrame, plays: DataFrame,
                   audited_requests: DataFrame) -> DataFrame:
     """Per stored account: last sign-in, last play and last authenticated request."""

@@ -103,6 +103,11 @@ def orphan_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first-listening week's cohort still listening k weeks later."""
+    return L.weekly_retention(inputs.plays(spark, data_dir))
+
+
 def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unheard catalog tracks per user: what their country listens to most,
     ranked by listeners overall."""
@@ -277,3 +282,20 @@ LEFT JOIN last_login l ON l.provider_id = a.provider_id
 LEFT JOIN last_play p ON p.user_id = a.user_id
 LEFT JOIN last_request r ON r.user_id = a.user_id
 """
+
+WEEKLY_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id,
+         CAST(date_trunc('week', timezone('UTC', played_at)) AS DATE) AS week
+  FROM plays),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY cohort_week),
+counts AS (
+  SELECT c.cohort_week, CAST((a.week - c.cohort_week) / 7 AS INTEGER) AS week_offset,
+         count(*) AS active_users
+  FROM active a JOIN cohorts c USING (user_id)
+  GROUP BY 1, 2)
+SELECT k.cohort_week, k.week_offset, k.active_users, s.cohort_users,
+       k.active_users / s.cohort_users AS retention
+FROM counts k JOIN sizes s USING (cohort_week)
+"""
