@@ -244,8 +244,7 @@ def update_login_tokens(accounts: DataFrame, logins: DataFrame,
                         order: tuple[str, ...] = DEFAULT_ORDER) -> DataFrame:
     """Stored accounts that have a good sign-in, with that sign-in's tokens."""
     grants = last_good_grants(logins.withColumn("_o", order_key(order)))
-    return (apply_tokens(accounts.join(grants.select("provider_id"), "provider_id", "left_semi"), grants)
-            .drop("_tokens_replaced"))
+    return apply_tokens(accounts, grants).where(F.col("_tokens_replaced")).drop("_tokens_replaced")
 
 
 def new_account_keys(logins: DataFrame, accounts: DataFrame) -> DataFrame:
