@@ -1,27 +1,21 @@
 """Recommending unheard tracks from collective listening.
 
-Two methods, both built from equi-joins and bounded per-user work:
-
-``popular`` (the default)
-    Candidates are the ``candidates`` tracks with the most distinct listeners
-    among listeners of the user's country (users unknown to the account table
-    form one group) over the medium-term window. Each candidate is scored by
-    its distinct listeners over all countries in that window; tracks the user
-    ever played, and tracks missing from the catalog, are removed. Every user
-    with a play or an account gets recommendations, so new accounts do too.
-
-``co_listening``
-    Item-to-item co-listening. Each user's ``seeds`` top tracks are paired only
-    with each other (never across a history); ``co(a, b)`` counts users with
-    both among their seeds; each track keeps its ``neighbours`` strongest
-    neighbours with ``co >= min_support``; a candidate scores the sum of
-    ``co(seed, candidate)`` over the user's seeds.
-
-On held-out data (the last 60 days of plays hidden) the popularity method
-found a future play for more users than co-listening did, so it is the
-default. Scores are integers, so results are exact and repeatable. A user
-with a third of all plays costs no more than any other: popularity counts
-distinct (user, track) pairs, and seeds are capped per user.
+Tracks are ordered by their distinct listeners over the medium-term window
+(then by track id); each user is recommended the first ``top`` catalog tracks
+of that order they have never played. Every user with a play or an account
+gets recommendations, so new accounts do too.
+
+The result is exact without a candidate cap: a user's ``top`` unheard tracks
+lie within the first ``top + h`` places of the order, where ``h`` is the
+number of distinct tracks the user has heard. Each user is expanded into
+exactly those places and joined to the order on the place number, so the
+work is ``top`` rows per user plus one per distinct (user, track) pair heard,
+never pairs within a group. A user with a third of all plays still adds only
+one row per distinct track.
+
+On held-out data (the last 60 days of plays hidden) this order found a future
+play for more users than item-to-item co-listening or per-country
+popularity did.
 """
 
 from __future__ import annotations
@@ -32,68 +26,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot import settings as S
-from earshot.operators.ranking import rank_tracks, window_filter
-
-_NO_COUNTRY = ""
-
-
-def _top_per_user(scored: DataFrame, heard: DataFrame, top: int) -> DataFrame:
-    """The ``top`` unheard candidates per user; ``scored`` already carries titles."""
-    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("track_id").asc())
-    return (scored.join(heard, ["user_id", "track_id"], "left_anti")
+from earshot.operators.ordering import number_in_order
+from earshot.operators.ranking import window_filter
+
+
+def listener_order(plays: DataFrame, tracks: DataFrame, as_of: datetime = S.AS_OF,
+                   days: int = S.MEDIUM_TERM_DAYS) -> DataFrame:
+    """place, track_id, score (distinct listeners), title for catalog tracks played in the window."""
+    listeners = (plays.where(window_filter(as_of, days))
+                      .select("user_id", "track_id").distinct()
+                      .groupBy("track_id").agg(F.count(F.lit(1)).alias("score")))
+    catalog = listeners.join(tracks.select("track_id", "title"), "track_id")
+    return number_in_order(catalog, F.col("score").desc(), F.col("track_id").asc())
+
+
+def recommend(plays: DataFrame, tracks: DataFrame, accounts: DataFrame, top: int = 10,
+              as_of: datetime = S.AS_OF, days: int = S.MEDIUM_TERM_DAYS) -> DataFrame:
+    """user_id, rank, track_id, score, title: each user's ``top`` unheard tracks by listeners."""
+    ordered = listener_order(plays, tracks, as_of, days)
+    heard = plays.where(F.col("track_id").isNotNull()).select("user_id", "track_id").distinct()
+    users = (plays.select("user_id").union(accounts.select("user_id")).distinct()
+                  .join(heard.groupBy("user_id").agg(F.count(F.lit(1)).alias("heard")), "user_id", "left"))
+    # Places past the end of the order find no track in the join below.
+    need = F.lit(top).cast("long") + F.coalesce(F.col("heard"), F.lit(0)).cast("long")
+    wanted = users.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), need)).alias("place"))
+    best = Window.partitionBy("user_id").orderBy(F.col("place").asc())
+    return (wanted.join(ordered, "place")
+                  .join(heard, ["user_id", "track_id"], "left_anti")
                   .withColumn("rank", F.row_number().over(best))
                   .where(F.col("rank") <= top)
-                  .select("user_id", "rank", "track_id", F.col("score").cast("bigint").alias("score"),
-                          "title"))
-
-
-def _heard(plays: DataFrame) -> DataFrame:
-    return plays.where(F.col("track_id").isNotNull()).select("user_id", "track_id").distinct()
-
-
-def recommend_popular(plays: DataFrame, tracks: DataFrame, accounts: DataFrame,
-                      candidates: int = 200, top: int = 10, as_of: datetime = S.AS_OF,
-                      days: int = S.MEDIUM_TERM_DAYS) -> DataFrame:
-    """user_id, rank, track_id, score, title by country candidates and overall listeners.
-
-    Scores and titles are attached to the per-country shortlist (at most
-    ``candidates`` rows per country) before it meets the users, so no join
-    keyed by a popular track ever sees one row per user.
-    """
-    users = (plays.select("user_id").distinct()
-                  .join(accounts.select("user_id", "country"), "user_id", "full")
-                  .select("user_id", F.coalesce("country", F.lit(_NO_COUNTRY)).alias("country")))
-    pairs = (plays.where(window_filter(as_of, days))
-                  .select("user_id", "track_id").distinct())
-    listeners = pairs.groupBy("track_id").agg(F.count(F.lit(1)).alias("score"))
-    by_country = (pairs.join(users, "user_id")
-                       .groupBy("country", "track_id").agg(F.count(F.lit(1)).alias("local")))
-    strongest = Window.partitionBy("country").orderBy(F.col("local").desc(), F.col("track_id").asc())
-    shortlist = (by_country.withColumn("_n", F.row_number().over(strongest))
-                           .where(F.col("_n") <= candidates)
-                           .join(listeners, "track_id")
-                           .join(tracks.select("track_id", "title"), "track_id")
-                           .select("country", "track_id", "score", "title"))
-    scored = users.join(shortlist, "country").select("user_id", "track_id", "score", "title")
-    return _top_per_user(scored, _heard(plays), top)
-
-
-def recommend_co_listening(plays: DataFrame, tracks: DataFrame, seeds: int = 10,
-                           neighbours: int = 20, min_support: int = 2, top: int = 10,
-                           as_of: datetime = S.AS_OF, days: int = S.MEDIUM_TERM_DAYS) -> DataFrame:
-    """user_id, rank, track_id, score, title from co-listening of each user's top tracks."""
-    seed = (rank_tracks(plays, as_of=as_of, days=days, max_rank=seeds)
-            .select("user_id", F.col("track_id").alias("seed")))
-    other = seed.select("user_id", F.col("seed").alias("other"))
-    co = (seed.join(other, "user_id").where(F.col("seed") != F.col("other"))
-              .groupBy("seed", "other").agg(F.count(F.lit(1)).alias("co"))
-              .where(F.col("co") >= min_support))
-    strongest = Window.partitionBy("seed").orderBy(F.col("co").desc(), F.col("other").asc())
-    # Neighbours outside the catalog are dropped here, on the per-track table.
-    nearest = (co.withColumn("_n", F.row_number().over(strongest))
-                 .where(F.col("_n") <= neighbours).drop("_n")
-                 .join(tracks.select(F.col("track_id").alias("other"), "title"), "other"))
-    scored = (seed.join(nearest, "seed")
-                  .groupBy("user_id", F.col("other").alias("track_id"), "title")
-                  .agg(F.sum("co").alias("score")))
-    return _top_per_user(scored, _heard(plays), top)
+                  .select("user_id", F.col("rank").cast("int").alias("rank"), "track_id",
+                          F.col("score").cast("bigint").alias("score"), "title"))

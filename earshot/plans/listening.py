@@ -109,10 +109,9 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unheard catalog tracks per user: what their country listens to most,
-    ranked by listeners overall."""
-    return rec.recommend_popular(inputs.plays(spark, data_dir), inputs.tracks(spark, data_dir),
-                                 inputs.accounts(spark, data_dir))
+    """Ten unheard catalog tracks per user, the most listened-to first."""
+    return rec.recommend(inputs.plays(spark, data_dir), inputs.tracks(spark, data_dir),
+                         inputs.accounts(spark, data_dir))
 
 
 # -- approximate reports ----------------------------------------------------

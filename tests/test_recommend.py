@@ -13,100 +13,65 @@ from pyspark.sql import functions as F
 from earshot import settings as S
 from earshot.functions import columns as C
 from earshot.operators import recommend as R
+from earshot.operators.ordering import number_in_order
 from earshot.plans import inputs, listening
 from tests.sequential_model import micros
 
 
-def _load(data_dir):
+def brute_force(data_dir, top=10):
     plays = list({r["play_id"]: r for r in pq.read_table(f"{data_dir}/plays.parquet").to_pylist()}.values())
     catalog = {r["track_id"]: r["title"] for r in pq.read_table(f"{data_dir}/tracks.parquet").to_pylist()}
-    country = {r["user_id"]: r["country"] for r in pq.read_table(f"{data_dir}/accounts.parquet").to_pylist()}
-    return plays, catalog, country
-
-
-def _in_window(r, days=180):
-    t = micros(r["played_at"])
-    return r["track_id"] is not None and micros(S.AS_OF - timedelta(days=days)) <= t < micros(S.AS_OF)
-
-
-def _finish(scores, heard, catalog, top=10):
-    out = {}
-    for u, cands in scores.items():
-        ranked = sorted(((t, s) for t, s in cands.items() if t not in heard[u] and t in catalog),
-                        key=lambda x: (-x[1], x[0]))[:top]
-        for i, (t, s) in enumerate(ranked, 1):
-            out[(u, i)] = (t, s, catalog[t])
-    return out
-
-
-def brute_popular(data_dir, candidates=200):
-    plays, catalog, country = _load(data_dir)
-    heard = defaultdict(set)
+    accounts = {r["user_id"] for r in pq.read_table(f"{data_dir}/accounts.parquet").to_pylist()}
+    lo, hi = micros(S.AS_OF - timedelta(days=180)), micros(S.AS_OF)
+    heard, pairs = defaultdict(set), set()
     for r in plays:
         if r["track_id"] is not None:
             heard[r["user_id"]].add(r["track_id"])
-    users = {r["user_id"] for r in plays} | set(country)
-    group = {u: country.get(u, "") for u in users}
-    pairs = {(r["user_id"], r["track_id"]) for r in plays if _in_window(r)}
-    listeners, local = defaultdict(int), defaultdict(lambda: defaultdict(int))
-    for u, t in pairs:
+            if lo <= micros(r["played_at"]) < hi:
+                pairs.add((r["user_id"], r["track_id"]))
+    listeners = defaultdict(int)
+    for _, t in pairs:
         listeners[t] += 1
-        local[group[u]][t] += 1
-    short = {c: [t for t, _ in sorted(v.items(), key=lambda x: (-x[1], x[0]))[:candidates]]
-             for c, v in local.items()}
-    scores = {u: {t: listeners[t] for t in short.get(group[u], [])} for u in users}
-    return _finish(scores, heard, catalog)
-
-
-def brute_co_listening(data_dir, seeds=10, neighbours=20, min_support=2):
-    plays, catalog, _ = _load(data_dir)
-    counts, heard = defaultdict(lambda: defaultdict(int)), defaultdict(set)
-    for r in plays:
-        if r["track_id"] is not None:
-            heard[r["user_id"]].add(r["track_id"])
-            if _in_window(r):
-                counts[r["user_id"]][r["track_id"]] += 1
-    seed = {u: [t for t, _ in sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:seeds]]
-            for u, c in counts.items()}
-    co = defaultdict(int)
-    for ts in seed.values():
-        for a in ts:
-            for b in ts:
-                if a != b:
-                    co[(a, b)] += 1
-    near = defaultdict(list)
-    for (a, b), n in co.items():
-        if n >= min_support:
-            near[a].append((b, n))
-    near = {a: sorted(v, key=lambda x: (-x[1], x[0]))[:neighbours] for a, v in near.items()}
-    scores = {}
-    for u, ts in seed.items():
-        sc = defaultdict(int)
-        for s in ts:
-            for b, n in near.get(s, []):
-                sc[b] += n
-        scores[u] = sc
-    return _finish(scores, heard, catalog)
-
-
-def _as_dict(df):
-    return {(r.user_id, r.rank): (r.track_id, r.score, r.title) for r in df.collect()}
+    order = sorted(((t, n) for t, n in listeners.items() if t in catalog), key=lambda x: (-x[1], x[0]))
+    out = {}
+    for user in {r["user_id"] for r in plays} | accounts:
+        picked = [(t, n) for t, n in order if t not in heard[user]][:top]
+        for i, (t, n) in enumerate(picked, 1):
+            out[(user, i)] = (t, n, catalog[t])
+    return out
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_popular_recommendations_match_brute_force(spark, request, which):
+def test_recommendations_match_brute_force(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    got = _as_dict(listening.recommend_tracks(spark, data_dir))
-    assert got == brute_popular(data_dir)
+    got = {(r.user_id, r.rank): (r.track_id, r.score, r.title)
+           for r in listening.recommend_tracks(spark, data_dir).collect()}
+    assert got == brute_force(data_dir)
     assert got
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_co_listening_matches_brute_force(spark, request, which):
-    data_dir = request.getfixturevalue(which)
-    got = _as_dict(R.recommend_co_listening(inputs.plays(spark, data_dir), inputs.tracks(spark, data_dir)))
-    assert got == brute_co_listening(data_dir)
-    assert got
+def test_number_in_order_is_dense_and_ordered(spark):
+    values = [(i, (i * 7919) % 101) for i in range(1000)]
+    df = spark.createDataFrame(values, "k long, v long").repartition(7)
+    got = sorted((r.place, r.v, r.k) for r in number_in_order(df, F.col("v").desc(), F.col("k").asc()).collect())
+    assert [p for p, _, _ in got] == list(range(1, 1001))
+    assert [(v, k) for _, v, k in got] == sorted(((v, k) for k, v in values), key=lambda x: (-x[0], x[1]))
+
+
+def test_heavy_listener_still_gets_unheard_tracks(spark):
+    """Made-up plays: one user has heard all but two of the played tracks."""
+    from datetime import datetime, timezone
+    t = datetime(2025, 6, 1, tzinfo=timezone.utc)
+    rows = [(i, "heavy", i % 30, t, 1000, t) for i in range(300) if i % 30 not in (28, 29)]
+    rows += [(1000 + i, f"u{i}", i % 30, t, 1000, t) for i in range(60)]
+    plays = spark.createDataFrame(rows, "play_id long, user_id string, track_id long, played_at timestamp, "
+                                        "ms_played int, ingested_at timestamp")
+    tracks = spark.createDataFrame([(i, f"T{i}", [], "A", 1, False) for i in range(30)],
+                                   "track_id long, title string, artists array<string>, album string, "
+                                   "duration_ms int, explicit boolean")
+    accounts = spark.createDataFrame([], "user_id string")
+    got = [r.track_id for r in R.recommend(plays, tracks, accounts).where("user_id = 'heavy'").orderBy("rank").collect()]
+    assert got == [28, 29]
 
 
 def test_held_out_plays_are_found_far_more_often_than_by_chance(spark, sf01):
@@ -115,7 +80,7 @@ def test_held_out_plays_are_found_far_more_often_than_by_chance(spark, sf01):
     cut = S.AS_OF - timedelta(days=60)
     plays = inputs.plays(spark, sf01)
     train = plays.where(F.col("played_at") < C.ts_literal(cut))
-    recs = R.recommend_popular(train, inputs.tracks(spark, sf01), inputs.accounts(spark, sf01), as_of=cut)
+    recs = R.recommend(train, inputs.tracks(spark, sf01), inputs.accounts(spark, sf01), as_of=cut)
     heard = train.where(F.col("track_id").isNotNull()).select("user_id", "track_id").distinct()
     future = (plays.where((F.col("played_at") >= C.ts_literal(cut)) & (F.col("played_at") < C.ts_literal(S.AS_OF))
                           & F.col("track_id").isNotNull())
