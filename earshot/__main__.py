@@ -31,6 +31,7 @@ def available_queries() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run the chosen query and write its result."""
     parser = argparse.ArgumentParser(prog="earshot", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?")
     parser.add_argument("data_dir", nargs="?")

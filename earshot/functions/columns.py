@@ -50,6 +50,7 @@ def millis_between(later: Column | str, earlier: Column | str) -> Column:
 
 
 def floor_to_second(ts: Column | str) -> Column:
+    """The timestamp with its fraction of a second dropped."""
     micros = F.unix_micros(_col(ts))
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_SECOND)))
 
@@ -77,6 +78,7 @@ def hour_bucket(ts: Column | str) -> Column:
 
 
 def utc_hour(ts: Column | str) -> Column:
+    """The hour of day, 0 to 23, in UTC."""
     return (F.pmod(F.unix_micros(_col(ts)), F.lit(_MICROS_PER_DAY)) / F.lit(_MICROS_PER_HOUR)).cast("int")
 
 
@@ -134,5 +136,6 @@ def page_value(raw: Column | str, default: int) -> Column:
 
 
 def page_is_bad(raw: Column | str) -> Column:
+    """True when a paging value is given but is not one to nine ASCII digits."""
     raw = _col(raw)
     return non_empty(raw) & ~F.coalesce(raw.rlike(_PAGE_DIGITS), F.lit(False))

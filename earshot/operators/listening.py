@@ -33,6 +33,7 @@ def distinct_plays(plays: DataFrame, *columns: str) -> DataFrame:
 
 
 def daily_listeners(plays: DataFrame) -> DataFrame:
+    """Per UTC day of play: distinct plays, distinct listeners and total listening time."""
     return (distinct_plays(plays, "user_id", "played_at", "ms_played")
             .groupBy(C.utc_day("played_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("plays"),
@@ -41,6 +42,7 @@ def daily_listeners(plays: DataFrame) -> DataFrame:
 
 
 def plays_by_hour(plays: DataFrame) -> DataFrame:
+    """Per ISO weekday and UTC hour: distinct plays, listeners and listening time."""
     return (distinct_plays(plays, "user_id", "played_at", "ms_played")
             .groupBy(C.iso_weekday("played_at").alias("weekday"), C.utc_hour("played_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("plays"),
@@ -49,6 +51,10 @@ def plays_by_hour(plays: DataFrame) -> DataFrame:
 
 
 def plays_by_country_month(plays: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account country and UTC month: plays, listeners and listening time.
+
+    Plays are aggregated per (user, month) before meeting the account table,
+    so the join sees one row per listener-month; unknown users drop out there."""
     per_user = (distinct_plays(plays, "user_id", "played_at", "ms_played")
                 .groupBy("user_id", C.utc_month("played_at").alias("month"))
                 .agg(F.count(F.lit(1)).alias("plays"), F.sum("ms_played").alias("ms")))
@@ -60,6 +66,7 @@ def plays_by_country_month(plays: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def listener_stats(plays: DataFrame) -> DataFrame:
+    """Per user over the whole history: plays, distinct tracks, time, first and last play."""
     return (distinct_plays(plays, "user_id", "track_id", "played_at", "ms_played")
             .groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("plays"),
@@ -71,6 +78,7 @@ def listener_stats(plays: DataFrame) -> DataFrame:
 
 def track_play_totals(plays: DataFrame, tracks: DataFrame, as_of: datetime = S.AS_OF,
                       days: int = S.MEDIUM_TERM_DAYS) -> DataFrame:
+    """Per catalog track in the window: plays, listeners and time, aggregated before the catalog join."""
     per_track = (distinct_plays(plays.where(window_filter(as_of, days)),
                                 "user_id", "track_id", "ms_played")
                  .groupBy("track_id")

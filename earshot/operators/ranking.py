@@ -25,6 +25,7 @@ from earshot.functions import columns as C
 
 
 def window_filter(as_of: datetime, days: int):
+    """Plays with a track inside ``[as_of - days, as_of)``, written so it reaches the scan."""
     start = C.ts_literal(as_of - timedelta(days=days))
     return (F.col("track_id").isNotNull() & (F.col("played_at") >= start)
             & (F.col("played_at") < C.ts_literal(as_of)))

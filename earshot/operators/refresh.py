@@ -19,6 +19,7 @@ from earshot.functions import columns as C
 
 
 def due_cutoff(as_of: datetime, margin_ms: int = S.REFRESH_MARGIN_MS):
+    """The instant before which a token counts as due: ``as_of`` plus the margin."""
     return C.ts_literal(as_of + timedelta(milliseconds=margin_ms))
 
 

@@ -32,15 +32,18 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(col: str, lg_k: int):
+    """HLL estimate of the distinct values of ``col``, as a double."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
 def approx_distinct_listeners(plays: DataFrame, lg_k: int = LG_K_TRACK) -> DataFrame:
+    """Per played track, the estimated number of distinct listeners."""
     return (plays.where(F.col("track_id").isNotNull())
                  .groupBy("track_id").agg(approx_distinct("user_id", lg_k).alias("listeners")))
 
 
 def approx_daily_active_users(plays: DataFrame, lg_k: int = LG_K_DAY) -> DataFrame:
+    """Per UTC day, the estimated number of distinct listeners."""
     return (plays.groupBy(C.utc_day("played_at").alias("day"))
                  .agg(approx_distinct("user_id", lg_k).alias("listeners")))
 

@@ -52,12 +52,14 @@ def _batch(spark: SparkSession, data_dir: str):
 # Lookups and projections
 # ---------------------------------------------------------------------------
 def lookup_by_provider_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct sign-in with the user_id of the stored account of its provider id."""
     logins = inputs.parsed_logins(spark, data_dir).select("login_id", "provider_id")
     return A.lookup_by_provider_id(logins, inputs.accounts(spark, data_dir)).select(
         "login_id", "provider_id", "user_id")
 
 
 def lookup_by_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each issued session with whether its account still exists, and the account's name and country."""
     keys = inputs.sessions(spark, data_dir).select("token_hash", "user_id")
     return A.lookup_by_user_id(keys, inputs.accounts(spark, data_dir)).select(
         "token_hash", "user_id", "found", "display_name", "country")
@@ -71,6 +73,7 @@ def public_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def email_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored accounts whose emails collide once lower-cased (they stay distinct accounts)."""
     return A.email_case_collisions(inputs.accounts(spark, data_dir))
 
 
@@ -85,6 +88,7 @@ def accounts_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 # The sign-in batch
 # ---------------------------------------------------------------------------
 def login_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the sign-in batch and return the next account table, as written."""
     written = run_login_batch(spark, inputs.accounts(spark, data_dir),
                               inputs.parsed_logins(spark, data_dir),
                               new_run_dir(spark, "login_batch"))
@@ -92,25 +96,30 @@ def login_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the batch did with each distinct sign-in, and to which account."""
     return _batch(spark, data_dir).outcomes.select("login_id", "user_id", "outcome")
 
 
 def create_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts the batch creates, as they are when created."""
     return _batch(spark, data_dir).created.select(*A.ACCOUNT_COLUMNS)
 
 
 def enforce_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first-time sign-ins allowed to create accounts with both keys unique."""
     candidates = A.creation_candidates(inputs.parsed_logins(spark, data_dir),
                                        inputs.accounts(spark, data_dir))
     return A.accept_first_claims(candidates).select("login_id", "provider_id", "email", "login_at")
 
 
 def update_login_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored accounts with the tokens of their last good sign-in; profiles untouched."""
     return A.update_login_tokens(inputs.accounts(spark, data_dir),
                                  inputs.parsed_logins(spark, data_dir)).select(*A.ACCOUNT_COLUMNS)
 
 
 def new_account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider ids first seen in the batch, with their stable account key."""
     return A.new_account_keys(inputs.parsed_logins(spark, data_dir), inputs.accounts(spark, data_dir))
 
 
@@ -123,18 +132,21 @@ def session_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch's change feed: created accounts and accounts with new tokens."""
     before = inputs.accounts(spark, data_dir)
     batch = A.apply_login_batch(before, inputs.parsed_logins(spark, data_dir))
     return A.account_changes(before, batch.accounts, batch.outcomes)
 
 
 def email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sign-in refused for a taken email, the account holding it."""
     stored = inputs.accounts(spark, data_dir)
     batch = A.apply_login_batch(stored, inputs.parsed_logins(spark, data_dir))
     return A.email_conflicts(batch.outcomes, stored, batch.kept_claims)
 
 
 def login_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-in outcomes per UTC day, with the accounts they touched."""
     outcomes = _batch(spark, data_dir).outcomes
     return (outcomes.groupBy(C.utc_day("login_at").alias("day"), "outcome")
                     .agg(F.count(F.lit(1)).alias("logins"),
@@ -142,6 +154,7 @@ def login_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored accounts whose latest readable provider profile differs from the stored one."""
     return A.profile_drift(inputs.accounts(spark, data_dir), inputs.parsed_logins(spark, data_dir))
 
 
@@ -149,20 +162,24 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 # Parsing and validation of landed sign-ins
 # ---------------------------------------------------------------------------
 def parse_login_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four profile fields of each distinct sign-in, exactly as sent."""
     return inputs.parsed_logins(spark, data_dir).select(
         "login_id", "provider_id", "email", "display_name", "country")
 
 
 def parse_login_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token fields and lifetime of each distinct sign-in's grant."""
     return inputs.parsed_logins(spark, data_dir).select(
         "login_id", "access_token", "refresh_token", "expires_in")
 
 
 def validate_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The required account fields each distinct sign-in lacks."""
     return inputs.parsed_logins(spark, data_dir).select("login_id", "missing_fields", "is_valid")
 
 
 def token_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instant each sign-in's provider token expires."""
     return inputs.parsed_logins(spark, data_dir).select(
         "login_id", "login_at", "expires_in", "token_expires_at")
 
@@ -180,6 +197,7 @@ def malformed_login_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-in callbacks that landed more than once, with their copy count."""
     events = inputs.raw_login_events(spark, data_dir)
     return (events.groupBy("login_id")
                   .agg(F.count(F.lit(1)).alias("copies"), F.max("received_at").alias("received_at"))

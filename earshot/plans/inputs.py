@@ -14,6 +14,7 @@ from earshot.sources.tables import distinct_rows, read_distinct, read_table
 
 
 def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored account table."""
     return read_table(spark, data_dir, "accounts")
 
 
@@ -33,6 +34,7 @@ def requests(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issued app sessions."""
     return read_table(spark, data_dir, "auth_sessions")
 
 
@@ -42,18 +44,22 @@ def plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The track catalog."""
     return read_table(spark, data_dir, "tracks")
 
 
 def token_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed refresh responses, one per user."""
     return read_table(spark, data_dir, "token_grants")
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw provider responses."""
     return read_table(spark, data_dir, "provider_responses")
 
 
 def raw_login_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed sign-in callbacks, copies included."""
     return read_table(spark, data_dir, "login_events")
 
 

@@ -25,16 +25,19 @@ def clean_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's medium-term track ranking."""
     return ranking.rank_tracks(inputs.plays(spark, data_dir)).select(
         "user_id", "track_id", "play_count", "rank")
 
 
 def page_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default page (ten tracks) of every user's ranking."""
     ranked = ranking.rank_tracks(inputs.plays(spark, data_dir), max_rank=10)
     return ranking.page(ranked).select("user_id", "rank", "track_id", "play_count")
 
 
 def top_tracks_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's ranking over the short, medium and long ranges."""
     return ranking.rank_tracks_by_range(inputs.plays(spark, data_dir)).select(
         "time_range", "user_id", "track_id", "play_count", "rank")
 
@@ -47,6 +50,7 @@ def registered_user_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_tracks_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default page of every ranking with catalog titles and artists."""
     top = ranking.page(ranking.rank_tracks(inputs.plays(spark, data_dir), max_rank=10))
     catalog = inputs.tracks(spark, data_dir).select("track_id", "title", "artists")
     return top.join(catalog, "track_id", "left").select(
@@ -54,34 +58,42 @@ def top_tracks_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, listeners and listening time per UTC day."""
     return L.daily_listeners(inputs.plays(spark, data_dir))
 
 
 def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, listeners and listening time per weekday and hour."""
     return L.plays_by_hour(inputs.plays(spark, data_dir))
 
 
 def plays_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, listeners and listening time per account country and month."""
     return L.plays_by_country_month(inputs.plays(spark, data_dir), inputs.accounts(spark, data_dir))
 
 
 def listener_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's whole listening history in one row."""
     return L.listener_stats(inputs.plays(spark, data_dir))
 
 
 def track_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog track's plays, listeners and time in the medium-term window."""
     return L.track_play_totals(inputs.plays(spark, data_dir), inputs.tracks(spark, data_dir))
 
 
 def global_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty most played tracks of the medium-term window."""
     return L.global_top_tracks(inputs.plays(spark, data_dir))
 
 
 def catalog_missing_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, plays without a track id and plays of tracks missing from the catalog."""
     return L.catalog_missing_plays(inputs.plays(spark, data_dir), inputs.tracks(spark, data_dir))
 
 
 def account_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored account, its last sign-in, last play and last authenticated request."""
     return L.last_activity(inputs.accounts(spark, data_dir), inputs.parsed_logins(spark, data_dir),
                            inputs.plays(spark, data_dir), inputs.audited_requests(spark, data_dir))
 
@@ -116,22 +128,27 @@ def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- approximate reports ----------------------------------------------------
 def approx_distinct_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct listeners per track over the whole history."""
     return sketches.approx_distinct_listeners(inputs.plays(spark, data_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct listeners per UTC day."""
     return sketches.approx_daily_active_users(inputs.plays(spark, data_dir))
 
 
 def approx_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most played tracks by sketch estimate of distinct plays."""
     return sketches.approx_top_tracks(inputs.plays(spark, data_dir))
 
 
 def approx_ms_played_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's approximate median and 90th-percentile play length."""
     return sketches.approx_ms_played_quantiles(inputs.plays(spark, data_dir))
 
 
 def landing_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, how late sign-in callbacks land: count, p50, p99 and maximum."""
     return sketches.lag_quantiles_by_day(inputs.landing_lags(spark, data_dir))
 
 

@@ -33,10 +33,12 @@ def run_token_refresh(spark: SparkSession, accounts: DataFrame, grants: DataFram
 
 
 def refresh_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose token has expired or expires within the margin, with ms left."""
     return R.refresh_due(inputs.accounts(spark, data_dir))
 
 
 def token_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the refresh and return the next account table, as written."""
     written = run_token_refresh(spark, inputs.accounts(spark, data_dir),
                                 inputs.token_grants(spark, data_dir),
                                 new_run_dir(spark, "token_refresh"))
@@ -44,10 +46,12 @@ def token_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the refresh run refreshed, skipped or failed each account."""
     return _refreshed(spark, data_dir).select("user_id", "outcome", "token_expires_at")
 
 
 def parse_refresh_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token fields of each refresh response, and whether it is an error."""
     return ingest.parse_refresh_grants(inputs.token_grants(spark, data_dir))
 
 

@@ -25,15 +25,18 @@ def response_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses and unreadable bodies per endpoint and status."""
     return RS.error_rates(inputs.responses(spark, data_dir)).select(
         "endpoint", "status", "responses", "malformed", "share")
 
 
 def top_track_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per track listed in the provider's top-track pages."""
     return RS.top_track_items(inputs.responses(spark, data_dir))
 
 
 def ranking_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each user's latest provider page agrees with the local ranking."""
     responses = inputs.responses(spark, data_dir)
     return RS.ranking_overlap(RS.top_track_items(responses), responses,
                               ranking.rank_tracks(inputs.plays(spark, data_dir)))

@@ -71,6 +71,7 @@ COPY_KEYS = {"login_events": "login_id", "api_requests": "request_id", "plays":
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
