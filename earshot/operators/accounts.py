@@ -126,7 +126,7 @@ def accept_first_claims(candidates: DataFrame, order: tuple[str, ...] = DEFAULT_
                               .join(kept.select("email"), "email", "left_anti")
                               .checkpoint(eager=True))
     if not kept_parts:
-        kept_all = edges.limit(0)
+        kept_all = edges.where(F.lit(False))
     else:
         kept_all = kept_parts[0]
         for part in kept_parts[1:]:
