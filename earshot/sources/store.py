@@ -69,9 +69,18 @@ class VersionedTable:
             found.append(version)
         return sorted(found)
 
-    def latest_version(self) -> int | None:
-        complete = self.versions()
-        return complete[-1] if complete else None
+    def latest_version(self, at_most: int | None = None) -> int | None:
+        """The newest complete version (not above ``at_most`` when given).
+
+        Markers are checked from the newest folder down, so usually only one
+        is looked at however many versions exist.
+        """
+        for version in reversed(self.versions(complete_only=False)):
+            if at_most is not None and version > at_most:
+                continue
+            if self._exists(f"{self.version_path(version)}/{SUCCESS_MARKER}"):
+                return version
+        return None
 
     # -- reads and writes ----------------------------------------------------
     def read(self, version: int | None = None) -> DataFrame:
