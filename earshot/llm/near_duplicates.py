@@ -8,11 +8,11 @@ reaches the threshold falls below the chosen miss probability. Survivors are
 verified exactly on their full shingle sets.
 
 A bucket of candidates is never expanded into all its pairs. In each round some
-of its members lead: every other member of another component is paired with
-them, the verified links merge components, and the leaders leave the bucket. A
-bucket is finished when its members lie in one component or all have led, so no
-link between candidates of different components stays untested, while a large
-group of alike texts costs one pair per member.
+of the members outside its largest component lead: every other member of another
+component is paired with them, the verified links merge components, and the
+leaders leave the bucket. A bucket is finished when its members lie in one
+component, so no link between candidates of different components stays untested,
+while a large group of alike texts costs about one pair per member.
 """
 
 from __future__ import annotations
@@ -165,7 +165,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         placed = waiting.withColumn("root", F.col("id")) if roots is None else (
             waiting.join(roots.withColumnRenamed("node", "id"), "id", "left")
                    .withColumn("root", F.coalesce("root", "id")))
-        leaders = (placed.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(leading)).alias("seat"))
+        largest = (placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("members"))
+                         .groupBy("band").agg(F.max(F.struct("members", "root"))["root"].alias("largest")))
+        leaders = (placed.join(largest, "band").where("root != largest")
+                         .groupBy("band", F.pmod(F.xxhash64("id", F.lit(leading)), F.lit(leading)).alias("seat"))
                          .agg(F.min(F.struct("id", "root")).alias("leader")))
         led = placed.join(leaders, "band")
         pairs = (led.where("root != leader.root")

@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.credential_links import KINDS, credential_spans
+from earshot.llm.hamming_search import nearest_codes, sign_code
 from earshot.llm.language_id import predict_languages, train_language_filter
+from earshot.llm.main_text import extract_main_text
 from earshot.llm.near_duplicates import near_duplicate_groups
+from earshot.llm.passages import drop_repeated_passages
 from earshot.llm.pieces import decode_pieces, encode_pieces
 from earshot.llm.source_mixing import mixing_plan
+from earshot.llm.url_filter import judge_urls
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +27,24 @@ def _held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string")), F.lit(5)) == 0
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page and its length."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by the URL models."""
+    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest sign codes of every hundredth embedding, among all embeddings."""
+    codes = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
+        F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes(codes, codes.where("id % 100 = 0"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned from four fifths of the labelled documents."""
     docs = _documents(spark, data_dir)
@@ -37,6 +59,12 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word passages of earlier documents."""
+    return (drop_repeated_passages(_documents(spark, data_dir))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the secrets in each document, with a digest of the plain ones."""
     def listed(spans: Column) -> Column:
