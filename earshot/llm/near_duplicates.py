@@ -13,6 +13,12 @@ component is paired with them, the verified links merge components, and the
 leaders leave the bucket. A bucket is finished when its members lie in one
 component, so no link between candidates of different components stays untested,
 while a large group of alike texts costs about one pair per member.
+
+Large groups of texts just below the threshold would still need all pairs. From
+round ``PREFIX_ROUND`` on, the documents left are therefore put into new buckets
+by their rarest shingles: two sets can only reach the threshold if they share one
+among so few of them that texts with edits of their own drop out. This filter is
+exact.
 """
 
 from __future__ import annotations
@@ -23,7 +29,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.llm.components import connected_components
@@ -35,6 +41,7 @@ BANDS, ROWS = 24, 6
 BATCH = 16
 MISS = 1e-6
 LEADER_GROWTH = 8
+PREFIX_ROUND = 1
 
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 32, (2, BANDS * ROWS), dtype=np.uint32)
 _SKETCH = "id long, n_shingles long, set_key binary, bands array<long>, signature binary"
@@ -131,6 +138,50 @@ def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
             yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
+def _with_roots(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``rows`` plus the ``root`` of each ``id``'s component, itself if it has no links."""
+    if roots is None:
+        return rows.withColumn("root", F.col("id"))
+    return (rows.join(roots.withColumnRenamed("node", "id"), "id", "left")
+                .withColumn("root", F.coalesce("root", "id")))
+
+
+def _undecided(members: DataFrame) -> DataFrame:
+    """The ``band`` and ``id`` of members of buckets that span several components."""
+    split = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return members.select("band", "id").join(split.select("band"), "band")
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "text"):
+        sets = shingle_sets(batch.column("text"))
+        sizes = np.array([len(s) for s in sets])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id").take(pa.array(np.repeat(np.arange(len(sets)), sizes))),
+             pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(sets).view(np.int64))], ["id", "size", "band"])
+
+
+def _rare_shingle_buckets(texts: DataFrame, percent: int) -> DataFrame:
+    """``band`` (a shingle) and ``id`` for the shingles over which a link is possible.
+
+    With the shingles of each set lined up from the rarest on, the first one that
+    two sets share must leave both with enough shingles after it to reach the
+    overlap that the threshold asks for.
+    """
+    shingles = texts.mapInArrow(_list_shingles, "id long, size long, band long")
+    shared = shingles.groupBy("band").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    own = Window.partitionBy("id")
+    placed = (shingles.join(shared, "band")
+                      .withColumn("left", F.count(F.lit(1)).over(own)
+                                  - F.row_number().over(own.orderBy("docs", "band")) + 1)
+                      .where(F.col("left") * 100 >= F.col("size") * percent))
+    smallest = placed.groupBy("band").agg(F.min("size").alias("smallest"))
+    partner = F.greatest(F.col("smallest"), F.ceil(F.col("size") * percent / 100))
+    return (placed.join(smallest, "band")
+                  .where(F.col("left") * (100 + percent) >= (F.col("size") + partner) * percent)
+                  .select("band", "id"))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -157,14 +208,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     waiting = members.join(shared.select("band"), "band").checkpoint()
     involved = waiting.select("id").distinct()
     signatures = firsts.select("id", "signature").join(involved, "id").dropDuplicates(["id", "signature"]).checkpoint()
-    candidates = texts.join(involved, "id").checkpoint()
+    candidates = texts.join(involved, "id").dropDuplicates(["id", "text"]).checkpoint()
 
     links, leading = same.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")), 1
-    found, roots = None, None
+    found, roots, rounds = None, None, 0
     while not waiting.isEmpty():
-        placed = waiting.withColumn("root", F.col("id")) if roots is None else (
-            waiting.join(roots.withColumnRenamed("node", "id"), "id", "left")
-                   .withColumn("root", F.coalesce("root", "id")))
+        placed = _with_roots(waiting, roots)
         largest = (placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("members"))
                          .groupBy("band").agg(F.max(F.struct("members", "root"))["root"].alias("largest")))
         leaders = (placed.join(largest, "band").where("root != largest")
@@ -181,12 +230,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
                           .mapInArrow(partial(_verify, percent=percent), "a long, b long").checkpoint())
         found = verified if found is None else found.unionByName(verified)
         roots = connected_components(found)
-        rest = (placed.select("band", "id")
-                      .join(leaders.select("band", F.col("leader.id").alias("id")), ["band", "id"], "left_anti")
-                      .join(roots.withColumnRenamed("node", "id"), "id", "left")
-                      .withColumn("root", F.coalesce("root", "id")))
-        split = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        waiting = rest.select("band", "id").join(split.select("band"), "band").checkpoint()
+        led = leaders.select("band", F.col("leader.id").alias("id"))
+        rest = _with_roots(placed.select("band", "id").join(led, ["band", "id"], "left_anti"), roots)
+        waiting = _undecided(rest).checkpoint()
+        rounds += 1
+        if rounds == PREFIX_ROUND and not waiting.isEmpty():
+            left = candidates.join(waiting.select("id").distinct(), "id")
+            waiting = _undecided(_with_roots(_rare_shingle_buckets(left, percent), roots)).checkpoint()
+            leading = 1
+            continue
         leading *= LEADER_GROWTH
     if found is not None:
         links = links.unionByName(found)
