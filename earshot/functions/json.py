@@ -6,14 +6,16 @@ unexpected shape. These expressions parse such text into a ``VARIANT`` once
 and read fields from it by path, returning null instead of failing.
 
 A text counts as one complete JSON value only when the variant parser accepts
-it *and* it forms exactly one element when wrapped in brackets: the parser
-alone stops after the first value, so ``{"a":1} xyz`` or ``{"a":1}{"b":2}``
-would otherwise pass.
+it *and* it forms exactly one element when wrapped in brackets, alone and with
+another element after it: the parsers stop after the first value, so
+``{"a":1} xyz``, ``{"a":1}{"b":2}`` or ``{"a":1}]`` would otherwise pass.
+Objects that repeat a key are valid; ``accept_repeated_keys`` makes the variant
+parser take them, with the last value of the key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A string of one to eighteen ASCII digits always fits a BIGINT.
@@ -26,11 +28,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let this session's variant parser read objects that repeat a key."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_json_value(text: Column | str) -> Column:
     """The text as a VARIANT, or null unless it is one complete JSON value."""
     text = _col(text)
-    wrapped_len = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(wrapped_len == 1, F.try_parse_json(text))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.when((alone == 1) & (followed == 2), F.try_parse_json(text))
 
 
 def is_json_value(text: Column | str) -> Column:

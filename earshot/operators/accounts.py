@@ -26,7 +26,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +53,11 @@ def order_key(order: tuple[str, ...] = DEFAULT_ORDER) -> Column:
 def lookup_by_provider_id(keys: DataFrame, accounts: DataFrame) -> DataFrame:
     """``keys`` plus the ``user_id`` of the account with the same provider id."""
     stored = accounts.select("provider_id", "user_id")
-    return keys.join(stored, "provider_id", "left")
+    # Unreadable sign-ins share a null id; a salt that matches nothing keeps them apart.
+    salt = F.when(F.col("provider_id").isNull(), F.xxhash64(*keys.columns)).otherwise(F.lit(0))
+    return (keys.withColumn("_salt", salt)
+                .join(stored.withColumn("_salt", F.lit(0).cast("long")), ["provider_id", "_salt"], "left")
+                .drop("_salt"))
 
 
 def lookup_by_user_id(keys: DataFrame, accounts: DataFrame, columns=("display_name", "country")) -> DataFrame:
@@ -93,13 +96,11 @@ def creation_candidates(logins: DataFrame, accounts: DataFrame) -> DataFrame:
                   .join(stored_emails, "email", "left_anti"))
 
 
-def accept_first_claims(candidates: DataFrame, order: tuple[str, ...] = DEFAULT_ORDER,
-                        max_rounds: int | None = None) -> DataFrame:
+def accept_first_claims(candidates: DataFrame, order: tuple[str, ...] = DEFAULT_ORDER) -> DataFrame:
     """The candidates kept when taken one at a time in order, each kept unless an
     earlier kept one has the same provider_id or the same email.
 
-    Returns login_id, provider_id, email and the order columns. Raises instead
-    of returning a partial result if ``max_rounds`` is set and exceeded.
+    Returns login_id, provider_id, email and the order columns.
     """
     spark = candidates.sparkSession
     checkpoint_dir(spark)
@@ -108,19 +109,13 @@ def accept_first_claims(candidates: DataFrame, order: tuple[str, ...] = DEFAULT_
                        .groupBy("provider_id", "email").agg(F.min("o").alias("o")))
     remaining = edges.checkpoint(eager=True)
     kept_parts: list[DataFrame] = []
-    rounds = 0
     while not remaining.isEmpty():
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"unique-key matching needed more than {max_rounds} rounds")
         first_at_id = (remaining.groupBy("provider_id")
                                 .agg(F.min(F.struct("o", "email")).alias("m"))
                                 .select("provider_id", F.col("m.o").alias("o"),
                                         F.col("m.email").alias("email")))
         first_at_email = remaining.groupBy("email").agg(F.min("o").alias("o"))
-        # Kept edges are derived from the checkpointed remainder, so a lost
-        # cached partition is recomputed from a short lineage.
-        kept = first_at_id.join(first_at_email, ["email", "o"]).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = first_at_id.join(first_at_email, ["email", "o"]).checkpoint(eager=True)
         kept_parts.append(kept)
         remaining = (remaining.join(kept.select("provider_id"), "provider_id", "left_anti")
                               .join(kept.select("email"), "email", "left_anti")

@@ -26,7 +26,10 @@ def error_rates(responses: DataFrame) -> DataFrame:
 
 
 def top_track_items(responses: DataFrame) -> DataFrame:
-    """One row per listed track of each readable top-track page (status 200)."""
+    """One row per listed track of each readable top-track page (status 200).
+
+    The position is null where the page's offset puts it beyond an INT.
+    """
     pages = (responses.where((F.col("endpoint") == TOP_TRACKS_ENDPOINT) & (F.col("status") == 200))
                       .select("response_id", "user_id", J.parse_json_object("body").alias("v"))
                       .select("response_id", "user_id",
@@ -48,7 +51,7 @@ def top_track_items(responses: DataFrame) -> DataFrame:
         F.array().cast("array<string>"))
     return items.select(
         "response_id", "user_id",
-        (F.col("_offset") + F.col("_idx") + 1).cast("int").alias("position"),
+        F.try_add("_offset", F.col("_idx") + 1).try_cast("int").alias("position"),
         track_id.alias("track_id"),
         F.try_variant_get("item", "$.name", "string").alias("name"),
         artist_names.alias("artist_names"))

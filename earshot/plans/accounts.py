@@ -30,18 +30,18 @@ def run_login_batch(spark: SparkSession, accounts: DataFrame, logins: DataFrame,
 
     Writes the next account version (never over the version read), the outcome
     of every sign-in and the sessions issued for accepted ones. No token
-    reaches the outcome log. Returns the written tables, read back.
+    reaches the outcome log. Returns the new account version and outcomes, and
+    the whole session table, read back.
     """
     batch = A.apply_login_batch(accounts, logins, order)
     table = VersionedTable(spark, f"{store_root}/accounts", ACCOUNTS)
     version = table.write(batch.accounts.select(*A.ACCOUNT_COLUMNS))
     outcome_log = VersionedTable(spark, f"{store_root}/login_outcomes")
-    outcome_log.write(batch.outcomes.select("login_id", "login_at", "provider_id", "user_id", "outcome"),
-                      version=version)
+    logged = outcome_log.write(batch.outcomes.select("login_id", "login_at", "provider_id", "user_id", "outcome"))
     session_table = VersionedTable(spark, f"{store_root}/sessions")
-    session_table.write(A.session_claims(batch.outcomes), version=version)
-    return {"accounts": table.read(version), "outcomes": outcome_log.read(version),
-            "sessions": session_table.read(version)}
+    session_table.write(A.session_claims(batch.outcomes))
+    return {"accounts": table.read(version), "outcomes": outcome_log.read(logged),
+            "sessions": session_table.read_all()}
 
 
 def _batch(spark: SparkSession, data_dir: str):
@@ -53,7 +53,7 @@ def _batch(spark: SparkSession, data_dir: str):
 # ---------------------------------------------------------------------------
 def lookup_by_provider_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct sign-in with the user_id of the stored account of its provider id."""
-    logins = inputs.parsed_logins(spark, data_dir).select("login_id", "provider_id")
+    logins = inputs.parsed_logins(spark, data_dir, ("provider_id",))
     return A.lookup_by_provider_id(logins, inputs.accounts(spark, data_dir)).select(
         "login_id", "provider_id", "user_id")
 
@@ -124,7 +124,7 @@ def new_account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Issues sessions for accepted sign-ins and appends them to the session table."""
+    """Issues sessions for accepted sign-ins, appends them to the session table and returns all of it."""
     written = run_login_batch(spark, inputs.accounts(spark, data_dir),
                               inputs.parsed_logins(spark, data_dir),
                               new_run_dir(spark, "login_batch"))
@@ -163,13 +163,13 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 def parse_login_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four profile fields of each distinct sign-in, exactly as sent."""
-    return inputs.parsed_logins(spark, data_dir).select(
+    return inputs.parsed_logins(spark, data_dir, ("provider_id", "email", "display_name", "country")).select(
         "login_id", "provider_id", "email", "display_name", "country")
 
 
 def parse_login_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token fields and lifetime of each distinct sign-in's grant."""
-    return inputs.parsed_logins(spark, data_dir).select(
+    return inputs.parsed_logins(spark, data_dir, ("access_token", "refresh_token", "expires_in")).select(
         "login_id", "access_token", "refresh_token", "expires_in")
 
 
@@ -180,13 +180,13 @@ def validate_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instant each sign-in's provider token expires."""
-    return inputs.parsed_logins(spark, data_dir).select(
+    return inputs.parsed_logins(spark, data_dir, ("login_at", "expires_in", "token_expires_at")).select(
         "login_id", "login_at", "expires_in", "token_expires_at")
 
 
 def malformed_login_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the quarantine table (no credential or JSON text) and returns it."""
-    logins = inputs.parsed_logins(spark, data_dir)
+    logins = inputs.parsed_logins(spark, data_dir, ("login_at", "received_at", "profile_ok", "grant_ok"))
     quarantined = (logins.where(~F.col("profile_ok") | ~F.col("grant_ok"))
                          .select("login_id", "login_at", "received_at",
                                  (~F.col("profile_ok")).alias("bad_profile"),

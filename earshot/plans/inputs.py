@@ -18,13 +18,18 @@ def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "accounts")
 
 
-def parsed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_logins(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Distinct sign-ins with typed profile and grant fields and validation.
 
+    With ``columns`` only these parsed columns and ``login_id`` are read,
+    shuffled and returned, without validation.
+
     Payloads are parsed before copies are collapsed, so the shuffle that
     collapses them carries typed fields instead of the raw JSON text.
     """
     events = read_table(spark, data_dir, "login_events")
+    if columns is not None:
+        return distinct_rows(ingest.parse_logins(events), "login_id", columns)
     return ingest.validate_logins(distinct_rows(ingest.parse_logins(events), "login_id"))
 
 
@@ -65,13 +70,18 @@ def raw_login_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audited_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests with user_id and outcome (no header, no token)."""
-    return auth.authenticate(requests(spark, data_dir), sessions(spark, data_dir),
+    return _audited(spark, data_dir, ("request_at", "path", "auth_header"))
+
+
+def _audited(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    return auth.authenticate(requests(spark, data_dir, columns), sessions(spark, data_dir),
                              accounts(spark, data_dir))
 
 
 def top_track_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audited top-track requests with their resolved page (``is_bad``, limit, offset)."""
-    return with_paging(audited_requests(spark, data_dir).where(F.col("path") == S.TOP_TRACKS_PATH))
+    audited = _audited(spark, data_dir, ("request_at", "path", "auth_header", "limit_raw", "offset_raw"))
+    return with_paging(audited.where(F.col("path") == S.TOP_TRACKS_PATH))
 
 
 def landing_lags(spark: SparkSession, data_dir: str) -> DataFrame:

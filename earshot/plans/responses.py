@@ -38,8 +38,9 @@ def top_track_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each user's latest provider page agrees with the local ranking."""
     responses = inputs.responses(spark, data_dir)
-    return RS.ranking_overlap(RS.top_track_items(responses), responses,
-                              ranking.rank_tracks(inputs.plays(spark, data_dir)))
+    items = RS.top_track_items(responses)
+    compared = inputs.plays(spark, data_dir).join(items.select("user_id").distinct(), "user_id", "left_semi")
+    return RS.ranking_overlap(items, responses, ranking.rank_tracks(compared))
 
 
 # ---------------------------------------------------------------------------

@@ -96,6 +96,38 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self.version_path(version))
 
+    def read_all(self) -> DataFrame:
+        """All rows of all complete versions, for tables whose versions are appended batches."""
+        paths = [self.version_path(v) for v in self.versions()]
+        if not paths:
+            raise FileNotFoundError(f"no complete version under {self.root}")
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(*paths)
+
+    def has_step(self, step: str) -> bool:
+        """Whether a complete version was written by ``write_step`` for this step."""
+        fs, pattern = self._fs_and_path(f"{self.root}/v=*/_step-{step}")
+        return any(self._exists(f"{found.getPath().getParent().toString()}/{SUCCESS_MARKER}")
+                   for found in fs.globStatus(pattern) or ())
+
+    def write_step(self, df: DataFrame, step: str) -> None:
+        """Write ``df`` as the next free version, once per ``step``.
+
+        The step's name is put into the version's folder before its rows. A step
+        that is repeated after its version was completed changes nothing, and one
+        that was interrupted gets a new version, so versions of other writers
+        are never touched.
+        """
+        if self.has_step(step):
+            return
+        existing = self.versions(complete_only=False)
+        version = existing[-1] + 1 if existing else 0
+        fs, mark = self._fs_and_path(f"{self.version_path(version)}/_step-{step}")
+        fs.create(mark, False).close()
+        if self.schema is not None:
+            df = df.select(*[f.name for f in self.schema.fields])
+        df.write.mode("append").parquet(self.version_path(version))
+
     def write(self, df: DataFrame, version: int | None = None, overwrite: bool = False) -> int:
         """Write ``df`` as a version and return its number.
 

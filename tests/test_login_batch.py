@@ -121,13 +121,6 @@ def test_long_conflict_chain_is_resolved_completely(spark):
     assert {r.login_id for r in A.accept_first_claims(cands).collect()} == _greedy(rows)
 
 
-def test_round_cap_raises_instead_of_partial_result(spark):
-    rows = _chain(8, datetime(2025, 3, 1, tzinfo=timezone.utc))
-    cands = spark.createDataFrame(rows, "login_id bigint, provider_id string, email string, login_at timestamp")
-    with pytest.raises(RuntimeError):
-        A.accept_first_claims(cands, max_rounds=2).collect()
-
-
 def test_emails_differing_in_case_do_not_conflict(spark):
     t0 = datetime(2025, 3, 1, tzinfo=timezone.utc)
     rows = [(1, "p1", "a@x", t0), (2, "p2", "A@x", t0 + timedelta(seconds=1))]
