@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.session import checkpoint_dir
+
 ORDER = 4
 SMOOTHING = 2.0
 SALTS = 32
@@ -78,6 +80,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     everything undecided while the rules accept or reject no URL to learn from.
     Frequent character runs occur in most URLs, so they are spread over salted keys.
     """
+    checkpoint_dir(pages.sparkSession)
     host, path = url_parts(F.col("url"))
     judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
                    .withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
@@ -91,7 +94,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     salted = _gram_scores(grams).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     scores = (exploded.withColumn("salt", F.pmod(F.xxhash64("site"), F.lit(SALTS)).cast("int"))
                       .join(salted, ["gram", "salt"])
-                      .groupBy("site", "allow", "count").agg(F.avg("difference").alias("score")))
+                      .groupBy("site", "allow", "count").agg(F.avg("difference").alias("score")).checkpoint())
     kinds = {kind: F.when(F.col("allow") == allow, F.col("score")) for kind, allow in (("accepted", True), ("rejected", False))}
     learned = scores.agg(*(of(column).alias(f"{name}_{kind}") for kind, column in kinds.items()
                            for name, of in (("mean", F.avg), ("spread", F.stddev_pop)))).first()
