@@ -14,9 +14,9 @@ leaders leave the bucket. A bucket is finished when its members lie in one
 component, so no link between candidates of different components stays untested,
 while a large group of alike texts costs about one pair per member.
 
-Large groups of texts just below the threshold would still need all pairs. From
-round ``PREFIX_ROUND`` on, the documents left are therefore put into new buckets
-by their rarest shingles: two sets can only reach the threshold if they share one
+Large groups of texts just below the threshold would still need all pairs. After
+the first round, the documents left are therefore put into new buckets by their
+rarest shingles: two sets can only reach the threshold if they share one
 among so few of them that texts with edits of their own drop out. This filter is
 exact.
 """
@@ -40,8 +40,9 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 6
 BATCH = 16
 MISS = 1e-6
-LEADER_GROWTH = 8
-PREFIX_ROUND = 1
+LEADER_GROWTH = 16
+_PAIR = ["a", "b", "root_a", "root_b"]
+_PAIR_SCHEMA = "a long, b long, root_a long, root_b long"
 
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 32, (2, BANDS * ROWS), dtype=np.uint32)
 _SKETCH = "id long, n_shingles long, set_key binary, bands array<long>, signature binary"
@@ -124,7 +125,7 @@ def _prune(batches: Iterator[pa.RecordBatch], fewest: dict[int, int]) -> Iterato
         for n, least in fewest.items():
             matches = matches + (left[alive, n - BATCH:n] == right[alive, n - BATCH:n]).sum(1)
             alive, matches = alive[matches >= least], matches[matches >= least]
-        yield batch.select(["a", "b"]).take(pa.array(alive))
+        yield batch.select(_PAIR).take(pa.array(alive))
 
 
 def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -135,21 +136,13 @@ def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
                 left, right = (shingle_sets(part.column(c).slice(at, 1))[0] for c in ("text_a", "text_b"))
                 shared = len(np.intersect1d(left, right, assume_unique=True))
                 kept.append(100 * shared >= percent * (len(left) + len(right) - shared))
-            yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-
-def _with_roots(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """``rows`` plus the ``root`` of each ``id``'s component, itself if it has no links."""
-    if roots is None:
-        return rows.withColumn("root", F.col("id"))
-    return (rows.join(roots.withColumnRenamed("node", "id"), "id", "left")
-                .withColumn("root", F.coalesce("root", "id")))
+            yield part.select(_PAIR).filter(pa.array(kept, pa.bool_()))
 
 
 def _undecided(members: DataFrame) -> DataFrame:
-    """The ``band`` and ``id`` of members of buckets that span several components."""
+    """The members (``band``, ``id``, ``root``) of buckets that span several components."""
     split = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return members.select("band", "id").join(split.select("band"), "band")
+    return members.select("band", "id", "root").join(split.select("band"), "band")
 
 
 def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,38 +203,37 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     signatures = firsts.select("id", "signature").join(involved, "id").dropDuplicates(["id", "signature"]).checkpoint()
     candidates = texts.join(involved, "id").dropDuplicates(["id", "text"]).checkpoint()
 
-    links, leading = same.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")), 1
-    found, roots, rounds = None, None, 0
+    links = same.where("id != first").select(F.col("id").alias("node"), F.col("first").alias("root"))
+    waiting, leading, first_round = waiting.withColumn("root", F.col("id")), 1, True
     while not waiting.isEmpty():
-        placed = _with_roots(waiting, roots)
-        largest = (placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("members"))
-                         .groupBy("band").agg(F.max(F.struct("members", "root"))["root"].alias("largest")))
-        leaders = (placed.join(largest, "band").where("root != largest")
-                         .groupBy("band", F.pmod(F.xxhash64("id", F.lit(leading)), F.lit(leading)).alias("seat"))
-                         .agg(F.min(F.struct("id", "root")).alias("leader")))
-        led = placed.join(leaders, "band")
-        pairs = (led.where("root != leader.root")
-                    .select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b"))
-                    .distinct())
+        largest = (waiting.groupBy("band", "root").agg(F.count(F.lit(1)).alias("members"))
+                          .groupBy("band").agg(F.max(F.struct("members", "root"))["root"].alias("largest")))
+        leaders = (waiting.join(largest, "band").where("root != largest")
+                          .groupBy("band", F.pmod(F.xxhash64("id", F.lit(leading)), F.lit(leading)).alias("seat"))
+                          .agg(F.min(F.struct("id", "root")).alias("leader")))
+        pairs = (waiting.join(leaders, "band").where("root != leader.root")
+                        .select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b"),
+                                F.greatest("root", "leader.root").alias("root_a"),
+                                F.least("root", "leader.root").alias("root_b"))
+                        .distinct())
         signed = (pairs.join(signatures.toDF("a", "signature_a"), "a")
                        .join(signatures.toDF("b", "signature_b"), "b"))
-        likely = signed.mapInArrow(partial(_prune, fewest=fewest_matches(percent / 100)), "a long, b long")
+        likely = signed.mapInArrow(partial(_prune, fewest=fewest_matches(percent / 100)), _PAIR_SCHEMA)
         verified = (likely.join(candidates.toDF("a", "text_a"), "a").join(candidates.toDF("b", "text_b"), "b")
-                          .mapInArrow(partial(_verify, percent=percent), "a long, b long").checkpoint())
-        found = verified if found is None else found.unionByName(verified)
-        roots = connected_components(found)
+                          .mapInArrow(partial(_verify, percent=percent), _PAIR_SCHEMA).checkpoint())
         led = leaders.select("band", F.col("leader.id").alias("id"))
-        rest = _with_roots(placed.select("band", "id").join(led, ["band", "id"], "left_anti"), roots)
+        rest = waiting.join(led, ["band", "id"], "left_anti")
+        if not verified.isEmpty():
+            merged = connected_components(verified.select("root_a", "root_b"))
+            links = links.unionByName(merged)
+            rest = (rest.join(merged.toDF("root", "merged"), "root", "left")
+                        .withColumn("root", F.coalesce("merged", "root")))
         waiting = _undecided(rest).checkpoint()
-        rounds += 1
-        if rounds == PREFIX_ROUND and not waiting.isEmpty():
-            left = candidates.join(waiting.select("id").distinct(), "id")
-            waiting = _undecided(_with_roots(_rare_shingle_buckets(left, percent), roots)).checkpoint()
-            leading = 1
-            continue
-        leading *= LEADER_GROWTH
-    if found is not None:
-        links = links.unionByName(found)
+        if first_round and not waiting.isEmpty():
+            known = waiting.select("id", "root").distinct()
+            rare = _rare_shingle_buckets(candidates.join(known.select("id"), "id"), percent)
+            waiting = _undecided(rare.join(known, "id")).checkpoint()
+        leading, first_round = leading * LEADER_GROWTH, False
     roots = connected_components(links)
     return (sketches.select("id", "n_shingles")
                     .join(roots.withColumnRenamed("node", "id"), "id", "left")
