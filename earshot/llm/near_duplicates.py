@@ -40,7 +40,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 6
 BATCH = 16
 MISS = 1e-6
-LEADER_GROWTH = 16
+LEADERS = 30
 _PAIR = ["a", "b", "root_a", "root_b"]
 _PAIR_SCHEMA = "a long, b long, root_a long, root_b long"
 
@@ -145,6 +145,29 @@ def _undecided(members: DataFrame) -> DataFrame:
     return members.select("band", "id", "root").join(split.select("band"), "band")
 
 
+def _merge_roots(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """``members`` with the roots that theirs now hang on."""
+    return (members.join(merged.toDF("root", "merged"), "root", "left")
+                   .withColumn("root", F.coalesce("merged", "root")))
+
+
+def _outsiders(members: DataFrame, most: int) -> DataFrame:
+    """In each bucket, up to ``most`` members (``band``, ``id``, ``root``) outside its largest component."""
+    largest = (members.groupBy("band", "root").agg(F.count(F.lit(1)).alias("members"))
+                      .groupBy("band").agg(F.max(F.struct("members", "root"))["root"].alias("largest")))
+    place = F.row_number().over(Window.partitionBy("band").orderBy("id"))
+    return (members.join(largest, "band").where("root != largest")
+                   .withColumn("place", place).where(F.col("place") <= most).select("band", "id", "root"))
+
+
+def _linked(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The roots of the ``pairs`` (``a``, ``b`` and their roots) that reach the threshold."""
+    likely = (pairs.join(signatures.toDF("a", "signature_a"), "a").join(signatures.toDF("b", "signature_b"), "b")
+                   .mapInArrow(partial(_prune, fewest=fewest_matches(percent / 100)), _PAIR_SCHEMA))
+    return (likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                  .mapInArrow(partial(_verify, percent=percent), _PAIR_SCHEMA).select("root_a", "root_b"))
+
+
 def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         sets = shingle_sets(batch.column("text"))
@@ -167,7 +190,7 @@ def _rare_shingle_buckets(texts: DataFrame, percent: int) -> DataFrame:
     placed = (shingles.join(shared, "band")
                       .withColumn("left", F.count(F.lit(1)).over(own)
                                   - F.row_number().over(own.orderBy("docs", "band")) + 1)
-                      .where(F.col("left") * 100 >= F.col("size") * percent))
+                      .where(F.col("left") * 100 >= F.col("size") * percent).checkpoint())
     smallest = placed.groupBy("band").agg(F.min("size").alias("smallest"))
     partner = F.greatest(F.col("smallest"), F.ceil(F.col("size") * percent / 100))
     return (placed.join(smallest, "band")
@@ -197,43 +220,33 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
                       .where("set_key = first_key"))
 
     members = firsts.select("id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    waiting = members.join(shared.select("band"), "band").checkpoint()
+    shared = members.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
+    waiting = members.join(shared.select("band", "leader"), "band").withColumn("root", F.col("id")).checkpoint()
     involved = waiting.select("id").distinct()
     signatures = firsts.select("id", "signature").join(involved, "id").dropDuplicates(["id", "signature"]).checkpoint()
     candidates = texts.join(involved, "id").dropDuplicates(["id", "text"]).checkpoint()
 
     links = same.where("id != first").select(F.col("id").alias("node"), F.col("first").alias("root"))
-    waiting, leading, first_round = waiting.withColumn("root", F.col("id")), 1, True
-    while not waiting.isEmpty():
-        largest = (waiting.groupBy("band", "root").agg(F.count(F.lit(1)).alias("members"))
-                          .groupBy("band").agg(F.max(F.struct("members", "root"))["root"].alias("largest")))
-        leaders = (waiting.join(largest, "band").where("root != largest")
-                          .groupBy("band", F.pmod(F.xxhash64("id", F.lit(leading)), F.lit(leading)).alias("seat"))
-                          .agg(F.min(F.struct("id", "root")).alias("leader")))
-        pairs = (waiting.join(leaders, "band").where("root != leader.root")
-                        .select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b"),
-                                F.greatest("root", "leader.root").alias("root_a"),
-                                F.least("root", "leader.root").alias("root_b"))
-                        .distinct())
-        signed = (pairs.join(signatures.toDF("a", "signature_a"), "a")
-                       .join(signatures.toDF("b", "signature_b"), "b"))
-        likely = signed.mapInArrow(partial(_prune, fewest=fewest_matches(percent / 100)), _PAIR_SCHEMA)
-        verified = (likely.join(candidates.toDF("a", "text_a"), "a").join(candidates.toDF("b", "text_b"), "b")
-                          .mapInArrow(partial(_verify, percent=percent), _PAIR_SCHEMA).checkpoint())
-        led = leaders.select("band", F.col("leader.id").alias("id"))
-        rest = waiting.join(led, ["band", "id"], "left_anti")
-        if not verified.isEmpty():
-            merged = connected_components(verified.select("root_a", "root_b"))
+    pairs = waiting.where("id != leader").select(
+        F.col("id").alias("a"), F.col("leader").alias("b"), F.col("id").alias("root_a"), F.col("leader").alias("root_b"))
+    merged = connected_components(_linked(pairs.distinct(), signatures, candidates, percent))
+    links = links.unionByName(merged)
+    waiting = _undecided(_merge_roots(waiting.where("id != leader"), merged))
+    known = waiting.select("id", "root").distinct().checkpoint()
+    if not known.isEmpty():
+        rare = _rare_shingle_buckets(candidates.join(known.select("id"), "id"), percent)
+        waiting, leading = _undecided(rare.join(known, "id")).checkpoint(), LEADERS
+        while not waiting.isEmpty():
+            leaders = _outsiders(waiting, leading).checkpoint()
+            pairs = (waiting.join(leaders.toDF("band", "leader", "leader_root"), "band").where("root != leader_root")
+                            .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b"),
+                                    F.greatest("root", "leader_root").alias("root_a"),
+                                    F.least("root", "leader_root").alias("root_b")))
+            merged = connected_components(_linked(pairs.distinct(), signatures, candidates, percent))
             links = links.unionByName(merged)
-            rest = (rest.join(merged.toDF("root", "merged"), "root", "left")
-                        .withColumn("root", F.coalesce("merged", "root")))
-        waiting = _undecided(rest).checkpoint()
-        if first_round and not waiting.isEmpty():
-            known = waiting.select("id", "root").distinct()
-            rare = _rare_shingle_buckets(candidates.join(known.select("id"), "id"), percent)
-            waiting = _undecided(rare.join(known, "id")).checkpoint()
-        leading, first_round = leading * LEADER_GROWTH, False
+            rest = waiting.join(leaders.select("band", "id"), ["band", "id"], "left_anti")
+            waiting = _undecided(_merge_roots(rest, merged)).checkpoint()
+            leading *= LEADERS
     roots = connected_components(links)
     return (sketches.select("id", "n_shingles")
                     .join(roots.withColumnRenamed("node", "id"), "id", "left")
