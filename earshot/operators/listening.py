@@ -104,11 +104,14 @@ def catalog_missing_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
 
     Plays are counted per (user, track) before the catalog join, so the join
     sees one row per pair instead of one per play, however popular a track is.
+    Plays without a track id join on a key of their own user, which matches no
+    track, so that they do not all meet in one task.
     """
     per_pair = (distinct_plays(plays, "user_id", "track_id")
                 .groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("n")))
-    known = tracks.select("track_id", F.lit(True).alias("_known"))
-    flagged = per_pair.join(known, "track_id", "left")
+    known = tracks.select(F.col("track_id").cast("string").alias("_key"), F.lit(True).alias("_known"))
+    key = F.coalesce(F.col("track_id").cast("string"), F.concat(F.lit("user "), "user_id"))
+    flagged = per_pair.withColumn("_key", key).join(known, "_key", "left")
     local = F.col("track_id").isNull()
     unknown = F.col("track_id").isNotNull() & F.col("_known").isNull()
     return (flagged.where(local | unknown)
