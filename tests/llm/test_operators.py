@@ -11,8 +11,8 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from earshot.llm import (credential_links, hamming_search, language_id, main_text, near_duplicates, order_minhash,
-                         page_samples, passages, pieces, source_mixing, url_filter)
+from earshot.llm import (components, credential_links, hamming_search, language_id, main_text, near_duplicates,
+                         order_minhash, page_samples, passages, pieces, source_mixing, url_filter)
 
 WORDS = [hashlib.md5(str(n).encode()).hexdigest()[:5] for n in range(4000)]
 SCHEMA = "doc_id long, text string, lang string, source string, spans string, id string"
@@ -54,6 +54,26 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(jaccard_groups(texts, 85), 1))
 
 
+def test_near_duplicates_among_many_texts_around_the_threshold(spark):
+    texts = []
+    for at in range(70):
+        words = WORDS[2000:2300]
+        for edit in range(3 + at % 4):
+            words[(at * 37 + edit * 71) % 300] = f"edit{at}.{edit}"
+        texts.append(" ".join(words))
+    expected = jaccard_groups(texts, 85)
+    assert 10 < len(set(expected)) < 70
+    rows = near_duplicates.near_duplicate_groups(documents(spark, texts), 85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(expected, 1))
+
+
+def test_components_of_chains_rings_and_repeated_links(spark):
+    links = [(n, n + 1) for n in range(10, 40)] + [(50, 52), (52, 51), (51, 50), (50, 52), (60, 60), (71, 70)]
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    expected = {n: 10 for n in range(11, 41)} | {51: 50, 52: 50, 71: 70}
+    assert sorted(map(tuple, found.collect())) == sorted(expected.items())
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, ODD).where("false")).count() == 0
 
