@@ -10,8 +10,9 @@ lie within the first ``top + h`` places of the order, where ``h`` is the
 number of distinct tracks the user has heard. Each user is expanded into
 exactly those places and joined to the order on the place number, so the
 work is ``top`` rows per user plus one per distinct (user, track) pair heard,
-never pairs within a group. A user with a third of all plays still adds only
-one row per distinct track.
+never pairs within a group. As every user wants the first places, the order is
+held in ``SPREAD`` copies, each for a part of the users. A user with a third of
+all plays still adds only one row per distinct track.
 
 On held-out data (the last 60 days of plays hidden) this order found a future
 play for more users than item-to-item co-listening or per-country
@@ -29,6 +30,8 @@ from earshot import settings as S
 from earshot.operators.ordering import number_in_order
 from earshot.operators.ranking import window_filter
 
+SPREAD = 32
+
 
 def listener_order(plays: DataFrame, tracks: DataFrame, as_of: datetime = S.AS_OF,
                    days: int = S.MEDIUM_TERM_DAYS) -> DataFrame:
@@ -50,8 +53,10 @@ def recommend(plays: DataFrame, tracks: DataFrame, accounts: DataFrame, top: int
     # Places past the end of the order find no track in the join below.
     need = F.lit(top).cast("long") + F.coalesce(F.col("heard"), F.lit(0)).cast("long")
     wanted = users.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), need)).alias("place"))
+    wanted = wanted.withColumn("copy", F.pmod(F.xxhash64("user_id"), F.lit(SPREAD)).cast("int"))
+    copies = ordered.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     best = Window.partitionBy("user_id").orderBy(F.col("place").asc())
-    return (wanted.join(ordered, "place")
+    return (wanted.join(copies, ["place", "copy"])
                   .join(heard, ["user_id", "track_id"], "left_anti")
                   .withColumn("rank", F.row_number().over(best))
                   .where(F.col("rank") <= top)
