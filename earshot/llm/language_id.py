@@ -1,14 +1,15 @@
 """Language identification with n-gram filters that answer for all languages at once.
 
 One bit-sliced Bloom filter holds the typical character n-grams of every
-language: each slot is a bit mask with one bit per language, and the mask of an
-n-gram is the AND of its slots. A text's language is the one whose bit is set
+language: each slot is a bit mask with one bit per language, in as many words of
+64 bits as the languages need, and the mask of an n-gram is the AND of its slots. A text's language is the one whose bit is set
 in most of its n-grams, after taking off the hits that the filter's fill rate
 explains.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +25,8 @@ NGRAM = 4
 SLOTS = 1 << 21
 HASHES = 3
 SAMPLE_DOCS = 4000
+# Added to a language's number of documents, so that a few of them prove little about its n-grams.
+DOUBT = 20
 MOST_NGRAMS = 100_000
 UNKNOWN = "und"
 
@@ -78,7 +81,10 @@ def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """The trained filter: its languages, its slots, and each language's false hit rate."""
+    """The trained filter: its languages, its slots, and each language's false hit rate.
+
+    ``masks`` has one row of slots for every 64 languages.
+    """
 
     languages: list[str]
     masks: np.ndarray
@@ -87,14 +93,16 @@ class LanguageFilter:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The language and score (0 to 1) of each text; ``und`` and 0 without letters."""
         grams, starts = text_ngrams(texts)
-        found = None
-        for slot in _slots(grams):
-            found = self.masks[slot] if found is None else found & self.masks[slot]
+        slots = list(_slots(grams))
         total = np.diff(starts)
         hits = np.zeros((len(self.languages), len(texts)))
-        for bit in range(len(self.languages)):
-            running = np.concatenate([[0], np.cumsum(found >> np.uint64(bit) & np.uint64(1), dtype=np.int64)])
-            hits[bit] = running[starts[1:]] - running[starts[:-1]]
+        for word, masks in enumerate(self.masks):
+            found = np.bitwise_and.reduce([masks[slot] for slot in slots])
+            hit = np.flatnonzero(found)
+            found, edges = found[hit], np.searchsorted(hit, starts)
+            for bit in range(min(64, len(self.languages) - 64 * word)):
+                running = np.concatenate([[0], np.cumsum(found >> np.uint64(bit) & np.uint64(1), dtype=np.int64)])
+                hits[64 * word + bit] = running[edges[1:]] - running[edges[:-1]]
         rate = self.false_rate[:, None]
         share = np.clip((hits - rate * total) / (1 - rate) / np.maximum(total, 1), 0, 1)
         best = share.argmax(0)
@@ -107,12 +115,31 @@ def _sample_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in small_batches(batches, "text"):
         langs = np.array(batch.column("lang").to_pylist(), object)
         texts = np.array(batch.column("text").to_pylist(), object)
-        for lang in sorted(set(langs)):
+        seen = dict(zip(langs, batch.column("seen").to_pylist()))
+        for lang in sorted(seen):
             grams, starts = text_ngrams(list(texts[langs == lang]))
             own = [np.unique(grams[a:b]) for a, b in zip(starts[:-1], starts[1:])]
             values, docs = np.unique(np.concatenate(own), return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(values)), pa.array(values.view(np.int64)), pa.array(docs)], ["lang", "gram", "docs"])
+                [pa.array([lang] * len(values)), pa.array([seen[lang]] * len(values), pa.int64()),
+                 pa.array(values.view(np.int64)), pa.array(docs)], ["lang", "seen", "gram", "docs"])
+
+
+def _filled_slots(grams: pa.Table) -> pa.Table:
+    """The slots that the n-grams of one language fill, as compressed bits."""
+    filled = np.zeros(SLOTS, bool)
+    for slot in _slots(grams.column("gram").to_numpy().view(np.uint64)):
+        filled[slot] = True
+    return pa.table({"lang": grams.column("lang").slice(0, 1), "filled": pa.array([zlib.compress(np.packbits(filled), 1)], pa.binary())})
+
+
+def _sample(labelled: DataFrame, most: int) -> DataFrame:
+    """About ``most`` documents per language, picked by a hash of their id, plus ``seen``, their expected number."""
+    step = 1 << 20
+    counts = labelled.groupBy("lang").agg(F.least(F.count(F.lit(1)), F.lit(most)).alias("seen"),
+                                          (step * F.least(F.lit(1.0), most / F.count(F.lit(1)))).alias("_below"))
+    return (labelled.join(F.broadcast(counts), "lang")
+                    .where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) < F.col("_below")).drop("_below"))
 
 
 def train_language_filter(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS,
@@ -123,37 +150,30 @@ def train_language_filter(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS,
     their id. An n-gram is typical of a language when at least two of its
     documents have it and its share of them is at least a fifth of the share in
     any other language; each language keeps its ``most_ngrams`` most frequent
-    ones. At most 64 languages fit. Rows with a null text or language teach
-    nothing.
+    ones. Any number of languages fits; those without a typical n-gram, such as
+    labels of a single document, take no room and are never predicted. Rows with
+    a null text or language teach nothing.
     """
-    labelled = labelled.where("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if len(counts) > 64:
-        raise ValueError("a filter holds at most 64 languages")
-    languages = sorted(counts)
-    masks = np.zeros(SLOTS, np.uint64)
-    if languages:
-        step = 1 << 20
-        kept = F.lit(False)
-        for lang, count in counts.items():
-            kept = kept | ((F.col("lang") == lang)
-                           & (F.pmod(F.xxhash64("doc_id"), F.lit(step)) < int(step * min(1, sample_docs / count))))
-        grams = (labelled.where(kept).select("lang", "text")
-                         .mapInArrow(_sample_ngrams, "lang string, gram long, docs long")
-                         .groupBy("lang", "gram").agg(F.sum("docs").alias("docs")))
-        seen = F.element_at(F.create_map(*(F.lit(v) for lang, count in counts.items()
-                                           for v in (lang, float(min(count, sample_docs))))), F.col("lang"))
-        anywhere, often = Window.partitionBy("gram"), Window.partitionBy("lang").orderBy(F.desc("docs"), "gram")
-        typical = (grams.withColumn("share", F.col("docs") / seen)
-                        .withColumn("most", F.max("share").over(anywhere))
-                        .where((F.col("docs") >= 2) & (F.col("share") * 5 >= F.col("most")))
-                        .withColumn("place", F.row_number().over(often)).where(F.col("place") <= most_ngrams)
-                        .select("lang", "gram").toPandas())
-        for bit, lang in enumerate(languages):
-            own = typical.gram[typical.lang == lang].to_numpy(np.int64).view(np.uint64)
-            for slot in _slots(own):
-                masks[slot] |= np.uint64(1 << bit)
-    fill = np.array([np.count_nonzero(masks >> np.uint64(bit) & np.uint64(1)) for bit in range(len(languages))]) / SLOTS
+    sampled = _sample(labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text"), sample_docs)
+    grams = (sampled.select("lang", "seen", "text")
+                    .mapInArrow(_sample_ngrams, "lang string, seen long, gram long, docs long")
+                    .groupBy("lang", "gram").agg(F.sum("docs").alias("docs"), F.first("seen").alias("seen")))
+    anywhere, often = Window.partitionBy("gram"), Window.partitionBy("lang").orderBy(F.desc("docs"), "gram")
+    typical = (grams.where("docs >= 2")
+                    .withColumn("share", F.col("docs") / (F.col("seen") + DOUBT))
+                    .withColumn("most", F.max("share").over(anywhere))
+                    .where(F.col("share") * 5 >= F.col("most"))
+                    .withColumn("place", F.row_number().over(often)).where(F.col("place") <= most_ngrams)
+                    .select("lang", "gram"))
+    filled = {r["lang"]: r["filled"] for r in
+              typical.groupBy("lang").applyInArrow(_filled_slots, "lang string, filled binary").collect()}
+    languages = sorted(filled)
+    masks = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
+    fill = np.zeros(len(languages))
+    for at, lang in enumerate(languages):
+        own = np.unpackbits(np.frombuffer(zlib.decompress(filled[lang]), np.uint8)).astype(np.uint64)
+        masks[at // 64] |= own << np.uint64(at % 64)
+        fill[at] = own.mean()
     return LanguageFilter(languages, masks, fill ** HASHES)
 
 

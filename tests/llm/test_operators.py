@@ -133,6 +133,17 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert odd[1] == odd[2] == odd[3] == "und" and odd[4] != "und"
 
 
+def test_more_languages_than_a_mask_word_has_bits(spark):
+    # Made-up languages of 50 words each, and labels that only one document of the first language has.
+    rows = [(at * 10 + copy, " ".join(WORDS[at * 50 + copy:at * 50 + 45 + copy]), f"l{at:02}") for at in range(70) for copy in range(4)]
+    rows += [(5000 + at, rows[0][1], f"a{at}") for at in range(70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train_language_filter(docs)
+    assert model.languages == [f"l{at:02}" for at in range(70)]
+    found = language_id.predict_languages(docs, model).collect()
+    assert all(r.lang_pred == (r.lang if r.doc_id < 5000 else "l00") and r.score > 0.5 for r in found)
+
+
 def test_pieces_equal_the_library_and_decode_back(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
