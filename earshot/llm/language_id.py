@@ -25,6 +25,7 @@ NGRAM = 4
 SLOTS = 1 << 21
 HASHES = 3
 SAMPLE_DOCS = 4000
+USUAL_DOCS = 500
 # Added to a language's number of documents, so that a few of them prove little about its n-grams.
 DOUBT = 20
 MOST_NGRAMS = 100_000
@@ -195,3 +196,14 @@ def predict_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     return docs.mapInArrow(partial(_predict, model=model), schema)
+
+
+def usual_scores(labelled: DataFrame, model: LanguageFilter, sample_docs: int = USUAL_DOCS) -> DataFrame:
+    """``lang``, and ``usual`` and ``spread``: mean and standard deviation of its documents' scores.
+
+    About ``sample_docs`` documents per language are judged. Languages of few or
+    very different documents score low, as these share few n-grams.
+    """
+    sampled = _sample(labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text"), sample_docs)
+    return (predict_languages(sampled.select("lang", "text"), model)
+            .groupBy("lang").agg(F.avg("score").alias("usual"), F.stddev_pop("score").alias("spread")))

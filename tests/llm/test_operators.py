@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from earshot.llm import (components, credential_links, hamming_search, language_id, main_text, near_duplicates,
                          order_minhash, page_samples, passages, pieces, source_mixing, url_filter)
 
@@ -144,6 +145,22 @@ def test_more_languages_than_a_mask_word_has_bits(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 5000 else "l00") and r.score > 0.5 for r in found)
 
 
+def test_documents_of_rare_languages_stay(spark):
+    # Made-up texts: many in one language, a few in scripts without spaces, and some in no language.
+    letters = [word.translate(str.maketrans("0123456789", "ghijklmnop")) for word in WORDS[:300]]
+    rows = [(at, " ".join(letters[at % 200:at % 200 + 100]), "en") for at in range(400)]
+    rare = ["今日は朝から雨が降っているので、家で本を読みます。", "駅前の新しい店で友達と昼ご飯を食べた。", "来年の春に京都へ旅行する予定です。",
+            "彼女は毎晩ピアノを練習しているそうだ。", "この川には昔、大きな橋が架かっていた。"]
+    rows += [(500 + at, text, "ja") for at, text in enumerate(rare)]
+    rows += [(600, "วันนี้อากาศดีมากเราจึงไปเดินเล่นที่สวน", "th"), (601, "날씨가 좋아서 산책을 했다 " + letters[0], "ko")]
+    rows += [(700, "12 . 34", "en"), (701, None, "en"), (702, "", None), (703, "ξψζ φχθ ωξψ ζζξ", "en"), (704, "ξψζ φχθ ωξψ", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {doc_id for doc_id, *_ in rows if doc_id < 700}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == len(rows) - 3
+
+
 def test_pieces_equal_the_library_and_decode_back(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
