@@ -1,7 +1,9 @@
 """Document fingerprints by Order MinHash, which follow the edit distance of texts.
 
 The elements of a text are its runs of ``RUN`` words, numbered by occurrence so
-that repeats count. They are hashed onto a ring. From each of ``SIZE`` fixed
+that repeats count. Scripts without spaces have no such words: a run of more than
+``LONGEST_WORD`` characters counts as all its overlapping pieces of ``PIECE``
+characters, so that an edit changes only the pieces around it. They are hashed onto a ring. From each of ``SIZE`` fixed
 points, which stand for as many orderings of the elements, the next ``TUPLE``
 elements are taken, put back in text order, and hashed together. Two texts agree
 at a point when they share these elements in the same order, so moved passages
@@ -20,6 +22,11 @@ RUN = 2
 TUPLE = 2
 SIZE = 64
 LONGEST_WORD = 16
+PIECE = 5
+_WHITE = r"\x20\x09-\x0D"
+_WHOLE = r"(?<![^%s])[^%s]{1,%d}+(?![^%s])" % (_WHITE, _WHITE, LONGEST_WORD, _WHITE)
+# A whole word is passed at once, a longer run character by character.
+_WORDS = r"(?=(%s|[^%s]{%d}))(?:%s|.)" % (_WHOLE, _WHITE, PIECE, _WHOLE)
 # An element is one long: its hash in the high bits, its place in the text in the low ones.
 _PLACE_BITS = 24
 _PLACE = (1 << _PLACE_BITS) - 1
@@ -39,10 +46,10 @@ def _count_while(holds) -> Column:
 def with_fingerprint(texts: DataFrame, text: str, name: str) -> DataFrame:
     """``texts`` plus ``name``, the fingerprint of column ``text``: an array of ``SIZE`` integers.
 
-    Words are split at white space, and after every 16 characters. Null and
+    Words are split at white space, and longer runs into overlapping pieces. Null and
     empty texts share one fingerprint, and so do texts with the same words.
     """
-    words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^\x20\x09-\x0D]{1,%d}" % LONGEST_WORD), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(_WORDS), F.lit(1))
     hashed = texts.withColumn("_words", F.transform(words, lambda word: F.xxhash64(word)))
     runs = hashed.withColumn("_runs", F.sort_array(F.transform(
         F.when(F.size("_words") > 0, F.col("_words")).otherwise(F.array(F.lit(0).cast("long"))),

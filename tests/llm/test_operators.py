@@ -180,6 +180,16 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert len({tuple(r.print) for r in prints.where("doc_id > 4").collect()}) == 1
 
 
+def test_fingerprints_follow_edits_in_text_without_spaces(spark):
+    # Made-up paragraphs of characters from a script without spaces; the copy has one more near the start of each.
+    paragraphs = ["".join(chr(0x4E00 + int(word, 16) % 2000) for word in WORDS[at:at + 200]) for at in range(0, 2000, 200)]
+    texts = ["\n".join(paragraphs), "\n".join(p[:3] + "字" + p[3:] for p in paragraphs), "\n".join(p[::-1] for p in paragraphs)]
+    prints = order_minhash.with_fingerprint(documents(spark, texts), "text", "print")
+    other = prints.where("doc_id = 1").select(F.col("print").alias("base"))
+    near = {r.doc_id: r.near for r in prints.crossJoin(other).select("doc_id", order_minhash.likeness("print", "base").alias("near")).collect()}
+    assert near[1] == 1 and near[2] > 0.8 and near[3] < 0.1
+
+
 def test_search_is_exact(spark):
     codes = [(at, int.from_bytes(hashlib.md5(str(at % 150).encode()).digest()[:8], "big", signed=True)) for at in range(200)]
     table = spark.createDataFrame(codes + [(None, 5), (500, None)], "id long, code long")
