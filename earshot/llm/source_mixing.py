@@ -59,16 +59,15 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS,
     return shares.select("source", "source_size", target.alias("target"))
 
 
-def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES,
-                seed: int = SEED) -> DataFrame:
-    """How often the mix takes each document: ``doc_id``, ``source``, ``size``,
-    ``source_size``, ``target`` and ``copies``.
+def _copies(rank: Column, offset: Column) -> Column:
+    """How many whole numbers the stretch of the document at ``rank`` in its source crosses."""
+    return F.floor((rank + 1) * F.col("expected") + offset) - F.floor(rank * F.col("expected") + offset)
 
-    Rows equal in ``doc_id``, ``source`` and size are one document. Documents
-    without words take no part in the sums but keep their row. The plan depends
-    only on the rows and ``seed``, not on how they are partitioned.
-    """
-    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size")).distinct()
+
+def _ranked(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES,
+            seed: int = SEED) -> DataFrame:
+    """Every row's ``rank`` in its source, with the ``expected`` copies and the ``offset`` of the source."""
+    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
     placed = number_in_order(sized, F.col("source").asc_nulls_last(), F.col("size"), F.col("doc_id"))
     sources = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("place").alias("first"))
     shares = (source_targets(sources.select("source", "source_size"), weights, most_copies)
@@ -79,27 +78,39 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies
     joined = (placed.join(shares, F.col("source").eqNullSafe(F.col("_source")))
                     .withColumn("rank", F.col("place") - F.col("first")))
 
-    def copies(offset: Column) -> Column:
-        return (F.floor((F.col("rank") + 1) * F.col("expected") + offset)
-                - F.floor(F.col("rank") * F.col("expected") + offset))
-
     draws = [F.pmod(F.xxhash64("source", F.lit(seed), F.lit(draw)), F.lit(_STEPS)) / F.lit(float(_STEPS))
              for draw in range(DRAWS)]
     taken = joined.groupBy("source").agg(F.first("target").alias("target"),
-                                         *(F.sum(F.col("size") * copies(draw)).alias(f"taken{at}")
+                                         *(F.sum(F.col("size") * _copies(F.col("rank"), draw)).alias(f"taken{at}")
                                            for at, draw in enumerate(draws)))
     nearest = F.array_min(F.array(*(F.struct(F.abs(F.col(f"taken{at}") - F.col("target")).alias("miss"),
                                              draw.alias("offset")) for at, draw in enumerate(draws))))
     offsets = taken.select(F.col("source").alias("_drawn"), nearest["offset"].alias("offset"))
-    joined = joined.join(offsets, F.col("source").eqNullSafe(F.col("_drawn")))
-    return joined.select("doc_id", "source", "size", "source_size", "target", copies(F.col("offset")).alias("copies"))
+    return joined.join(offsets, F.col("source").eqNullSafe(F.col("_drawn")))
+
+
+def mixing_plan(docs: DataFrame, **options) -> DataFrame:
+    """How often the mix takes each document: ``doc_id``, ``source``, ``size``,
+    ``source_size``, ``target`` and ``copies``.
+
+    Every row is a document, also one that repeats a ``doc_id`` or has none.
+    Documents without words take no part in the sums but keep their row. The plan
+    depends only on the rows and ``seed``, not on how they are partitioned.
+    """
+    return _ranked(docs, **options).select("doc_id", "source", "size", "source_size", "target",
+                                           _copies(F.col("rank"), F.col("offset")).alias("copies"))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it, possibly never."""
-    plan = (mixing_plan(docs, **options).where("copies > 0")
-            .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies"))
-    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-            & (count_words(F.col("text")) == F.col("_size")))
-    return (docs.join(plan.withColumnRenamed("copies", "_copies"), same)
-                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns))
+    # Rows alike in these three have neighbouring ranks, which they take in the order of their texts.
+    key = F.struct("doc_id", "source", "size")
+    plan = (_ranked(docs, **options).groupBy(key.alias("_key"))
+            .agg(F.min("rank").alias("_first"), F.first("expected").alias("expected"), F.first("offset").alias("offset")))
+    alike = Window.partitionBy("_key").orderBy(F.xxhash64("_row.text"))
+    rows = (docs.select(F.struct(*docs.columns).alias("_row"),
+                        F.struct("doc_id", "source", count_words(F.col("text")).alias("size")).alias("_key"))
+                .withColumn("_place", F.row_number().over(alike) - 1))
+    copies = _copies(F.col("_first") + F.col("_place"), F.col("offset")).cast("int")
+    return (rows.join(plan, "_key").withColumn("_copies", copies).where("_copies > 0")
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*"))

@@ -119,6 +119,17 @@ def test_mix_comes_near_the_targets(spark):
     assert source_mixing.mix_sources(docs).count() == plan.copies.sum()
 
 
+def test_mix_counts_documents_that_share_an_id_or_have_none(spark):
+    rows = [(None if at % 2 else 7, f"{WORDS[at]} " * (at % 3 + 1), "ab"[at % 5 == 0]) for at in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = source_mixing.mixing_plan(docs).toPandas()
+    assert len(plan) == 300 and set(plan.source_size) == {sum(len(t.split()) for _, t, s in rows if s == x) for x in "ab"}
+    mixed = source_mixing.mix_sources(docs).toPandas()
+    plan["taken"] = plan["size"] * plan.copies
+    words = mixed.text.str.split().str.len().groupby(mixed.source).sum()
+    assert words.to_dict() == plan.groupby("source").taken.sum().to_dict()
+
+
 def test_targets_stop_at_three_times_the_size(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), ("d", 0)], "source string, source_size long")
     got = {r.source: r.target for r in source_mixing.source_targets(sources).collect()}
