@@ -172,6 +172,14 @@ def test_documents_of_rare_languages_stay(spark):
     assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == len(rows) - 3
 
 
+def test_one_of_each_group_of_copies_stays_whatever_their_ids(spark):
+    rows = [(None, passage(0, 60)), (None, passage(0, 60)), (5, passage(100, 60)), (5, passage(100, 60)), (5, passage(200, 60)),
+            (6, passage(200, 60)), (None, passage(200, 60)), (None, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [rows[0], rows[2], rows[4], rows[7], rows[8]]))
+
+
 def test_pieces_equal_the_library_and_decode_back(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
