@@ -3,8 +3,9 @@
 Three kinds are secrets by themselves: assigned passwords or keys, cloud access
 ids, and long hexadecimal strings. Three kinds are weak: account names, bare
 key-like strings, and endpoints. A weak part is reported only when the parts
-that complete it lie within ``SCOPE`` characters: a name with a secret, a bare
-key with an identifier, an endpoint with both.
+that complete it lie within ``SCOPE`` characters, from the end of one part to the
+start of the next: a name with a secret, a bare key with an identifier, an
+endpoint with both.
 
 All positions are code points, ends exclusive.
 """
@@ -63,7 +64,7 @@ def credential_spans(docs: DataFrame) -> DataFrame:
     the spans before it. Null and empty texts have none. Rows that repeat a
     ``doc_id`` are judged one by one; ``text_key`` tells their texts apart.
     Only the matches are shuffled, not the texts, and each row's matches are
-    linked with sliding ranges over their positions.
+    linked with the nearest parts before and after them.
     """
     text = F.col("text")
     parts = F.concat(*(F.coalesce(_matches(text, rank, kind), F.array().cast(
@@ -74,20 +75,26 @@ def credential_spans(docs: DataFrame) -> DataFrame:
                 .select("row", "doc_id", "text_key", "part.*")
                 .repartition("row"))
     so_far = Window.partitionBy("row", "rank").orderBy("place")
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
     before = (Window.partitionBy("row").orderBy("start", "rank")
                     .rowsBetween(Window.unboundedPreceding, -1))
+    after = (Window.partitionBy("row").orderBy(F.desc("start"), F.desc("rank"))
+                   .rowsBetween(Window.unboundedPreceding, -1))
     role = F.element_at(F.array(*(F.lit(k.role) for k in KINDS)), F.col("rank") + 1)
     strong = F.element_at(F.array(*(F.lit(k.strong) for k in KINDS)), F.col("rank") + 1)
     # A match that does not hold still counts towards the positions after it.
     placed = (rows.withColumn("end", F.sum(F.col("gap").cast("long") + F.col("length")).over(so_far))
                   .withColumn("start", F.col("end") - F.col("length"))
                   .withColumn("role", F.when(F.col("holds"), role)))
-    with_near = placed.withColumns({f"{part}s": F.count(F.when(F.col("role") == part, 1)).over(near)
-                                    for part in ("secret", "identifier", "endpoint")})
-    complete = (F.when(F.col("role") == "identifier", F.col("secrets") > 0)
-                 .when(F.col("role") == "secret", F.col("identifiers") > 0)
-                 .otherwise((F.col("secrets") > 0) & (F.col("identifiers") > 0)))
+
+    def is_near(part: str) -> Column:
+        last_end = F.max(F.when(F.col("role") == part, F.col("end"))).over(before)
+        next_start = F.min(F.when(F.col("role") == part, F.col("start"))).over(after)
+        return F.coalesce(F.least(F.col("start") - last_end, next_start - F.col("end")) <= SCOPE, F.lit(False))
+
+    with_near = placed.withColumns({f"near_{part}": is_near(part) for part in ("secret", "identifier")})
+    complete = (F.when(F.col("role") == "identifier", F.col("near_secret"))
+                 .when(F.col("role") == "secret", F.col("near_identifier"))
+                 .otherwise(F.col("near_secret") & F.col("near_identifier")))
     reported = F.coalesce(F.col("holds") & (strong | complete), F.lit(False))
     span = F.struct("start", "rank", "end",
                     F.element_at(F.array(*(F.lit(k.name) for k in KINDS)), F.col("rank") + 1).alias("kind"),

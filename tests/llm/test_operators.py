@@ -108,6 +108,15 @@ def test_plain_secrets_keep_their_places_and_weak_parts_need_each_other(spark):
     assert clean[4] == "[secret], [secret] at [secret]"
 
 
+def test_scope_starts_where_a_long_secret_ends(spark):
+    # The secret is invented for this test.
+    secret = "token=" + "aB3." * 100
+    texts = [secret + " username: bob", "username: bob " + secret, secret + " " * 201 + "username: bob",
+             "username: bob" + " - " * 67 + secret]
+    rows = {r.doc_id: [s.kind for s in r.spans] for r in credential_links.credential_spans(documents(spark, texts)).collect()}
+    assert rows == {1: ["assign", "name"], 2: ["name", "assign"], 3: ["assign"], 4: ["assign"]}
+
+
 def test_mix_comes_near_the_targets(spark):
     rows = [(at, "w " * (at % 50 + 1), source) for at in range(900) for source in [("a", "b", None)[at % 3]]]
     docs = spark.createDataFrame(rows + [(1000, None, "empty")], "doc_id long, text string, source string")
