@@ -31,6 +31,8 @@ thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style template noscript textarea select option button iframe object svg canvas title".split())
 RAW = frozenset("script style textarea title iframe noscript template".split())
+# Anything else ends an open head.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # An opening tag ends an open element of these, as closing tags may be left out.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "tbody": {"thead", "tbody", "tr"}, "body": {"head"}}
@@ -66,6 +68,12 @@ def parse_page(source: str) -> Page:
             page.texts.append((open_tags[-1][1], text))
         pieces.clear()
 
+    def read(text: str) -> None:
+        if open_tags[-1][0] == "head" and text.strip():
+            close("head")
+        if not hidden:
+            pieces.append(text)
+
     def close(tag: str) -> None:
         nonlocal hidden
         while counts[tag]:
@@ -79,8 +87,7 @@ def parse_page(source: str) -> Page:
                 return
 
     while match := _TAG.search(source, at):
-        if not hidden:
-            pieces.append(source[at:match.start()])
+        read(source[at:match.start()])
         at = match.end()
         ending, tag, attributes = match.group(1, 2, 3) if match[2] else match.group(4, 5, 6)
         if not tag:
@@ -90,6 +97,10 @@ def parse_page(source: str) -> Page:
             if tag != "body":
                 close(tag)
             continue
+        if open_tags[-1][0] == "head" and tag not in IN_HEAD:
+            close("head")
+        if attributes.endswith("/") and (tag == "svg" or counts["svg"]):
+            continue
         if tag in RAW:
             end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(source, at)
             at = end.end() if end else len(source)
@@ -116,8 +127,7 @@ def parse_page(source: str) -> Page:
         open_tags.append((tag, node))
         counts[tag] += 1
         hidden += tag in HIDDEN
-    if not hidden:
-        pieces.append(source[at:])
+    read(source[at:])
     flush()
     return page
 

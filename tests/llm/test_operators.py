@@ -235,6 +235,13 @@ def test_main_text_of_varied_pages():
     assert model.text("<p>Just text") == "Just text" and model.text(None) == model.text("") == model.text("<script>x") == ""
 
 
+def test_main_text_after_closed_icons_and_open_heads():
+    model = main_text.train_page_model(page_samples.labelled_pages())
+    assert model.text("<article><svg class='icon' /><p>One</p><svg><title/><path d='m'/></svg><p>Two</p></article>") == "One\nTwo"
+    for start in ("<p>One</p>", "<span>One</span>", "One"):
+        assert model.text("<head><meta charset=utf-8><title>T</title><style>s</style>" + start) == "One"
+
+
 def test_url_rules_and_models(spark):
     urls = ["http://A.org/x", "http://example.org/es/1", "http://b.com/fr/", "http://c.com/de/9", "nothing", None, "http://x.net/de/1?a", "http://org"]
     rows = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
