@@ -44,6 +44,14 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(url, parts, 2), F.lit(""))
 
 
+def _whole_url(url: Column) -> Column:
+    """The URL with its host's A-Z as a-z, or null when empty."""
+    parts = r"(?s)^(.*?://)([^/?#]*)(.*)$"
+    host = F.translate(F.regexp_extract(url, parts, 2), _UPPER, _LOWER)
+    split = F.concat(F.regexp_extract(url, parts, 1), host, F.regexp_extract(url, parts, 3))
+    return F.coalesce(F.nullif(split, F.lit("")), F.nullif(url, F.lit("")))
+
+
 def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The longest rule that fits, as a struct of ``length``, ``rule`` and ``allow``, or null."""
     return F.array_max(F.array(*(
@@ -75,16 +83,16 @@ def _gram_scores(grams: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of every row of ``pages``.
 
-    ``verdict`` is that of the longest fitting rule, else the models'. The
-    score is null for URLs without host and path, which are allowed, as is
+    ``verdict`` is that of the longest fitting rule, else the models', which
+    learn from and score whole URLs, with what follows ``?`` or ``#``. The
+    score is null for null and empty URLs, which are allowed, as is
     everything undecided while the rules accept or reject no URL to learn from.
     Frequent character runs occur in most URLs, so they are spread over salted keys.
     """
     checkpoint_dir(pages.sparkSession)
     host, path = url_parts(F.col("url"))
-    judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
-                   .withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-                   .withColumn("site", F.nullif(F.concat("host", "path"), F.lit(""))))
+    judged = (pages.select("page_id", host.alias("host"), path.alias("path"), _whole_url(F.col("url")).alias("site"))
+                   .withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)))
     sites = judged.where("site is not null").groupBy("site", F.col("fit.allow").alias("allow")).count()
     padded = F.concat(F.lit(_START * ORDER), F.col("site"))
     runs = F.regexp_extract_all(padded, F.lit("(?s)(?=(.{%d}))." % (ORDER + 1)), F.lit(1))

@@ -248,3 +248,11 @@ def test_url_rules_and_models(spark):
     assert [rows[at].rule for at in range(8)] == ["org/", "example.org/es/", "com/fr/", "com/de/", None, None, None, None]
     assert rows[0].host == "a.org" and rows[6].path == "/de/1" and rows[4].host == rows[5].path == ""
     assert rows[6].verdict == "block" and rows[4].verdict == "allow"
+
+
+def test_url_models_judge_whole_urls(spark):
+    urls = ["http://a.org/x?topic=science", "http://b.org/x?topic=history", "http://c.com/de/x?topic=casino", "http://d.com/de/x#casino",
+            "http://x.net/x?casino", "http://x.net/x?science", "x.net/casino", "x.net/science", "", None]
+    rows = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
+    assert [rows[at].verdict for at in range(4, 10)] == ["block", "allow", "block", "allow", "allow", "allow"]
+    assert rows[4].host == "x.net" and rows[6].host == "" and rows[6].score > rows[7].score and rows[8].score is None
