@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.llm.collocations import mine_collocations
 from earshot.llm.credential_links import KINDS, credential_spans
 from earshot.llm.hamming_search import nearest_codes, sign_code
 from earshot.llm.language_id import predict_languages, train_language_filter
@@ -65,6 +66,11 @@ def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
 
 
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases, with the counts that make them strong."""
+    return mine_collocations(_documents(spark, data_dir))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the secrets in each document, with a digest of the plain ones."""
     def listed(spans: Column) -> Column:

@@ -72,6 +72,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def replace_bytes(texts: pa.Array, table: np.ndarray) -> pa.Array:
+    """The texts with each byte replaced by that of ``table``, to give words other borders; null becomes empty."""
+    data, offsets = text_bytes(texts)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(table[data]))
+
+
 def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and first byte of every word, and each text's first word (plus the end).
 
