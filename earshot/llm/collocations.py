@@ -220,7 +220,7 @@ def mine_collocations(docs: DataFrame, least: int = LEAST, most: int = 2000) ->
     lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("language")).where("text != ''")
     words = (texts.mapInArrow(_count_words, "id long, lang string, word string, total long")
-                  .groupBy("id").agg(F.min("lang").alias("lang"), F.min("word").alias("word"), F.sum("total").alias("total"))
+                  .groupBy("id", "lang", "word").agg(F.sum("total").alias("total"))
                   .checkpoint())
     sizes = words.groupBy("lang").agg(F.sum("total").alias("n"))
     frequent = words.where(F.col("total") >= least)
