@@ -15,6 +15,7 @@ from earshot.llm.main_text import extract_main_text
 from earshot.llm.near_duplicates import near_duplicate_groups
 from earshot.llm.passages import drop_repeated_passages
 from earshot.llm.pieces import decode_pieces, encode_pieces
+from earshot.llm.ranked_search import rank_documents
 from earshot.llm.source_mixing import mixing_plan
 from earshot.llm.url_filter import judge_urls
 
@@ -71,6 +72,11 @@ def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine_collocations(_documents(spark, data_dir))
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, as a check for leaked test questions."""
+    return rank_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the secrets in each document, with a digest of the plain ones."""
     def listed(spans: Column) -> Column:
