@@ -17,6 +17,7 @@ from earshot.llm.passages import drop_repeated_passages
 from earshot.llm.pieces import decode_pieces, encode_pieces
 from earshot.llm.ranked_search import rank_documents
 from earshot.llm.source_mixing import mixing_plan
+from earshot.llm.toxicity import score_toxicity, train_toxicity
 from earshot.llm.url_filter import judge_urls
 
 
@@ -77,6 +78,15 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labelled documents."""
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
+    model = train_toxicity(docs.where(~_held_out(F.col("doc_id"))).select("doc_id", "text").join(labels, "doc_id"))
+    scored = score_toxicity(docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "text"), model).drop("text")
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the secrets in each document, with a digest of the plain ones."""
     def listed(spans: Column) -> Column:

@@ -4,9 +4,9 @@ A document's score for an item is the inner product of the item's term weights
 with the document's saturated term counts. Every task keeps its documents as
 sparse vectors over the terms that items ask for and builds a tree of balls over
 them, some thousands at a time. No document of a ball can score more than the
-ball's centre does, plus the length of the item's vector times the radius; the
-radius is kept for several slices of the terms, which makes the bound tighter.
-The tree is searched best bound first until no ball can reach the places that
+ball's centre does, plus the length of the item's vector times the radius. As
+weights are never negative, the most that any document has beyond the centre in
+each of the item's terms bounds it too; the lower bound counts. The tree is searched best bound first until no ball can reach the places that
 are taken. Bounds are floating-point and rounded up, scores are integers, so the
 result is that of scoring every document.
 """
@@ -29,7 +29,8 @@ from earshot.llm.words import replace_bytes, small_batches, word_hashes
 BLOCK_BYTES = 1 << 18
 _LEAF = 64
 _MOST_ROWS, _MOST_CELLS = 8192, 1 << 23
-_SLICES = 64
+# More than single-precision centres and reaches can be off.
+_ROUNDING = 1e-6
 _SALTS = 64
 _NO_ID = np.iinfo(np.int64).max
 _TERMS = np.arange(256, dtype=np.uint8)
@@ -54,6 +55,15 @@ class Ball(NamedTuple):
     values: np.ndarray
 
 
+class Tree(NamedTuple):
+    """Nodes with the root first, and for each its centre, its reach beyond the centre in each term, and its radius."""
+
+    nodes: list[Ball]
+    centres: np.ndarray
+    reaches: np.ndarray
+    radii: np.ndarray
+
+
 def _term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every term, and each text's first term (plus the end)."""
     hashes, _, firsts = word_hashes(replace_bytes(texts, _TERMS))
@@ -90,30 +100,31 @@ def _measure(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[p
                                      ["place", "total"])
 
 
-def _ball(rows, terms, values, width, slice_of) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Centre and radius in each slice of the documents whose entries are given, and each document's distance."""
-    size = rows[-1] + 1
-    centre = (np.bincount(terms, values, width) / size).astype(np.float32)
+def _ball(rows, terms, values, width) -> tuple[np.ndarray, np.ndarray, float, np.ndarray]:
+    """Centre of the documents whose entries are given, their reach beyond it in each term, radius, and distances."""
+    centre = (np.bincount(terms, values, width) / (rows[-1] + 1)).astype(np.float32)
     near = centre[terms].astype(float)
-    square = np.bincount(slice_of, centre.astype(float) ** 2, _SLICES)
-    apart = np.bincount(rows * _SLICES + slice_of[terms], (values - near) ** 2 - near ** 2, size * _SLICES)
-    apart = np.maximum(apart.reshape(size, _SLICES) + square, 0) + 1e-9 * square
-    return centre, np.sqrt(apart.max(axis=0)), apart.sum(axis=1)
+    reach = np.zeros(width, np.float32)
+    np.maximum.at(reach, terms, (values - near).astype(np.float32))
+    apart = np.bincount(rows, (values - near) ** 2 - near ** 2)
+    length = (centre.astype(float) ** 2).sum()
+    return centre, reach, np.sqrt(max(apart.max() + length, 0) + 1e-9 * length), apart
 
 
-def _grow(rows: np.ndarray, terms: np.ndarray, values: np.ndarray, width: int) -> tuple[list[Ball], np.ndarray, np.ndarray]:
-    """A ball tree over documents given by their entries in order of ``rows``: nodes, centres and radii.
+def _grow(rows: np.ndarray, terms: np.ndarray, values: np.ndarray, width: int) -> Tree:
+    """A ball tree over documents given by their entries in order of ``rows``.
 
     A ball is halved along the line between two documents far from each other.
     """
-    slice_of, nodes, centres, radii = np.arange(width) % _SLICES, [], [], []
+    nodes, centres, reaches, radii = [], [], [], []
     waiting = [(np.unique(rows), np.unique(rows, return_inverse=True)[1], terms, values, None)]
     children: dict[int, list[int]] = {}
     while waiting:
         ids, rows, terms, values, parent = waiting.pop()
         children.setdefault(parent, []).append(len(nodes))
-        centre, radius, apart = _ball(rows, terms, values, width, slice_of)
+        centre, reach, radius, apart = _ball(rows, terms, values, width)
         centres.append(centre)
+        reaches.append(reach)
         radii.append(radius)
         if len(ids) <= _LEAF:
             nodes.append(Ball((), ids, np.flatnonzero(np.diff(rows, prepend=-1)), terms, values))
@@ -132,24 +143,23 @@ def _grow(rows: np.ndarray, terms: np.ndarray, values: np.ndarray, width: int) -
             waiting.append((ids[side], place[rows[inside]], terms[inside], values[inside], len(nodes)))
         nodes.append(Ball((), ids, rows[:0], terms[:0], values[:0]))
     nodes = [node._replace(children=tuple(children.get(at, ()))) for at, node in enumerate(nodes)]
-    return nodes, np.array(centres), np.array(radii)
+    return Tree(nodes, np.array(centres), np.array(reaches), np.array(radii))
 
 
-def _search(tree: tuple[list[Ball], np.ndarray, np.ndarray], doc_ids: np.ndarray, asked: np.ndarray,
+def _search(tree: Tree, doc_ids: np.ndarray, asked: np.ndarray,
             weights: np.ndarray, best: list[tuple[int, int]], most: int) -> None:
     """Add the documents of a tree that belong among an item's ``most`` best to the heap ``best``."""
-    nodes, centres, radii = tree
-    weight = weights[asked]
-    lengths = np.sqrt(np.bincount(asked % _SLICES, weight.astype(float) ** 2, _SLICES))
-    bounds = (centres[:, asked].astype(float) @ weight + radii @ lengths) * (1 + 1e-9) + 1
+    weight = weights[asked].astype(float)
+    beyond = np.minimum(tree.reaches[:, asked] @ weight, tree.radii * np.sqrt(weight @ weight))
+    bounds = (tree.centres[:, asked] @ weight + beyond) * (1 + _ROUNDING) + 1
     wanted = np.zeros(len(weights), np.int64)
-    wanted[asked] = weight
+    wanted[asked] = weights[asked]
     waiting = [(-bounds[0], 0)]
     while waiting:
         bound, at = heapq.heappop(waiting)
         if len(best) == most and -bound < best[0][0]:
             return
-        node = nodes[at]
+        node = tree.nodes[at]
         for child in node.children:
             heapq.heappush(waiting, (-bounds[child], child))
         if not node.children:
