@@ -30,7 +30,9 @@ from earshot.llm.words import small_batches
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-_MOST_WORDS, _MOST_SEAMS = 1_000_000, 400_000
+_MOST_SEAMS = 400_000
+# What remembered words may take in one Python process, and about what one takes beside its characters and ids.
+_CACHE_BYTES, _WORD_BYTES = 64 << 20, 200
 _UNKNOWN, _START = -1, -2
 
 
@@ -67,6 +69,7 @@ class PieceCodec:
         self.seams: dict[str, tuple[bool, list, list]] = {}
         self.follows: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
+        self.held = 0
 
     def _seams(self, piece: str) -> tuple[bool, list, list]:
         """How a piece is built from its characters by joining the best-ranked pair each time.
@@ -157,6 +160,7 @@ class PieceCodec:
                 done -= sizes[done]
             ids.reverse()
             self.words[word] = array("i", ids).tobytes()
+            self.held += _WORD_BYTES + 4 * len(word) + 4 * len(ids)
 
     def _fallback(self, char: str) -> tuple[int, ...]:
         ids = tuple(self.byte_ids[value] for value in char.encode("utf-8", "replace"))
@@ -166,12 +170,17 @@ class PieceCodec:
         """The piece ids of each text; null and empty texts have none."""
         split = [_WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
         new = set(chain.from_iterable(split)) - self.words.keys()
-        if len(self.words) + len(new) > _MOST_WORDS:
-            self.words.clear()
+        if self.held > _CACHE_BYTES:
+            self.forget()
             new = set(chain.from_iterable(split))
         self._encode_words(list(new))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
+    def forget(self) -> None:
+        """Drop the remembered words."""
+        self.words.clear()
+        self.held = 0
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a list of ids, without the space that encoding puts in front."""
         text = b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -182,20 +191,23 @@ _CODECS: dict[bytes, PieceCodec] = {}
 
 
 def _codec(model: bytes) -> PieceCodec:
-    """One codec, with its caches, per model and Python process."""
+    """One codec per model and Python process; its remembered words last for one task."""
     if model not in _CODECS:
         _CODECS.clear()
         _CODECS[model] = PieceCodec(model)
     return _CODECS[model]
 
 
-def _encode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], model: bytes, decoded: bool) -> Iterator[pa.RecordBatch]:
     codec = _codec(model)
     for batch in small_batches(batches, "text"):
         ids = codec.encode(batch.column("text").to_pylist())
         offsets = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-        yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "token_ids"])
+        added = {"token_ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))}
+        if decoded:
+            added["decoded"] = pa.array(map(codec.decode, ids), pa.string())
+        yield pa.RecordBatch.from_arrays([*batch.columns, *added.values()], [*batch.schema.names, *added])
+    codec.forget()
 
 
 def _decode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
@@ -209,17 +221,19 @@ def _decode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.Reco
                                              [*part.schema.names, "decoded"])
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, decoded: bool = False) -> DataFrame:
     """``docs`` plus ``token_ids``, the SentencePiece encoding of ``text``.
 
-    The model file is read once, where the job is planned. Texts that are null
-    or empty get an empty list. An earlier ``token_ids`` column is replaced.
+    With ``decoded``, the same step also adds the text that the ids give back, as
+    ``decode_pieces`` does, but empty for null texts. The model file is read once, where
+    the job is planned. Texts that are null or empty get an empty list. Earlier
+    columns of these names are replaced.
     """
     with open(model_path, "rb") as file:
         model = file.read()
-    docs = docs.drop("token_ids")
-    schema = T.StructType([*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
-    return docs.mapInArrow(partial(_encode, model=model), schema)
+    added = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())][:1 + decoded]
+    docs = docs.drop(*(field.name for field in added))
+    return docs.mapInArrow(partial(_encode, model=model, decoded=decoded), T.StructType([*docs.schema.fields, *added]))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

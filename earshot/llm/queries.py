@@ -14,7 +14,7 @@ from earshot.llm.language_id import predict_languages, train_language_filter
 from earshot.llm.main_text import extract_main_text
 from earshot.llm.near_duplicates import near_duplicate_groups
 from earshot.llm.passages import drop_repeated_passages
-from earshot.llm.pieces import decode_pieces, encode_pieces
+from earshot.llm.pieces import encode_pieces
 from earshot.llm.ranked_search import rank_documents
 from earshot.llm.source_mixing import mixing_plan
 from earshot.llm.toxicity import score_toxicity, train_toxicity
@@ -115,8 +115,7 @@ def tokenizer_model() -> str:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of pieces, a digest of their ids, and whether they decode to the text."""
-    model = tokenizer_model()
-    decoded = decode_pieces(encode_pieces(_documents(spark, data_dir).select("doc_id", "text"), model), model)
+    decoded = encode_pieces(_documents(spark, data_dir).select("doc_id", "text"), tokenizer_model(), decoded=True)
     return decoded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
