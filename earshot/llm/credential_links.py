@@ -109,14 +109,15 @@ def credential_spans(docs: DataFrame) -> DataFrame:
 def redact_credentials(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every reported span replaced by ``mark``; all rows and columns stay."""
     spans = (credential_spans(docs).where(F.size("spans") > 0)
-             .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
-             .dropDuplicates(["_id", "_key"]))
-    last = F.greatest(F.element_at("_spans", -1)["reached"], F.element_at("_spans", -1)["end"])
-    pieces = F.transform("_spans", lambda s: F.when(
+             .dropDuplicates(["doc_id", "text_key"]))
+    # The input row is one struct, so its columns clash with none of the spans'.
+    text = F.col("row.text")
+    last = F.greatest(F.element_at("spans", -1)["reached"], F.element_at("spans", -1)["end"])
+    pieces = F.transform("spans", lambda s: F.when(
         s["start"] >= s["reached"],
-        F.concat(F.substr("text", (s["reached"] + 1).cast("int"), (s["start"] - s["reached"]).cast("int")),
+        F.concat(F.substr(text, (s["reached"] + 1).cast("int"), (s["start"] - s["reached"]).cast("int")),
                  F.lit(mark))).otherwise(F.lit("")))
-    clean = F.concat(F.array_join(pieces, ""), F.substr("text", (last + 1).cast("int")))
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    return joined.withColumn("text", F.when(F.col("_id").isNull() & F.col("_key").isNull(), F.col("text"))
-                                      .otherwise(clean)).select(*docs.columns)
+    clean = F.concat(F.array_join(pieces, ""), F.substr(text, (last + 1).cast("int")))
+    joined = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")).join(
+        spans, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(text) == F.col("text_key")), "left")
+    return joined.withColumn("row", F.col("row").withField("text", F.when(F.col("spans").isNull(), text).otherwise(clean))).select("row.*")

@@ -108,7 +108,7 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     plan = (_ranked(docs, **options).groupBy(key.alias("_key"))
             .agg(F.min("rank").alias("_first"), F.first("expected").alias("expected"), F.first("offset").alias("offset")))
     alike = Window.partitionBy("_key").orderBy(F.xxhash64("_row.text"))
-    rows = (docs.select(F.struct(*docs.columns).alias("_row"),
+    rows = (docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("_row"),
                         F.struct("doc_id", "source", count_words(F.col("text")).alias("size")).alias("_key"))
                 .withColumn("_place", F.row_number().over(alike) - 1))
     copies = _copies(F.col("_first") + F.col("_place"), F.col("offset")).cast("int")
