@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from earshot.plans import accounts, listening, refresh, requests, responses, streams
+from earshot.plans import accounts, discovery, listening, refresh, requests, responses, streams, support
 
-_MODULES = (accounts, refresh, requests, listening, responses, streams)
+_MODULES = (accounts, refresh, requests, listening, responses, streams, discovery, support)
 
 
 def available_queries() -> dict:

@@ -63,6 +63,21 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "provider_responses")
 
 
+def chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chat between users and the assistant; copies of a message_id are still present."""
+    return read_table(spark, data_dir, "chat_messages")
+
+
+def mood_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that name a mood, with their valence and energy."""
+    return read_table(spark, data_dir, "mood_words")
+
+
+def track_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valence and energy of tracks."""
+    return read_table(spark, data_dir, "track_features")
+
+
 def raw_login_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed sign-in callbacks, copies included."""
     return read_table(spark, data_dir, "login_events")

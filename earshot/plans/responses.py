@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import ranking
 from earshot.operators import responses as RS
+from earshot.operators.catalog import refresh_catalog
 from earshot.plans import inputs
 from earshot.plans.requests import MEDIUM_TERM_RANKING_CTE
 from earshot.session import new_run_dir
 from earshot.sources import ingest
 from earshot.sources.store import VersionedTable
+from earshot.sources.tables import TRACKS
 
 ARCHIVE_COLUMNS = ("response_id", "user_id", "endpoint", "requested_at", "status", "body",
                    "is_malformed", "payload_kind")
@@ -43,6 +45,13 @@ def ranking_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.ranking_overlap(items, responses, ranking.rank_tracks(compared))
 
 
+def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the next catalog, with the details that the provider lists, and returns it."""
+    table = VersionedTable(spark, new_run_dir(spark, "catalog_refresh"), TRACKS)
+    listings = RS.listed_tracks(inputs.responses(spark, data_dir))
+    return table.read(table.write(refresh_catalog(inputs.tracks(spark, data_dir), listings)))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL, over the tables registered as views by name;
 # the tests compare each query with its SQL.
@@ -71,18 +80,20 @@ FROM counts
 
 TOP_TRACK_ITEMS_CTE = """
 pages AS (
-  SELECT response_id, user_id, body,
+  SELECT response_id, user_id, requested_at, body,
          CASE WHEN json_type(body, '$.offset') IN ('BIGINT', 'UBIGINT')
               THEN CAST(json_extract_string(body, '$.offset') AS BIGINT) ELSE 0 END AS off
   FROM provider_responses
   WHERE endpoint = '/me/top/tracks' AND status = 200 AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND json_type(body, '$.items') = 'ARRAY'),
 items AS (
-  SELECT response_id, user_id, off, unnest(json_extract(body, '$.items[*]')) AS item,
+  SELECT response_id, user_id, requested_at, off, unnest(json_extract(body, '$.items[*]')) AS item,
          generate_subscripts(json_extract(body, '$.items[*]'), 1) AS idx
   FROM pages),
 track_items AS (
-  SELECT response_id, user_id, CAST(off + idx AS INTEGER) AS position,
+  SELECT response_id, user_id, requested_at, idx, CAST(off + idx AS INTEGER) AS position,
+         CASE WHEN json_type(item, '$.duration_ms') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(item, '$.duration_ms') AS INTEGER) END AS duration_ms,
          CASE WHEN json_type(item, '$.id') IN ('BIGINT', 'UBIGINT')
                 THEN CAST(json_extract_string(item, '$.id') AS BIGINT)
               WHEN json_type(item, '$.id') = 'VARCHAR'
@@ -122,3 +133,14 @@ SELECT c.user_id, c.response_id, CAST(c.items AS INTEGER) AS items,
        coalesce(s.shared, 0) / c.distinct_ids AS overlap
 FROM chosen c LEFT JOIN shared s ON s.user_id = c.user_id
 """
+
+CATALOG_REFRESH_SQL = f"""
+WITH {TOP_TRACK_ITEMS_CTE},
+newest AS (
+  SELECT * FROM track_items WHERE track_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY requested_at DESC, response_id DESC, idx DESC) = 1)
+SELECT coalesce(t.track_id, n.track_id) AS track_id, coalesce(n.name, t.title) AS title,
+       CASE WHEN len(n.artist_names) > 0 THEN n.artist_names ELSE t.artists END AS artists, t.album,
+       coalesce(n.duration_ms, t.duration_ms) AS duration_ms, t.explicit
+FROM tracks t FULL JOIN newest n ON n.track_id = t.track_id
+"""

@@ -5,7 +5,7 @@ with a drifting schema fails loudly instead of changing column types, and
 Parquet scans prune to the columns a job uses.
 
 Tables that may hold redelivered copies (``login_events``, ``api_requests``,
-``plays``) are collapsed to one row per key with ``distinct_rows``. Copies are
+``plays``, ``chat_messages``) are collapsed to one row per key with ``distinct_rows``. Copies are
 identical in every column, so a plain ``distinct`` over the needed columns
 (always including the key) collapses them exactly. It plans as a hash
 aggregate, where keeping one row per key with ``first`` of string columns
@@ -57,6 +57,13 @@ TRACKS = _schema(
     ("track_id", _L), ("title", _S), ("artists", T.ArrayType(_S)), ("album", _S),
     ("duration_ms", _I), ("explicit", _B))
 
+CHAT_MESSAGES = _schema(
+    ("message_id", _L), ("user_id", _S), ("sent_at", _TS), ("role", _S), ("text", _S))
+
+MOOD_WORDS = _schema(("word", _S), ("valence", _I), ("energy", _I))
+
+TRACK_FEATURES = _schema(("track_id", _L), ("valence", _I), ("energy", _I))
+
 SCHEMAS: dict[str, T.StructType] = {
     "accounts": ACCOUNTS,
     "login_events": LOGIN_EVENTS,
@@ -66,10 +73,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "provider_responses": PROVIDER_RESPONSES,
     "plays": PLAYS,
     "tracks": TRACKS,
+    "chat_messages": CHAT_MESSAGES,
+    "mood_words": MOOD_WORDS,
+    "track_features": TRACK_FEATURES,
 }
 
 # The key of each table whose rows may be redelivered as identical copies.
-COPY_KEYS = {"login_events": "login_id", "api_requests": "request_id", "plays": "play_id"}
+COPY_KEYS = {"login_events": "login_id", "api_requests": "request_id", "plays": "play_id",
+             "chat_messages": "message_id"}
 
 
 def table_path(data_dir: str, name: str) -> str:

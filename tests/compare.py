@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("accounts", "login_events", "token_grants", "auth_sessions", "api_requests",
-          "provider_responses", "plays", "tracks")
+          "provider_responses", "plays", "tracks", "chat_messages", "mood_words", "track_features")
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 

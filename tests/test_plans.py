@@ -8,13 +8,14 @@ import io
 
 import pytest
 
-from earshot.plans import accounts, listening, refresh, requests, responses
+from earshot.plans import accounts, listening, refresh, requests, responses, support
 
-MODULES = (accounts, listening, refresh, requests, responses)
+MODULES = (accounts, listening, refresh, requests, responses, support)
 # Queries that write a table first are checked on what they compute, not on the read-back.
 WRITING = {"public_profiles", "accounts_snapshot", "login_batch_upsert", "session_claims",
            "malformed_login_events", "request_audit", "response_archive", "clean_plays",
-           "token_refresh_run", "top_tracks_responses"}
+           "token_refresh_run", "top_tracks_responses", "catalog_refresh", "account_data_export",
+           "request_profiles_as_of", "departed_user_erasure"}
 
 
 def _queries():
