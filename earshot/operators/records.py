@@ -13,6 +13,7 @@ DATED_BY = {"accounts": "updated_at", "token_grants": "fetched_at", "auth_sessio
             "login_events": "login_at", "api_requests": "request_at"}
 CREDENTIALS = {"access_token", "refresh_token", "session_token", "grant_json", "auth_header"}
 SHARDS = 256
+_EXPORT = "user_id string, source string, record_id string, recorded_at timestamp, record string, shard int"
 
 
 def _record(source: str, table: DataFrame) -> Column:
@@ -71,7 +72,7 @@ def write_records(records: DataFrame, path: str) -> None:
 
 def read_records(spark: SparkSession, path: str, user_id: str | None = None) -> DataFrame:
     """The written records of one account, or of all."""
-    records = spark.read.parquet(path)
+    records = spark.read.schema(_EXPORT).parquet(path)
     if user_id is not None:
         shard = spark.range(1).select(_shard(F.lit(user_id))).first()[0]
         records = records.where((F.col("shard") == shard) & (F.col("user_id") == user_id))
