@@ -29,6 +29,8 @@ USUAL_DOCS = 500
 # Added to a language's number of documents, so that a few of them prove little about its n-grams.
 DOUBT = 20
 MOST_NGRAMS = 100_000
+# N-grams take some hundred times the room of their text while they are counted.
+BATCH_BYTES = 1 << 19
 UNKNOWN = "und"
 
 _LETTER: list[np.ndarray] = []
@@ -113,7 +115,7 @@ class LanguageFilter:
 
 
 def _sample_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", BATCH_BYTES):
         langs = np.array(batch.column("lang").to_pylist(), object)
         texts = np.array(batch.column("text").to_pylist(), object)
         seen = dict(zip(langs, batch.column("seen").to_pylist()))
@@ -179,7 +181,7 @@ def train_language_filter(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS,
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageFilter) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", BATCH_BYTES):
         langs, scores = model.predict(batch.column("text").to_pylist())
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                          [*batch.schema.names, "lang_pred", "score"])

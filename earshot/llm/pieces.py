@@ -187,19 +187,9 @@ class PieceCodec:
         return text[1:] if text.startswith(" ") else text
 
 
-_CODECS: dict[bytes, PieceCodec] = {}
-
-
-def _codec(model: bytes) -> PieceCodec:
-    """One codec per model and Python process; its remembered words last for one task."""
-    if model not in _CODECS:
-        _CODECS.clear()
-        _CODECS[model] = PieceCodec(model)
-    return _CODECS[model]
-
-
 def _encode(batches: Iterator[pa.RecordBatch], model: bytes, decoded: bool) -> Iterator[pa.RecordBatch]:
-    codec = _codec(model)
+    # Building one takes a fraction of a second; kept, it would hold memory in a worker that has other tasks next.
+    codec = PieceCodec(model)
     for batch in small_batches(batches, "text"):
         ids = codec.encode(batch.column("text").to_pylist())
         offsets = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
@@ -207,11 +197,10 @@ def _encode(batches: Iterator[pa.RecordBatch], model: bytes, decoded: bool) -> I
         if decoded:
             added["decoded"] = pa.array(map(codec.decode, ids), pa.string())
         yield pa.RecordBatch.from_arrays([*batch.columns, *added.values()], [*batch.schema.names, *added])
-    codec.forget()
 
 
 def _decode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
-    codec = _codec(model)
+    codec = PieceCodec(model)
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
