@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from earshot.operators import ranking
+from earshot.functions import columns as C
+from earshot.operators import payload_shapes, ranking
 from earshot.operators import responses as RS
 from earshot.operators.catalog import refresh_catalog
 from earshot.plans import inputs
@@ -52,6 +54,17 @@ def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(table.write(refresh_catalog(inputs.tracks(spark, data_dir), listings)))
 
 
+def payload_shape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that appear, vanish or change type between days, in sign-in payloads and provider responses."""
+    answered = inputs.responses(spark, data_dir).select(
+        F.col("endpoint").alias("source"), C.utc_day("requested_at").alias("day"), F.col("body").alias("text"))
+    landed = [inputs.raw_login_events(spark, data_dir).select(
+        F.lit(name).alias("source"), C.utc_day("login_at").alias("day"), F.col(name).alias("text"))
+        for name in ("profile_json", "grant_json")]
+    return payload_shapes.shape_changes(
+        payload_shapes.daily_shapes(answered.unionByName(landed[0]).unionByName(landed[1])))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL, over the tables registered as views by name;
 # the tests compare each query with its SQL.

@@ -15,7 +15,7 @@ MODULES = (accounts, listening, refresh, requests, responses, support)
 WRITING = {"public_profiles", "accounts_snapshot", "login_batch_upsert", "session_claims",
            "malformed_login_events", "request_audit", "response_archive", "clean_plays",
            "token_refresh_run", "top_tracks_responses", "catalog_refresh", "account_data_export",
-           "request_profiles_as_of", "departed_user_erasure"}
+           "request_profiles_as_of", "departed_user_erasure", "top_ten_history"}
 
 
 def _queries():
