@@ -1,8 +1,8 @@
 """Main text of web pages from a tree-structured graphical model.
 
 The block elements of a page form a tree of hidden labels: main text, something
-else, or a mixture of both. A child mostly keeps its parent's label; its tag and
-names tell where another one starts. Sum-product messages, passed once up and
+else, or a mixture of both. A child mostly keeps its parent's label; its tag, its
+names and the kind of its text tell where another one starts. Sum-product messages, passed once up and
 once down the tree, give every block its exact marginal, and the text of the
 blocks that are probably main text is the page's text. All probabilities are
 smoothed counts over labelled pages.
@@ -38,12 +38,19 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "tbody": {"thead", "tbody", "tr"}, "body": {"head"}}
 SCOPES = frozenset("table ul ol dl td th article section div body".split())
 
+PLAIN = frozenset("div section td".split())
+LISTS = frozenset("ul ol dl menu p".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The longest first line whose words tell what a block is, as in "Leave a reply".
+SHORT_LINE = 40
+
 MIXED, MAIN, OFF = range(3)
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
                   r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME = re.compile(r"[a-z]+")
+_SENTENCE = re.compile(r"""[.!?\u2026\u3002\uff01\uff1f\u061f\u0964]["'\u00bb\u201d\u2019)\]]*\Z""")
 _LABEL = re.compile(r"data-(main|off)")
 
 
@@ -55,24 +62,31 @@ class Page:
     tags: list[str] = field(default_factory=lambda: ["body"])
     attributes: list[str] = field(default_factory=lambda: [""])
     texts: list[tuple[int, str]] = field(default_factory=list)
+    # How many characters of each text are links.
+    linked: list[int] = field(default_factory=list)
 
 
 def parse_page(source: str) -> Page:
     """Read any markup, however broken, into its visible block tree."""
     page, open_tags, counts, pieces = Page(), [("body", 0)], Counter(["body"]), []
-    hidden = at = 0
+    hidden = at = linked = 0
 
     def flush() -> None:
+        nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
             page.texts.append((open_tags[-1][1], text))
+            page.linked.append(linked)
         pieces.clear()
+        linked = 0
 
     def read(text: str) -> None:
+        nonlocal linked
         if open_tags[-1][0] == "head" and text.strip():
             close("head")
         if not hidden:
             pieces.append(text)
+            linked += len(text.strip()) if counts["a"] else 0
 
     def close(tag: str) -> None:
         nonlocal hidden
@@ -132,11 +146,42 @@ def parse_page(source: str) -> Page:
     return page
 
 
-def _features(page: Page, node: int) -> set[str]:
-    names = " ".join("".join(found) for found in _NAMES.findall(page.attributes[node])).lower()
+def _contents(page: Page) -> list[set[str]]:
+    """What the text in each block is like: mostly links, sentences or mere words, and the words of a short first line."""
+    size = len(page.tags)
+    chars, linked, prose, inner, first = [0] * size, [0] * size, [0] * size, [False] * size, [""] * size
+    for (node, text), links in zip(reversed(page.texts), reversed(page.linked)):
+        chars[node] += len(text)
+        linked[node] += links
+        prose[node] += len(text) if _SENTENCE.search(text) else 0
+        first[node] = text
+    for node in range(size - 1, 0, -1):
+        parent = page.parents[node]
+        inner[parent] = True
+        for counted in (chars, linked, prose):
+            counted[parent] += counted[node]
+    # A block's own text mostly follows its heading, so the heading counts as the first line.
+    for node in range(size - 1, 0, -1):
+        if page.tags[node] in HEADINGS and first[node]:
+            first[page.parents[node]] = first[node]
+    found = []
+    for node in range(size):
+        kind = ("links" if 2 * linked[node] > chars[node] else "prose" if 2 * prose[node] > chars[node]
+                else "words" if chars[node] else "nothing")
+        words = _NAME.findall(first[node].lower()) if len(first[node]) <= SHORT_LINE and not _SENTENCE.search(first[node]) else []
+        found.append({f"{'blocks' if inner[node] else 'text'} of {kind}", *(f"says {word}" for word in words or ["no name"])})
+    return found
+
+
+def _features(page: Page, contents: list[set[str]], node: int) -> set[str]:
+    """What tells a block's label: its tag and names, or for a plain block without names its contents."""
+    names = _NAME.findall(" ".join("".join(found) for found in _NAMES.findall(page.attributes[node])).lower())
     tag, parent = page.tags[node], page.parents[node]
-    found = {f"{page.tags[parent]}<{tag}" if tag in ("header", "footer") else f"<{tag}", *_NAME.findall(names)}
-    return found | {"unnamed"} if tag in ("div", "section") and len(found) == 1 else found
+    if tag in PLAIN and not names:
+        return contents[node]
+    if tag in LISTS and not names and contents[node] & {"blocks of links", "text of links"}:
+        return {f"<{tag} of links"}
+    return {f"{page.tags[parent]}<{tag}" if tag in ("header", "footer") else f"<{tag}", *names}
 
 
 @dataclass
@@ -151,9 +196,8 @@ class PageModel:
     starts: dict[int, dict[str, float]]
     moves: list[list[float]]
 
-    def _potentials(self, page: Page, node: int) -> list[list[float]]:
-        """How well each label (column) of a block fits each label (row) of its parent."""
-        found = _features(page, node)
+    def _potentials(self, found: set[str]) -> list[list[float]]:
+        """How well each label (column) of a block with these features fits each label (row) of its parent."""
         start = {label: exp(max(-30.0, min(30.0, sum(odds.get(f, 0.0) for f in found))))
                  for label, odds in self.starts.items()}
         return [[move * (1.0 if label == parent else start.get(label, 0.0)) for label, move in enumerate(row)]
@@ -161,11 +205,11 @@ class PageModel:
 
     def marginals(self, page: Page) -> list[list[float]]:
         """Each block's probabilities of the labels ``MIXED``, ``MAIN`` and ``OFF``."""
-        size = len(page.tags)
+        size, contents = len(page.tags), _contents(page)
         below = [[1.0, 1.0, 1.0] for _ in range(size)]
         fits, up = [[]] * size, [[]] * size
         for node in range(size - 1, 0, -1):
-            fits[node] = self._potentials(page, node)
+            fits[node] = self._potentials(_features(page, contents, node))
             up[node] = _scaled([sum(f * b for f, b in zip(row, below[node])) for row in fits[node]])
             parent = page.parents[node]
             below[parent] = _scaled([b * u for b, u in zip(below[parent], up[node])])
@@ -200,11 +244,12 @@ def train_page_model(pages: Iterable[str]) -> PageModel:
     seen, totals, moves = {None: Counter(), MAIN: Counter(), OFF: Counter()}, Counter(), Counter()
     for source in pages:
         page, labels = parse_page(source), [MIXED]
+        contents = _contents(page)
         for node in range(1, len(page.tags)):
             mark, parent = _LABEL.search(page.attributes[node]), labels[page.parents[node]]
             labels.append({"main": MAIN, "off": OFF}[mark[1]] if mark else parent)
             start = labels[node] if labels[node] != parent else None
-            seen[start].update(_features(page, node))
+            seen[start].update(_features(page, contents, node))
             totals[start] += 1
             moves[parent, labels[node]] += 1
     features = set().union(*seen.values())
@@ -228,7 +273,9 @@ def extract_main_text(pages: DataFrame, model: PageModel | None = None) -> DataF
     """``pages`` with ``text`` (the main text of ``html``) in place of ``html``.
 
     Without a model, one is trained from the sample pages of the library. An
-    earlier ``text`` column is replaced; all other columns and all rows stay.
+    earlier ``text`` column is replaced; all other columns and all rows stay,
+    repeated ones too, and an empty table gives an empty one. Pages are read whole,
+    however long; null and empty ones have an empty text.
     """
     fields = [f for f in pages.schema.fields if f.name not in ("html", "text")]
     return pages.mapInArrow(partial(_extract, model=model or train_page_model(labelled_pages())),

@@ -30,6 +30,7 @@ def labelled_pages() -> list[str]:
         other = OFF_NAMES[(at + 7) % len(OFF_NAMES)]
         part = f"<div class='{off}' data-off>{_LINKS}<p>Some other words.</p><div><p>And more.</p></div></div>"
         small = f"<section id='{other}' data-off><h3>More</h3><p>Short words.</p><div>By someone</div></section>"
+        said = f"<div data-off><h3>{off.title()}</h3><p>Some other words.</p><div><p>And more.</p></div><div>By others.</div></div>"
         pages += [
             f"<body><header data-off><div>Site</div>{_LINKS}</header><nav data-off>{_LINKS}</nav>{part}"
             f"<article data-main><header><h1>Title</h1><p>Lead</p></header>{_BODY}{small}</article>"
@@ -41,5 +42,12 @@ def labelled_pages() -> list[str]:
             f"<dialog data-off><p>Welcome</p></dialog><form data-off><div>Find</div></form></body>",
             f"<body><div>{part}</div><h1 data-main>Title</h1><p data-main>One</p><p data-main>Two</p>"
             f"<div><p data-main>Three</p></div>{small}<footer data-off><p>Rights</p></footer></body>",
+            # Layouts without names, where only the text tells the parts.
+            f"<body><div data-off>{_LINKS}</div><h1 data-main>Title</h1><div data-main>The boats left early.</div>"
+            f"<div data-main>They came back late.</div><p data-main>Nobody minded.</p>{said}<div class='{off}' data-off>Some other words.</div>"
+            f"<footer data-off>All rights reserved.</footer><div data-off>Rights</div></body>",
+            f"<body>{_LINKS.replace('<ul>', '<ul data-off>')}<h1 data-main>Title</h1><p data-main>The boats left early.</p>{said}</body>",
+            f"<body><table><tr><td data-off>{_LINKS}</td><td data-main>{_BODY}{said}</td></tr></table></body>",
+            f"<body><div><div><div><div><div data-off>{_LINKS}</div><div data-main>{_BODY}{said}</div></div></div></div></div></body>",
         ]
     return pages
