@@ -6,8 +6,9 @@ never the history again.
 
 The count of a track in a sliding window changes only when a day of plays enters
 or leaves it. Between two changes it is one step, whatever the number of days.
-Steps become days only for contenders: in a week in which ten tracks never fall
-below some count, a track that never reaches it cannot be in the top ten.
+Steps become days only for contenders: in a span of days in which ten tracks never fall
+below some count, a track that never reaches it cannot be in the top ten, nor can
+one that only reaches it and loses the tie.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from earshot import settings as S
 from earshot.functions import columns as C
 from earshot.operators.listening import distinct_plays
 
-_WEEK = 7
+_SPAN_DAYS = 28
 
 
 def daily_play_counts(plays: DataFrame, first: date, end: date) -> DataFrame:
@@ -52,22 +53,24 @@ def count_steps(counts: DataFrame, first: date, last: date, days: int = S.MEDIUM
 
 
 def _contenders(steps: DataFrame, first: date, last: date, top: int) -> DataFrame:
-    """The steps, cut by the week, without the tracks that cannot be among the ``top`` in that week."""
-    def week_of(day: str):
-        return F.floor(F.datediff(day, F.lit(first)) / _WEEK).cast("int")
-
-    monday = F.date_add(F.lit(first), F.col("week") * _WEEK)
-    sunday = F.least(F.date_add(monday, _WEEK - 1), F.lit(last))
-    cut = (steps.withColumn("week", F.explode(F.sequence(week_of("since"), week_of("until"))))
-                .withColumns({"since": F.greatest("since", monday), "until": F.least("until", sunday)}))
-    covered = F.sum(F.datediff("until", "since") + 1) == F.datediff(sunday, monday) + 1
-    tracks = cut.groupBy("user_id", "week", "track_id").agg(
+    """The steps, cut into spans of days, without the tracks that cannot be among the ``top`` in that span."""
+    def span_of(day: str):
+        return F.floor(F.datediff(day, F.lit(first)) / _SPAN_DAYS).cast("int")
+
+    opens = F.date_add(F.lit(first), F.col("span") * _SPAN_DAYS)
+    closes = F.least(F.date_add(opens, _SPAN_DAYS - 1), F.lit(last))
+    cut = (steps.withColumn("span", F.explode(F.sequence(span_of("since"), span_of("until"))))
+                .withColumns({"since": F.greatest("since", opens), "until": F.least("until", closes)}))
+    covered = F.sum(F.datediff("until", "since") + 1) == F.datediff(closes, opens) + 1
+    tracks = cut.groupBy("user_id", "span", "track_id").agg(
         F.when(covered, F.min("plays")).otherwise(0).alias("fewest"), F.max("plays").alias("most"),
         F.collect_list(F.struct("since", "until", "plays")).alias("steps"))
-    whole_week = (Window.partitionBy("user_id", "week").orderBy(F.desc("fewest"))
+    # Ordered by their fewest plays, then track id: what comes after the last of the top at its best never gets in.
+    worst, best = F.struct(-F.col("fewest"), "track_id"), F.struct(-F.col("most"), "track_id")
+    whole_span = (Window.partitionBy("user_id", "span").orderBy(worst)
                         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return (tracks.withColumn("bar", F.nth_value("fewest", top).over(whole_week))
-                  .where("bar is null or most >= bar").select("user_id", "track_id", F.inline("steps")))
+    return (tracks.withColumn("bar", F.nth_value(worst, top).over(whole_span)).where(F.col("bar").isNull() | (best <= F.col("bar")))
+                  .select("user_id", "track_id", F.inline("steps")))
 
 
 def top_ten_history(counts: DataFrame, first: date, last: date, top: int = S.DEFAULT_PAGE_LIMIT) -> DataFrame:
