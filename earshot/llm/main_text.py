@@ -147,17 +147,21 @@ def parse_page(source: str) -> Page:
 
 
 def _contents(page: Page) -> list[set[str]]:
-    """What the text in each block is like: mostly links, sentences or mere words, and the words of a short first line."""
+    """What the text in each block is like: mostly links, sentences or mere words, and the words of a short first line.
+
+    A block that is all its parent holds tells nothing more than the parent did.
+    """
     size = len(page.tags)
-    chars, linked, prose, inner, first = [0] * size, [0] * size, [0] * size, [False] * size, [""] * size
+    chars, linked, prose, inner, first = [0] * size, [0] * size, [0] * size, [0] * size, [""] * size
     for (node, text), links in zip(reversed(page.texts), reversed(page.linked)):
         chars[node] += len(text)
         linked[node] += links
         prose[node] += len(text) if _SENTENCE.search(text) else 0
         first[node] = text
+    mixed = [count > 0 for count in chars]
     for node in range(size - 1, 0, -1):
         parent = page.parents[node]
-        inner[parent] = True
+        inner[parent] += 1
         for counted in (chars, linked, prose):
             counted[parent] += counted[node]
     # A block's own text mostly follows its heading, so the heading counts as the first line.
@@ -166,6 +170,9 @@ def _contents(page: Page) -> list[set[str]]:
             first[page.parents[node]] = first[node]
     found = []
     for node in range(size):
+        if node and inner[page.parents[node]] == 1 and not mixed[page.parents[node]]:
+            found.append({"all of its parent"})
+            continue
         kind = ("links" if 2 * linked[node] > chars[node] else "prose" if 2 * prose[node] > chars[node]
                 else "words" if chars[node] else "nothing")
         words = _NAME.findall(first[node].lower()) if len(first[node]) <= SHORT_LINE and not _SENTENCE.search(first[node]) else []
