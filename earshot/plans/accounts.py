@@ -28,14 +28,20 @@ def run_login_batch(spark: SparkSession, accounts: DataFrame, logins: DataFrame,
                     store_root: str, order: tuple[str, ...] = A.DEFAULT_ORDER) -> dict[str, DataFrame]:
     """Apply a sign-in batch and write its results under ``store_root``.
 
-    Writes the next account version (never over the version read), the outcome
-    of every sign-in and the sessions issued for accepted ones. No token
+    Changes the newest account version, or ``accounts`` in an empty store, into the
+    next one. Also writes the outcome of every sign-in and the sessions issued for accepted ones. No token
     reaches the outcome log. Returns the new account version and outcomes, and
     the whole session table, read back.
     """
-    batch = A.apply_login_batch(accounts, logins, order)
+    batch = None
+
+    def signed_in(stored: DataFrame) -> DataFrame:
+        nonlocal batch
+        batch = A.apply_login_batch(stored, logins, order)
+        return batch.accounts.select(*A.ACCOUNT_COLUMNS)
+
     table = VersionedTable(spark, f"{store_root}/accounts", ACCOUNTS)
-    version = table.write(batch.accounts.select(*A.ACCOUNT_COLUMNS))
+    version = table.update(signed_in, initial=accounts)
     outcome_log = VersionedTable(spark, f"{store_root}/login_outcomes")
     logged = outcome_log.write(batch.outcomes.select("login_id", "login_at", "provider_id", "user_id", "outcome"))
     session_table = VersionedTable(spark, f"{store_root}/sessions")

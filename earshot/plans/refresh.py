@@ -22,11 +22,19 @@ def run_token_refresh(spark: SparkSession, accounts: DataFrame, grants: DataFram
                       store_root: str) -> dict[str, DataFrame]:
     """Refresh due accounts and write the next account version and the outcomes.
 
-    The outcome log holds user_id, outcome and the new expiry only: no token.
+    The newest version of the store is refreshed, also when sign-ins change it
+    meanwhile; ``accounts`` is where an empty store starts from. The outcome log
+    holds user_id, outcome and the new expiry only: no token.
     """
-    result = R.apply_refresh(accounts, ingest.parse_refresh_grants(grants))
+    result = None
+
+    def refreshed(stored: DataFrame) -> DataFrame:
+        nonlocal result
+        result = R.apply_refresh(stored, ingest.parse_refresh_grants(grants))
+        return result.select(*ACCOUNT_COLUMNS)
+
     table = VersionedTable(spark, f"{store_root}/accounts", ACCOUNTS)
-    version = table.write(result.select(*ACCOUNT_COLUMNS))
+    version = table.update(refreshed, initial=accounts)
     outcome_log = VersionedTable(spark, f"{store_root}/refresh_outcomes")
     outcome_log.write(result.select("user_id", "outcome", "token_expires_at"), version=version)
     return {"accounts": table.read(version), "outcomes": outcome_log.read(version)}

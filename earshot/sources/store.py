@@ -8,9 +8,13 @@ table) is kept as numbered, immutable versions::
 
 A job reads the newest version that has the ``_SUCCESS`` marker, which Spark's
 file committer writes only after every task has committed, and writes its
-result as a newer version. A version still being written, or left without the
-marker by a failure, is never read, and the version being read is never
-overwritten. Rewriting one explicit version (``overwrite=True``) is how a
+result as a newer version. New versions are written to a folder of their own and
+then renamed to the next free number, which only one of several writers can
+take. ``update`` builds on that: a change that was made to a version that is no
+longer the newest is made again, so no writer undoes another's. This needs a file
+system whose rename never replaces a folder, as HDFS and shared mounts have.
+A version left without the marker by a failure is never read, and the version
+being read is never overwritten. Rewriting one explicit version (``overwrite=True``) is how a
 replayed streaming micro-batch stays idempotent: batch ``n`` always reads
 version ``n`` and writes version ``n + 1``.
 
@@ -21,7 +25,10 @@ file system the cluster reaches (HDFS, object stores, a shared mount).
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -110,23 +117,77 @@ class VersionedTable:
         return any(self._exists(f"{found.getPath().getParent().toString()}/{SUCCESS_MARKER}")
                    for found in fs.globStatus(pattern) or ())
 
+    def _stage(self, df: DataFrame, *marks: str) -> str:
+        """Write ``df`` to a new folder that no reader looks at, with empty files named ``marks``."""
+        if self.schema is not None:
+            df = df.select(*[f.name for f in self.schema.fields])
+        staged = f"{self.root}/_staged-{uuid.uuid4().hex}"
+        df.write.parquet(staged)
+        for mark in marks:
+            fs, path = self._fs_and_path(f"{staged}/{mark}")
+            fs.create(path, False).close()
+        return staged
+
+    def _publish(self, staged: str, version: int) -> bool:
+        """Rename a staged folder to a version; false when another writer has taken the number."""
+        sc = self.spark.sparkContext
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        source, target = hadoop.Path(staged), hadoop.Path(self.version_path(version))
+        files = hadoop.FileContext.getFileContext(source.toUri(), sc._jsc.hadoopConfiguration())
+        never_replace = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            files.rename(source, target, never_replace)
+        except Py4JJavaError:
+            if self._exists(self.version_path(version)):
+                return False
+            raise
+        return True
+
+    def _next_version(self) -> int:
+        existing = self.versions(complete_only=False)
+        return existing[-1] + 1 if existing else 0
+
+    def _append(self, df: DataFrame, *marks: str) -> int:
+        staged = self._stage(df, *marks)
+        while not self._publish(staged, version := self._next_version()):
+            pass
+        return version
+
     def write_step(self, df: DataFrame, step: str) -> None:
         """Write ``df`` as the next free version, once per ``step``.
 
-        The step's name is put into the version's folder before its rows. A step
-        that is repeated after its version was completed changes nothing, and one
-        that was interrupted gets a new version, so versions of other writers
-        are never touched.
+        The version carries the step's name, so a step that is repeated after its
+        version was completed changes nothing. One that was interrupted has left no
+        version and writes its own.
         """
-        if self.has_step(step):
-            return
-        existing = self.versions(complete_only=False)
-        version = existing[-1] + 1 if existing else 0
-        fs, mark = self._fs_and_path(f"{self.version_path(version)}/_step-{step}")
-        fs.create(mark, False).close()
-        if self.schema is not None:
-            df = df.select(*[f.name for f in self.schema.fields])
-        df.write.mode("append").parquet(self.version_path(version))
+        if not self.has_step(step):
+            self._append(df, f"_step-{step}")
+
+    def update(self, change: Callable[[DataFrame], DataFrame], initial: DataFrame | None = None,
+               step: str | None = None) -> int:
+        """Write ``change`` of the newest version as the next one, and return its number.
+
+        If another writer was faster, its version is changed instead. An empty
+        table starts from ``initial``. With ``step`` the version carries its name
+        and that of the version it was made from (see ``step_base``).
+        """
+        while True:
+            base, version = self.latest_version(), self._next_version()
+            if base is None and initial is None:
+                raise FileNotFoundError(f"no complete version under {self.root}")
+            marks = () if step is None else (f"_step-{step}", f"_from-{base}")
+            staged = self._stage(change(initial if base is None else self.read(base)), *marks)
+            if self._publish(staged, version):
+                return version
+            fs, own = self._fs_and_path(staged)
+            fs.delete(own, True)
+
+    def step_base(self, step: str) -> int:
+        """The version that ``update`` changed in this step."""
+        fs, pattern = self._fs_and_path(f"{self.root}/v=*/_step-{step}")
+        folder = fs.globStatus(pattern)[0].getPath().getParent().toString()
+        fs, pattern = self._fs_and_path(f"{folder}/_from-*")
+        return int(fs.globStatus(pattern)[0].getPath().getName().removeprefix("_from-"))
 
     def write(self, df: DataFrame, version: int | None = None, overwrite: bool = False) -> int:
         """Write ``df`` as a version and return its number.
@@ -137,8 +198,7 @@ class VersionedTable:
         set; callers use that to make a replayed step rewrite its own output.
         """
         if version is None:
-            existing = self.versions(complete_only=False)
-            version = existing[-1] + 1 if existing else 0
+            return self._append(df)
         mode = "overwrite" if overwrite else "errorifexists"
         if self.schema is not None:
             df = df.select(*[f.name for f in self.schema.fields])
