@@ -17,8 +17,9 @@ from earshot.functions import columns as C
 from earshot.operators import accounts as A
 from earshot.plans import inputs
 from earshot.session import new_run_dir
+from earshot.sources import ingest
 from earshot.sources.store import VersionedTable
-from earshot.sources.tables import ACCOUNTS
+from earshot.sources.tables import ACCOUNTS, distinct_rows
 
 
 # ---------------------------------------------------------------------------
@@ -126,7 +127,8 @@ def update_login_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider ids first seen in the batch, with their stable account key."""
-    return A.new_account_keys(inputs.parsed_logins(spark, data_dir), inputs.accounts(spark, data_dir))
+    # Copies of a sign-in cannot change its provider's first one, so they need not be collapsed.
+    return A.new_account_keys(ingest.parse_logins(inputs.raw_login_events(spark, data_dir)), inputs.accounts(spark, data_dir))
 
 
 def session_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +183,9 @@ def parse_login_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required account fields each distinct sign-in lacks."""
-    return inputs.parsed_logins(spark, data_dir).select("login_id", "missing_fields", "is_valid")
+    # Validated before copies are collapsed, so that no parsed field is shuffled.
+    validated = ingest.validate_logins(ingest.parse_logins(inputs.raw_login_events(spark, data_dir)))
+    return distinct_rows(validated, "login_id", ("missing_fields", "is_valid"))
 
 
 def token_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
