@@ -4,17 +4,16 @@ Plays are counted once per user, track and UTC day. A ranking as of a midnight
 sums whole days, so a further day needs its own plays and the stored counts,
 never the history again.
 
-The count of a track in a sliding window changes only when a day of plays enters
-or leaves it. Between two changes it is one step, whatever the number of days.
-Steps become days only for contenders: in a span of days in which ten tracks never fall
-below some count, a track that never reaches it cannot be in the top ten, nor can
-one that only reaches it and loses the tie.
+The rankings of all days are made from one copy of the counts: each user's counts
+meet in one group, which keeps one running number per track and goes through the days.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta, timezone
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +21,17 @@ from earshot import settings as S
 from earshot.functions import columns as C
 from earshot.operators.listening import distinct_plays
 
-_SPAN_DAYS = 28
+# Users are dealt into so many groups; more than a cluster has cores, so that each holds a small part of the counts.
+_GROUPS = 512
+_HISTORY = "user_id string, track_id long, days int, first_day date, last_day date, best_rank int"
 
 
 def daily_play_counts(plays: DataFrame, first: date, end: date) -> DataFrame:
     """user_id, track_id, day, plays: distinct plays on each UTC day from ``first`` to before ``end``."""
     start, stop = (C.ts_literal(datetime.combine(day, time(), timezone.utc)) for day in (first, end))
     known = plays.where(F.col("track_id").isNotNull() & (F.col("played_at") >= start) & (F.col("played_at") < stop))
-    return (distinct_plays(known, "user_id", "track_id", "played_at")
+    # Copies of a play are alike in user and track, so one shuffle serves both steps.
+    return (distinct_plays(known.repartition("user_id", "track_id"), "user_id", "track_id", "played_at")
             .groupBy("user_id", "track_id", C.utc_day("played_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("plays")))
 
@@ -52,39 +54,67 @@ def count_steps(counts: DataFrame, first: date, last: date, days: int = S.MEDIUM
         F.sum("change").over(in_order).alias("plays")).where(F.col("plays") > 0)
 
 
-def _contenders(steps: DataFrame, first: date, last: date, top: int) -> DataFrame:
-    """The steps, cut into spans of days, without the tracks that cannot be among the ``top`` in that span."""
-    def span_of(day: str):
-        return F.floor(F.datediff(day, F.lit(first)) / _SPAN_DAYS).cast("int")
-
-    opens = F.date_add(F.lit(first), F.col("span") * _SPAN_DAYS)
-    closes = F.least(F.date_add(opens, _SPAN_DAYS - 1), F.lit(last))
-    cut = (steps.withColumn("span", F.explode(F.sequence(span_of("since"), span_of("until"))))
-                .withColumns({"since": F.greatest("since", opens), "until": F.least("until", closes)}))
-    covered = F.sum(F.datediff("until", "since") + 1) == F.datediff(closes, opens) + 1
-    tracks = cut.groupBy("user_id", "span", "track_id").agg(
-        F.when(covered, F.min("plays")).otherwise(0).alias("fewest"), F.max("plays").alias("most"),
-        F.collect_list(F.struct("since", "until", "plays")).alias("steps"))
-    # Ordered by their fewest plays, then track id: what comes after the last of the top at its best never gets in.
-    worst, best = F.struct(-F.col("fewest"), "track_id"), F.struct(-F.col("most"), "track_id")
-    whole_span = (Window.partitionBy("user_id", "span").orderBy(worst)
-                        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return (tracks.withColumn("bar", F.nth_value(worst, top).over(whole_span)).where(F.col("bar").isNull() | (best <= F.col("bar")))
-                  .select("user_id", "track_id", F.inline("steps")))
-
-
-def top_ten_history(counts: DataFrame, first: date, last: date, top: int = S.DEFAULT_PAGE_LIMIT) -> DataFrame:
+def _first_places(group: np.ndarray, counts: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which items are among the ``top`` highest counts of their group, and their ranks; the earlier one on ties.
+
+    ``group`` is in order.
+    """
+    most, bits = int(counts.max(initial=0)) + 1, len(counts).bit_length()
+    keys = group * most + (most - 1 - counts)
+    if (int(keys.max(initial=0)) + 1) << bits < 1 << 63:
+        order = np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
+    else:
+        order = np.argsort(keys, kind="stable")
+    rank = np.arange(len(order)) - np.searchsorted(group, group) + 1
+    return order[rank <= top], rank[rank <= top]
+
+
+def _rank_days(counts: pa.Table, first: date, last: date, days: int, top: int) -> pa.Table:
+    """The history of the users in ``counts``."""
+    users = counts.column("user_id").combine_chunks().dictionary_encode("encode")
+    user, track, plays = users.indices.to_numpy(), counts.column("track_id").to_numpy(), counts.column("plays").to_numpy()
+    day = counts.column("day").cast(pa.int32()).to_numpy()
+    order = np.lexsort((track, user))
+    new = np.concatenate([[True], (np.diff(user[order]) != 0) | (np.diff(track[order]) != 0)])
+    pair = np.empty(len(order), np.int64)
+    pair[order] = np.cumsum(new) - 1
+    user, track = user[order][new].astype(np.int64), track[order][new]
+    by_day = np.argsort(day, kind="stable")
+    pair, plays, day = pair[by_day], plays[by_day], day[by_day]
+
+    start, end = (at.toordinal() - date(1970, 1, 1).toordinal() for at in (first, last))
+    heard, in_top, first_day, last_day = (np.zeros(len(user), np.int64) for _ in range(4))
+    best, counted, left = np.full(len(user), top + 1), 0, 0
+    for at in range(start, end + 1):
+        until, since = np.searchsorted(day, [at, at - days])
+        np.add.at(heard, pair[counted:until], plays[counted:until])
+        np.subtract.at(heard, pair[left:since], plays[left:since])
+        counted, left = until, since
+        active = np.flatnonzero(heard)
+        places, rank = _first_places(user[active], heard[active], top)
+        found = active[places]
+        first_day[found] = np.where(in_top[found] == 0, at, first_day[found])
+        last_day[found] = at
+        in_top[found] += 1
+        best[found] = np.minimum(best[found], rank)
+    ever = np.flatnonzero(in_top)
+    dates = (pa.array(values[ever].astype(np.int32)).cast(pa.date32()) for values in (first_day, last_day))
+    return pa.table([users.dictionary.take(pa.array(user[ever])), pa.array(track[ever]), pa.array(in_top[ever].astype(np.int32)), *dates,
+                     pa.array(best[ever].astype(np.int32))],
+                    ["user_id", "track_id", "days", "first_day", "last_day", "best_rank"])
+
+
+def top_ten_history(counts: DataFrame, first: date, last: date, top: int = S.DEFAULT_PAGE_LIMIT,
+                    days: int = S.MEDIUM_TERM_DAYS) -> DataFrame:
     """user_id, track_id, days, first_day, last_day, best_rank for tracks ever among a user's ``top``.
 
     ``counts`` are those of ``daily_play_counts``, from a whole window before ``first`` on.
     """
-    by_day = (_contenders(count_steps(counts, first, last), first, last, top)
-              .select("user_id", "track_id", "plays", F.explode(F.sequence("since", "until")).alias("day")))
-    order = Window.partitionBy("user_id", "day").orderBy(F.desc("plays"), "track_id")
-    return (by_day.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-                  .groupBy("user_id", "track_id")
-                  .agg(F.count(F.lit(1)).cast("int").alias("days"), F.min("day").alias("first_day"),
-                       F.max("day").alias("last_day"), F.min("rank").alias("best_rank")))
+    def rank(group: pa.Table) -> pa.Table:
+        return _rank_days(group, first, last, days, top)
+
+    return (counts.select("user_id", "track_id", "day", "plays")
+                  .groupBy(F.pmod(F.xxhash64("user_id"), F.lit(_GROUPS)).alias("part")).applyInArrow(rank, _HISTORY))
 
 
 def history_start(first: date, days: int = S.MEDIUM_TERM_DAYS) -> date:

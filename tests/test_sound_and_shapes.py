@@ -94,3 +94,12 @@ def test_a_further_day_is_ranked_from_stored_counts(spark):
     steps = top_ten.count_steps(whole, first, last, days=3).where("track_id = 0").orderBy("since").collect()
     # Track 0 is played every 91 hours, so it is in a window of three days for three days at a time.
     assert all((step.until - step.since).days <= 2 and step.plays == 1 for step in steps)
+
+
+def test_rankings_of_all_days_shuffle_the_counts_once(spark):
+    counts = spark.createDataFrame([("u", at, date(2025, 1, 1 + at % 9), 1 + at % 4) for at in range(40)],
+                                   "user_id string, track_id long, day date, plays long")
+    history = top_ten.top_ten_history(counts, date(2025, 1, 5), date(2025, 1, 9), top=2)
+    # Track 7 is heard on 8 January and so only passes track 11 in the last ranking.
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {row.track_id: (row.days, row.best_rank) for row in history.collect()} == {3: (5, 1), 11: (4, 2), 7: (1, 2)}
