@@ -24,8 +24,6 @@ from earshot.llm.words import mix, small_batches
 NGRAM = 4
 SLOTS = 1 << 21
 HASHES = 3
-SAMPLE_DOCS = 4000
-USUAL_DOCS = 500
 # Added to a language's number of documents, so that a few of them prove little about its n-grams.
 DOUBT = 20
 MOST_NGRAMS = 100_000
@@ -114,18 +112,16 @@ class LanguageFilter:
                 np.where(known, share.max(0), 0.0).tolist())
 
 
-def _sample_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text", BATCH_BYTES):
         langs = np.array(batch.column("lang").to_pylist(), object)
         texts = np.array(batch.column("text").to_pylist(), object)
-        seen = dict(zip(langs, batch.column("seen").to_pylist()))
-        for lang in sorted(seen):
+        for lang in sorted(set(langs)):
             grams, starts = text_ngrams(list(texts[langs == lang]))
             own = [np.unique(grams[a:b]) for a, b in zip(starts[:-1], starts[1:])]
             values, docs = np.unique(np.concatenate(own), return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(values)), pa.array([seen[lang]] * len(values), pa.int64()),
-                 pa.array(values.view(np.int64)), pa.array(docs)], ["lang", "seen", "gram", "docs"])
+                [pa.array([lang] * len(values), pa.string()), pa.array(values.view(np.int64)), pa.array(docs)], ["lang", "gram", "docs"])
 
 
 def _filled_slots(grams: pa.Table) -> pa.Table:
@@ -136,34 +132,27 @@ def _filled_slots(grams: pa.Table) -> pa.Table:
     return pa.table({"lang": grams.column("lang").slice(0, 1), "filled": pa.array([zlib.compress(np.packbits(filled), 1)], pa.binary())})
 
 
-def _sample(labelled: DataFrame, most: int) -> DataFrame:
-    """About ``most`` documents per language, picked by a hash of their id, plus ``seen``, their expected number."""
-    step = 1 << 20
-    counts = labelled.groupBy("lang").agg(F.least(F.count(F.lit(1)), F.lit(most)).alias("seen"),
-                                          (step * F.least(F.lit(1.0), most / F.count(F.lit(1)))).alias("_below"))
-    return (labelled.join(F.broadcast(counts), "lang")
-                    .where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) < F.col("_below")).drop("_below"))
+def _labelled_texts(labelled: DataFrame) -> DataFrame:
+    return labelled.where("lang is not null and text is not null").select("lang", "text")
 
 
-def train_language_filter(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS,
-                          most_ngrams: int = MOST_NGRAMS) -> LanguageFilter:
-    """Learn the filter from ``labelled`` rows (``doc_id``, ``text``, ``lang``).
+def train_language_filter(labelled: DataFrame, most_ngrams: int = MOST_NGRAMS) -> LanguageFilter:
+    """Learn the filter from all ``labelled`` rows (``text``, ``lang``).
 
-    About ``sample_docs`` documents per language are read, picked by a hash of
-    their id. An n-gram is typical of a language when at least two of its
+    An n-gram is typical of a language when at least two of its
     documents have it and its share of them is at least a fifth of the share in
     any other language; each language keeps its ``most_ngrams`` most frequent
     ones. Any number of languages fits; those without a typical n-gram, such as
     labels of a single document, take no room and are never predicted. Rows with
     a null text or language teach nothing.
     """
-    sampled = _sample(labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text"), sample_docs)
-    grams = (sampled.select("lang", "seen", "text")
-                    .mapInArrow(_sample_ngrams, "lang string, seen long, gram long, docs long")
-                    .groupBy("lang", "gram").agg(F.sum("docs").alias("docs"), F.first("seen").alias("seen")))
+    texts = _labelled_texts(labelled)
+    seen = texts.groupBy("lang").agg(F.count(F.lit(1)).alias("seen"))
+    grams = (texts.mapInArrow(_count_ngrams, "lang string, gram long, docs long")
+                  .groupBy("lang", "gram").agg(F.sum("docs").alias("docs"))
+                  .where("docs >= 2").join(F.broadcast(seen), "lang"))
     anywhere, often = Window.partitionBy("gram"), Window.partitionBy("lang").orderBy(F.desc("docs"), "gram")
-    typical = (grams.where("docs >= 2")
-                    .withColumn("share", F.col("docs") / (F.col("seen") + DOUBT))
+    typical = (grams.withColumn("share", F.col("docs") / (F.col("seen") + DOUBT))
                     .withColumn("most", F.max("share").over(anywhere))
                     .where(F.col("share") * 5 >= F.col("most"))
                     .withColumn("place", F.row_number().over(often)).where(F.col("place") <= most_ngrams)
@@ -200,12 +189,11 @@ def predict_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     return docs.mapInArrow(partial(_predict, model=model), schema)
 
 
-def usual_scores(labelled: DataFrame, model: LanguageFilter, sample_docs: int = USUAL_DOCS) -> DataFrame:
+def usual_scores(labelled: DataFrame, model: LanguageFilter) -> DataFrame:
     """``lang``, and ``usual`` and ``spread``: mean and standard deviation of its documents' scores.
 
-    About ``sample_docs`` documents per language are judged. Languages of few or
+    Languages of few or
     very different documents score low, as these share few n-grams.
     """
-    sampled = _sample(labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text"), sample_docs)
-    return (predict_languages(sampled.select("lang", "text"), model)
+    return (predict_languages(_labelled_texts(labelled), model)
             .groupBy("lang").agg(F.avg("score").alias("usual"), F.stddev_pop("score").alias("spread")))
