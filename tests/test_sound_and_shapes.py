@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.operators import payload_shapes, top_ten
+from earshot.operators import payload_shapes, sound, top_ten
 from earshot.plans import discovery, inputs, listening, responses
 from earshot.sources.tables import PLAYS
 
@@ -103,3 +103,15 @@ def test_rankings_of_all_days_shuffle_the_counts_once(spark):
     # Track 7 is heard on 8 January and so only passes track 11 in the last ranking.
     assert history._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert {row.track_id: (row.days, row.best_rank) for row in history.collect()} == {3: (5, 1), 11: (4, 2), 7: (1, 2)}
+
+
+def test_users_are_served_together_also_at_a_point_that_they_know_well(spark):
+    tracks = spark.range(60).select(F.col("id").alias("track_id"), F.lit(50).alias("valence"), F.lit(50).alias("energy"))
+    history = spark.createDataFrame([("fan", at) for at in range(25)] + [("new", 3), ("new", 0)], "user_id string, track_id long")
+    ranked = spark.createDataFrame([("fan", at, at + 1) for at in range(10)] + [("new", 3, 1), ("new", 0, 2)],
+                                   "user_id string, track_id long, rank int")
+    chosen = sound.recommend_by_sound(history, ranked, tracks, tracks)
+    assert sorted((row.user_id, row["rank"], row.track_id) for row in chosen.collect()) == [
+        *(("fan", at + 1, 25 + at) for at in range(10)), ("new", 1, 1), ("new", 2, 2)]
+    # A call of Python for every single user took most of the time.
+    assert "FlatMapGroupsInPandas" not in chosen._jdf.queryExecution().executedPlan().toString()
