@@ -56,21 +56,26 @@ def listening_sittings(plays: DataFrame, pause: timedelta = LONGEST_PAUSE) -> Da
 def listening_recap(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """One row per user and UTC month: plays, time, top track, top artist and artists heard for the first time.
 
-    Plays are counted per user, month and track before they meet the catalog, so
-    neither a heavy user nor a popular track is one group. A play counts once for
-    each of its track's artists. Ties go to the lowest track id and the first name.
+    Plays are counted per user, month and track where they meet the catalog, and
+    then go to their user with all artists of the track. There they count once
+    without an artist, for the totals, and once for each artist. Ties go to the
+    lowest track id and the first name.
     """
-    monthly = (distinct_plays(plays, "user_id", "track_id", "played_at", "ms_played")
-               .groupBy("user_id", C.utc_month("played_at").alias("month"), "track_id")
-               .agg(F.count(F.lit(1)).alias("plays"), F.sum("ms_played").alias("ms_played")))
-    totals = monthly.groupBy("user_id", "month").agg(
-        F.sum("plays").alias("plays"), F.coalesce(F.sum("ms_played"), F.lit(0)).alias("ms_played"),
-        F.min(F.when(F.col("track_id").isNotNull(), F.struct(-F.col("plays"), "track_id")))["track_id"].alias("top_track_id"))
-    names = tracks.select("track_id", F.explode(F.array_distinct(F.array_compact("artists"))).alias("artist"))
-    by_artist = (monthly.join(names, "track_id").groupBy("user_id", "artist", "month").agg(F.sum("plays").alias("plays"))
-                 .withColumn("new", F.col("month") == F.min("month").over(Window.partitionBy("user_id", "artist"))))
-    artists = by_artist.groupBy("user_id", "month").agg(
-        F.min(F.struct(-F.col("plays"), "artist"))["artist"].alias("top_artist"), F.count_if("new").alias("new_artists"))
-    return totals.join(artists, ["user_id", "month"], "left").select(
-        "user_id", "month", "plays", "ms_played", "top_track_id", "top_artist",
-        F.coalesce("new_artists", F.lit(0)).cast("bigint").alias("new_artists"))
+    dated = plays.select("play_id", "user_id", "track_id", C.utc_month("played_at").alias("month"), "ms_played")
+    monthly = (distinct_plays(dated.repartition("track_id"), "user_id", "track_id", "month", "ms_played")
+               .groupBy("user_id", "month", "track_id").agg(F.count(F.lit(1)).alias("plays"), F.sum("ms_played").alias("ms_played")))
+    names = tracks.select("track_id", F.array_distinct(F.array_compact("artists")).alias("artists"))
+    no_track, no_artist = F.lit(None).cast("bigint").alias("track_id"), F.lit(None).cast("string").alias("artist")
+    counted = F.concat(F.array(F.struct("track_id", no_artist)), F.coalesce(
+        F.transform("artists", lambda name: F.struct(no_track, name.alias("artist"))), F.array()))
+    counts = (monthly.join(names, "track_id", "left").select("user_id", "month", "plays", "ms_played", "track_id", "artists")
+              .repartition("user_id").select("user_id", "month", "plays", "ms_played", F.inline(counted))
+              .groupBy("user_id", "month", "track_id", "artist").agg(F.sum("plays").alias("plays"), F.sum("ms_played").alias("ms_played"))
+              .withColumn("first_month", F.min("month").over(Window.partitionBy("user_id", "artist"))))
+    total, by_artist = F.col("artist").isNull(), F.col("artist").isNotNull()
+    return counts.groupBy("user_id", "month").agg(
+        F.sum(F.when(total, F.col("plays"))).alias("plays"),
+        F.coalesce(F.sum(F.when(total, F.col("ms_played"))), F.lit(0)).alias("ms_played"),
+        F.min(F.when(F.col("track_id").isNotNull(), F.struct(-F.col("plays"), "track_id")))["track_id"].alias("top_track_id"),
+        F.min(F.when(by_artist, F.struct(-F.col("plays"), "artist")))["artist"].alias("top_artist"),
+        F.count_if(by_artist & (F.col("month") == F.col("first_month"))).alias("new_artists"))

@@ -31,7 +31,8 @@ def daily_play_counts(plays: DataFrame, first: date, end: date) -> DataFrame:
     start, stop = (C.ts_literal(datetime.combine(day, time(), timezone.utc)) for day in (first, end))
     known = plays.where(F.col("track_id").isNotNull() & (F.col("played_at") >= start) & (F.col("played_at") < stop))
     # Copies of a play are alike in user and track, so one shuffle serves both steps.
-    return (distinct_plays(known.repartition("user_id", "track_id"), "user_id", "track_id", "played_at")
+    together = known.select("play_id", "user_id", "track_id", "played_at").repartition("user_id", "track_id")
+    return (distinct_plays(together, "user_id", "track_id", "played_at")
             .groupBy("user_id", "track_id", C.utc_day("played_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("plays")))
 

@@ -37,6 +37,12 @@ def test_recap_breaks_ties_and_counts_first_artists(spark):
     assert tuple(april)[2:] == (3, 3000, 1, "Ada", 1)
 
 
+def test_recap_shuffles_plays_by_track_and_by_user_only(spark):
+    tracks = spark.createDataFrame([(1, "a", ["Zoe"], "", 1, False)], TRACKS)
+    plan = sittings.listening_recap(plays(spark, 0, 1), tracks)._jdf.queryExecution().executedPlan().toString()
+    assert 2 <= plan.count("Exchange hashpartitioning(") <= 3
+
+
 def test_newest_listing_updates_field_by_field(spark):
     tracks = spark.createDataFrame([(at, f"t{at}", [f"a{at}"], f"album{at}", at, True) for at in range(1, 6)], TRACKS)
     later = START + timedelta(days=1)
