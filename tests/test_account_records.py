@@ -44,6 +44,21 @@ def test_export_holds_no_credentials(export, spark, sf001):
     assert set(json.loads(play.record)) == {"track_id", "ms_played", "ingested_at"}
 
 
+def test_plays_are_shuffled_once_before_they_are_written(spark, sf001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(records, "write_records", lambda rows, path: plans.append(rows))
+    monkeypatch.setattr(records, "read_records", lambda spark, path: None)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # As with an account table that is too large to be sent to every task.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        support.account_data_export(spark, sf001)
+        plan = plans[0].where("source = 'plays'")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert plan.count("Exchange hashpartitioning(") == 2  # the plays and the accounts
+
+
 def test_one_account_is_read_without_the_other_files(spark, tmp_path):
     rows = [(f"u{at % 40}", "plays", str(at), None, "{}") for at in range(4000)]
     path = f"{tmp_path}/export"
