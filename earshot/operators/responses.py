@@ -30,7 +30,7 @@ def top_track_items(responses: DataFrame) -> DataFrame:
 
     The position is null where the page's offset puts it beyond an INT.
     """
-    return listed_tracks(responses).select("response_id", "user_id", "position", "track_id", "name", "artist_names")
+    return _listed_tracks(responses).select("response_id", "user_id", "position", "track_id", "name", "artist_names")
 
 
 def listed_tracks(responses: DataFrame) -> DataFrame:
@@ -38,15 +38,20 @@ def listed_tracks(responses: DataFrame) -> DataFrame:
 
     The duration is null unless the page gives an integer that fits an INT.
     """
+    return _listed_tracks(responses, "requested_at")
+
+
+def _listed_tracks(responses: DataFrame, *carried: str) -> DataFrame:
+    """The listed tracks with the columns ``carried`` of their response."""
     pages = (responses.where((F.col("endpoint") == TOP_TRACKS_ENDPOINT) & (F.col("status") == 200))
-                      .select("response_id", "user_id", "requested_at", J.parse_json_object("body").alias("v"))
-                      .select("response_id", "user_id", "requested_at",
+                      .select("response_id", "user_id", *carried, J.parse_json_object("body").alias("v"))
+                      .select("response_id", "user_id", *carried,
                               F.try_variant_get("v", "$.items", "array<variant>").alias("items"),
                               F.try_variant_get("v", "$.offset", "variant").alias("offset_v"))
                       .where(F.col("items").isNotNull()))
     offset = F.coalesce(F.when(J.variant_type(F.col("offset_v")) == "BIGINT",
                                F.try_variant_get("offset_v", "$", "bigint")), F.lit(0))
-    items = pages.select("response_id", "user_id", "requested_at", offset.alias("_offset"),
+    items = pages.select("response_id", "user_id", *carried, offset.alias("_offset"),
                          F.posexplode("items").alias("_idx", "item"))
     id_v = F.try_variant_get("item", "$.id", "variant")
     id_kind = J.variant_type(id_v)
@@ -59,7 +64,7 @@ def listed_tracks(responses: DataFrame) -> DataFrame:
         F.array().cast("array<string>"))
     duration = F.try_variant_get("item", "$.duration_ms", "variant")
     return items.select(
-        "response_id", "user_id", "requested_at", F.col("_idx").alias("place"),
+        "response_id", "user_id", *carried, F.col("_idx").alias("place"),
         F.when(J.variant_type(duration) == "BIGINT", F.try_variant_get(duration, "$", "int")).alias("duration_ms"),
         F.try_add("_offset", F.col("_idx") + 1).try_cast("int").alias("position"),
         track_id.alias("track_id"),
