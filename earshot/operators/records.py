@@ -13,12 +13,14 @@ DATED_BY = {"accounts": "updated_at", "token_grants": "fetched_at", "auth_sessio
             "login_events": "login_at", "api_requests": "request_at"}
 CREDENTIALS = {"access_token", "refresh_token", "session_token", "grant_json", "auth_header"}
 SHARDS = 256
+# One user may have a large part of all plays, so the plays of every user are dealt into so many slices.
+SLICES = 8
 _EXPORT = "user_id string, source string, record_id string, recorded_at timestamp, record string, shard int"
 
 
 def _record(source: str, table: DataFrame) -> Column:
     """The columns that are not told otherwise, as JSON with nulls and exact UTC times, without credentials."""
-    hidden = CREDENTIALS | {"user_id", table.columns[0], DATED_BY[source]} | ({"body"} if source == "token_grants" else set())
+    hidden = CREDENTIALS | {"user_id", "slice", table.columns[0], DATED_BY[source]} | ({"body"} if source == "token_grants" else set())
     times = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
     return F.to_json(F.struct(*(name for name in table.columns if name not in hidden)),
                      {"ignoreNullFields": "false", "timestampFormat": times, "timeZone": "UTC"})
@@ -38,18 +40,30 @@ def _with_owner(tables: dict[str, DataFrame], source: str, provider_ids: DataFra
     return table.withColumn("owner", F.col("user_id"))
 
 
+def distinct_in_slices(table: DataFrame) -> DataFrame:
+    """One row per record of a table with copies, dealt by user and ``slice``.
+
+    Copies have the same user and slice, so one shuffle serves to collapse them and to find their accounts.
+    """
+    part = F.pmod(F.xxhash64(table.columns[0]), F.lit(SLICES)).cast("int")
+    return table.withColumn("slice", part).repartition("user_id", "slice").distinct()
+
+
 def account_records(tables: dict[str, DataFrame], provider_ids: DataFrame) -> DataFrame:
     """One row per stored account and record about it: user_id, source, record_id, recorded_at, record.
 
-    ``tables`` holds the tables of ``DATED_BY`` with one row per record, and
-    ``provider_ids`` the ``provider_id`` of each ``login_id``.
+    ``tables`` holds the tables of ``DATED_BY`` with one row per record, also as of
+    ``distinct_in_slices``, and ``provider_ids`` the ``provider_id`` of each ``login_id``.
     """
     accounts, found = tables["accounts"].select(F.col("user_id").alias("owner")), None
+    sliced = accounts.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
     for source, dated_by in DATED_BY.items():
         table = tables[source]
-        rows = _with_owner(tables, source, provider_ids).select(
+        owned = _with_owner(tables, source, provider_ids)
+        owned = owned.join(sliced, ["owner", "slice"]) if "slice" in table.columns else owned.join(accounts, "owner")
+        rows = owned.select(
             "owner", F.lit(source).alias("source"), F.col(table.columns[0]).cast("string").alias("record_id"),
-            F.col(dated_by).alias("recorded_at"), _record(source, table).alias("record")).join(accounts, "owner")
+            F.col(dated_by).alias("recorded_at"), _record(source, table).alias("record"))
         found = rows if found is None else found.unionByName(rows)
     return found.withColumnRenamed("owner", "user_id")
 
@@ -62,11 +76,12 @@ def write_records(records: DataFrame, path: str) -> None:
     """Write records so that one account's can be read alone.
 
     Accounts are dealt over ``SHARDS`` folders. Inside, rows are in order of the
-    account, whose few files can be told by their statistics. An account with very
-    many records is split over several tasks and files.
+    account, whose few files can be told by their statistics. A shard that is too large
+    for one task is split over several, and so is an account with very many records.
+    Dealing by ranges instead would make all records twice, the first time to find the bounds.
     """
     (records.withColumn("shard", _shard(F.col("user_id")))
-            .repartitionByRange("shard", "user_id", "source", "record_id").sortWithinPartitions("shard", "user_id", "source", "record_id")
+            .hint("rebalance", SHARDS, F.col("shard")).sortWithinPartitions("shard", "user_id", "source", "record_id")
             .write.partitionBy("shard").parquet(path))
 
 

@@ -20,9 +20,8 @@ def account_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
     ``operators.records.read_records`` reads one account's part of it alone.
     """
     tables = {name: read_distinct(spark, data_dir, name) for name in records.DATED_BY}
-    # Copies have the same user, so one shuffle by user serves to collapse them and to find their accounts.
     for name in ("plays", "chat_messages"):
-        tables[name] = read_table(spark, data_dir, name).repartition("user_id").distinct()
+        tables[name] = records.distinct_in_slices(read_table(spark, data_dir, name))
     path = f"{new_run_dir(spark, 'account_data_export')}/records"
     records.write_records(records.account_records(tables, inputs.parsed_logins(spark, data_dir, ("provider_id",))), path)
     return records.read_records(spark, path)

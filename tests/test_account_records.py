@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,42 @@ def test_one_account_is_read_without_the_other_files(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(shard" in plan
 
 
+def test_records_are_made_once_and_a_large_account_is_split(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    kind = "user_id string, source string, record_id string, recorded_at timestamp, record string"
+    rows = spark.range(0, 20_000, numPartitions=8).select(
+        F.lit("u").alias("user_id"), F.lit("plays").alias("source"), F.col("id").cast("string").alias("record_id"),
+        F.lit(None).cast("timestamp").alias("recorded_at"), F.sha2(F.col("id").cast("string"), 256).alias("record"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "200k")
+        records.write_records(rows.mapInArrow(count, kind), f"{tmp_path}/export")
+    finally:
+        spark.conf.set(size, before)
+    alone = records.read_records(spark, f"{tmp_path}/export", "u")
+    assert made.value == alone.count() == 20_000
+    assert len(alone.inputFiles()) > 2
+
+
+def test_copies_count_once_and_odd_users_are_left_out(spark):
+    at = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in records.DATED_BY}
+    tables["accounts"] = spark.createDataFrame([("u", "p", *"nectr", at, at, at)], SCHEMAS["accounts"])
+    plays = [(1, "u", None, at, None, at), (1, "u", None, at, None, at), (2, "u", 5, at, 9, at), (3, None, 5, at, 9, at), (4, "gone", 5, at, 9, at)]
+    tables["plays"] = records.distinct_in_slices(spark.createDataFrame(plays, SCHEMAS["plays"]))
+    found = records.account_records(tables, spark.createDataFrame([], "login_id long, provider_id string")).where("source = 'plays'")
+    late = '"ingested_at":"2025-01-01T00:00:00.000000Z"'
+    assert sorted((row.user_id, row.record_id, row.record) for row in found.collect()) == [
+        ("u", "1", f'{{"track_id":null,"ms_played":null,{late}}}'), ("u", "2", f'{{"track_id":5,"ms_played":9,{late}}}')]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_a_second_erasure_removes_nothing(spark, request, which):
     data_dir = request.getfixturevalue(which)
