listening_sittings: cut histories by day, with one shuffle of plays

Symptom: The query shuffled five times as much as it read: all plays went once to collapse copies and again to be cut by the hour, and then nearly all sittings went on to be joined, since a single play within an hour always counted as unfinished.
Evidence: On ten times sf0.1 (90 MB) 450 MB were written to shuffles and 619 MB read; 2.94 million of 3.3 million rows went on to the last one.
Fix: Plays are dealt once by user and UTC day, where copies meet too. Only sittings within 30 minutes of midnight are passed on to be joined with the neighbouring day.
Effect: at 1 GB of input CPU 871 -> 700 s, shuffle 4.76 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 403 -> 570 MB; at 6 GB of input CPU 4158 -> 2927 s, shuffle 30.28 -> 9.47 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.93 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 570 MB; with hot keys, at 1 GB of input CPU 861 -> 626 s, shuffle 4.26 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 403 -> 671 MB.

@@ -77,9 +77,14 @@ def hour_bucket(ts: Column | str) -> Column:
     return F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR)).cast("bigint")
 
 
+def micros_of_day(ts: Column | str) -> Column:
+    """Microseconds since midnight in UTC."""
+    return F.pmod(F.unix_micros(_col(ts)), F.lit(_MICROS_PER_DAY))
+
+
 def utc_hour(ts: Column | str) -> Column:
     """The hour of day, 0 to 23, in UTC."""
-    return (F.pmod(F.unix_micros(_col(ts)), F.lit(_MICROS_PER_DAY)) / F.lit(_MICROS_PER_HOUR)).cast("int")
+    return (micros_of_day(ts) / F.lit(_MICROS_PER_HOUR)).cast("int")
 
 
 def iso_weekday(ts: Column | str) -> Column:

@@ -1,10 +1,10 @@
 """Listening history cut into sittings, and summed up by month.
 
 A sitting goes on while the next play starts soon enough after the one before.
-To find them, each user's history is first cut by the hour, so that one user with
-a large part of all plays is many groups. Within an hour, all sittings but
-the first and the last are whole. Only these outer ones can go on in a
-neighbouring hour; they are few, and are joined in order of time.
+To find them, each user's history is first cut by the UTC day, so that one user with
+a large part of all plays is many groups. Only sittings that come as near to midnight
+as the longest pause can go on in a neighbouring day; they are few, and are joined in
+order of time.
 """
 
 from __future__ import annotations
@@ -20,29 +20,38 @@ from earshot.operators.listening import distinct_plays
 LONGEST_PAUSE = timedelta(minutes=30)
 
 
+def _micros(pause: timedelta) -> int:
+    return int(pause.total_seconds() * 1_000_000)
+
+
 def _starts_anew(start: Column, previous: Column, pause: timedelta) -> Column:
     """1 where nothing came before ``start`` or the pause was longer than ``pause``, else 0."""
-    longest = int(pause.total_seconds() * 1_000_000)
-    return F.when(F.unix_micros(start) - F.unix_micros(previous) <= longest, 0).otherwise(1)
+    return F.when(F.unix_micros(start) - F.unix_micros(previous) <= _micros(pause), 0).otherwise(1)
+
+
+def _is_near_midnight(start: str, end: str, pause: timedelta) -> Column:
+    """Whether plays of the day before or after can be within ``pause``; false without times."""
+    before, after = C.micros_of_day(start), _micros(timedelta(days=1)) - C.micros_of_day(end)
+    return F.coalesce((before <= _micros(pause)) | (after <= _micros(pause)), F.lit(False))
 
 
 def listening_sittings(plays: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """user_id, started_at, ended_at, plays, tracks and ms_played of every sitting."""
-    hour = Window.partitionBy("user_id", "hour")
-    in_order = hour.orderBy("played_at", "play_id")
-    numbered = (distinct_plays(plays, "user_id", "track_id", "played_at", "ms_played")
-                .withColumn("hour", C.hour_bucket("played_at"))
+    in_order = Window.partitionBy("user_id", "day").orderBy("played_at", "play_id")
+    # Copies have the same user and day, so one shuffle serves to collapse them and to cut the histories.
+    by_day = plays.withColumn("day", C.utc_day("played_at")).repartition("user_id", "day")
+    numbered = (distinct_plays(by_day, "user_id", "day", "track_id", "played_at", "ms_played")
                 .withColumn("anew", _starts_anew(F.col("played_at"), F.lag("played_at").over(in_order), pause))
                 .withColumn("part", F.sum("anew").over(in_order)))
-    parts = (numbered.groupBy("user_id", "hour", "part")
+    parts = (numbered.groupBy("user_id", "day", "part")
              .agg(F.min("played_at").alias("started_at"), F.max("played_at").alias("ended_at"),
                   F.count(F.lit(1)).alias("plays"), F.collect_set("track_id").alias("heard"),
                   F.coalesce(F.sum("ms_played"), F.lit(0)).alias("ms_played"))
-             .withColumn("outer", (F.col("part") == 1) | (F.col("part") == F.max("part").over(hour))))
-    whole = parts.where(~F.col("outer")).select(
+             .withColumn("open", _is_near_midnight("started_at", "ended_at", pause)))
+    whole = parts.where(~F.col("open")).select(
         "user_id", "started_at", "ended_at", "plays", F.size("heard").cast("bigint").alias("tracks"), "ms_played")
     by_user = Window.partitionBy("user_id").orderBy("started_at")
-    joined = (parts.where("outer")
+    joined = (parts.where("open")
               .withColumn("anew", _starts_anew(F.col("started_at"), F.lag("ended_at").over(by_user), pause))
               .withColumn("sitting", F.sum("anew").over(by_user))
               .groupBy("user_id", "sitting")

@@ -28,6 +28,37 @@ def test_sittings_over_many_hours_count_tracks_once(spark):
     assert [(row.plays, row.tracks, row.ms_played) for row in found] == [(150, 6, 150_000)]
 
 
+def test_sittings_shuffle_plays_once(spark):
+    plan = sittings.listening_sittings(plays(spark, 0, 1))._jdf.queryExecution().executedPlan().toString()
+    # Whole sittings and those near midnight start from the same shuffle of plays.
+    assert plan.count("Exchange hashpartitioning(") == 3
+
+
+def test_sittings_match_a_walk_through_each_history(spark):
+    draw, minute = random.Random(8), timedelta(minutes=1)
+    history, want = [], []
+    for user in ("few", "many", None):
+        at = START - timedelta(days=2)
+        for _ in range(400 if user == "many" else 60):
+            at += draw.choice([0, 1, 30, 30, 30, 31, 400] if user == "many" else [30, 300, 1439, 1440]) * minute + draw.choice([0, 0, 1]) * timedelta(microseconds=1)
+            history.append((len(history), user, draw.choice([None, 1, 2, 3]), at, draw.choice([None, 5]), START))
+    last = {}
+    for play, user, track, at, ms, _ in history:
+        if user not in last or at - last[user][2] > 30 * minute:
+            last[user] = [user, at, at, 0, set(), 0]
+            want.append(last[user])
+        sitting = last[user]
+        sitting[2:] = [at, sitting[3] + 1, sitting[4] | ({track} - {None}), sitting[5] + (ms or 0)]
+    for user in (None, "few"):  # Each play without a time is a sitting of its own.
+        history.append((len(history), user, 1, None, 5, START))
+        want.append([user, None, None, 1, {1}, 5])
+    found = sittings.listening_sittings(spark.createDataFrame(history + history[::3], PLAYS))
+    got = found.withColumns({name: F.unix_micros(name) for name in ("started_at", "ended_at")}).collect()
+    micros = lambda at: at and (at - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+    assert sorted(map(repr, map(tuple, got))) == sorted(
+        repr((user, micros(start), micros(end), count, len(tracks), ms)) for user, start, end, count, tracks, ms in want)
+
+
 def test_recap_breaks_ties_and_counts_first_artists(spark):
     tracks = spark.createDataFrame([(1, "a", ["Zoe", "Ada", "Ada"], "", 1, False), (2, "b", ["Zoe"], "", 1, False),
                                     (3, "c", [None, "Éva"], "", 1, False)], TRACKS)
