@@ -103,20 +103,27 @@ def recommend_by_sound(plays: DataFrame, ranked: DataFrame, tracks: DataFrame, f
     first = catalog.where(F.col("place") <= 2 * top).select("valence", "energy", "track_id").toPandas()
     shared = tuple(first[name].to_numpy(np.int64) for name in ("valence", "energy", "track_id"))
 
+    point, part = ["user_id", "valence", "energy"], F.pmod(F.xxhash64("user_id"), F.lit(_GROUPS)).alias("part")
     heard = heard_tracks(plays.where("user_id is not null")).join(catalog, "track_id")
-    among_first = F.col("place") <= 2 * top
-    crowded = (heard.groupBy("user_id", "valence", "energy")
-                    .agg(F.count(F.lit(1)).alias("heard"), F.count_if(among_first).alias("first")).where(F.col("first") > top))
-    places = F.explode(F.sequence(F.lit(1), (F.col("heard") + top).cast("int")))
-    # Heard tracks are in these lists too; those after the first twenty are left out here, the others when choosing.
-    own = (crowded.select("user_id", "valence", "energy", places.alias("place")).join(catalog, ["valence", "energy", "place"])
-                  .join(heard.where(~among_first).select("user_id", "track_id"), ["user_id", "track_id"], "left_anti"))
-    no_rank = F.lit(0).alias("rank")
-    rows = (seeds.select(*_FIELDS, F.lit(_SEED).alias("kind"))
-            .unionByName(heard.where(among_first).select("user_id", no_rank, "valence", "energy", "track_id", F.lit(_HEARD).alias("kind")))
-            .unionByName(own.select("user_id", no_rank, "valence", "energy", "track_id", F.lit(_OWN).alias("kind"))))
-
-    def choose(users: pa.Table) -> pa.Table:
-        return _choose_for_users(users, _Points(*shared))
-
-    return rows.groupBy(F.pmod(F.xxhash64("user_id"), F.lit(_GROUPS)).alias("part")).applyInArrow(choose, _CHOSEN)
+    # One shuffle of these serves to find the points that a user knows well, and to choose.
+    among_first = heard.where(F.col("place") <= 2 * top).select(part, *point, "track_id").repartition("part")
+    crowded = among_first.groupBy("part", *point).agg(F.count("track_id").alias("first")).where(F.col("first") > top).drop("part")
+    later = heard.where(F.col("place") > 2 * top).select(*point, "track_id")
+    known_well = crowded.join(later, point, "left").groupBy(*point, "first").agg(F.collect_list("track_id").alias("later"))
+    places = F.explode(F.sequence(F.lit(1), (F.col("first") + F.size("later") + top).cast("int")))
+    # Heard tracks are in these lists too, and are left out when choosing.
+    own = known_well.select(*point, places.alias("place")).join(catalog, ["valence", "energy", "place"])
+
+    def rows(found: DataFrame, kind: int) -> DataFrame:
+        return found.select(part, "user_id", F.lit(0).alias("rank"), "valence", "energy", "track_id", F.lit(kind).alias("kind"))
+
+    others = (seeds.select(part, *_FIELDS, F.lit(_SEED).alias("kind"))
+              .unionByName(rows(own, _OWN))
+              .unionByName(rows(known_well.select(*point, F.explode("later").alias("track_id")), _HEARD))
+              .toDF("part", *_FIELDS, "kind"))  # as new columns, for both sides come from the same plays
+
+    def choose(heard: pa.Table, others: pa.Table) -> pa.Table:
+        return _choose_for_users(pa.concat_tables([heard, others]), _Points(*shared))
+
+    dealt = among_first.select("part", "user_id", F.lit(0).alias("rank"), "valence", "energy", "track_id", F.lit(_HEARD).alias("kind"))
+    return dealt.groupBy("part").cogroup(others.groupBy("part")).applyInArrow(choose, _CHOSEN)

@@ -115,3 +115,25 @@ def test_users_are_served_together_also_at_a_point_that_they_know_well(spark):
         *(("fan", at + 1, 25 + at) for at in range(10)), ("new", 1, 1), ("new", 2, 2)]
     # A call of Python for every single user took most of the time.
     assert "FlatMapGroupsInPandas" not in chosen._jdf.queryExecution().executedPlan().toString()
+
+
+def test_heard_tracks_are_dealt_to_their_users_once(spark):
+    features = spark.range(70).select(F.col("id").alias("track_id"), (F.col("id") % 2).cast("int").alias("valence"), F.lit(50).alias("energy"))
+    tracks = features.where("track_id < 60")
+    # The fan knows the first point well and one late track of the second; the stranger has heard nothing of the catalog.
+    history = spark.createDataFrame([("fan", at) for at in range(0, 50, 2)] * 2 + [("fan", 59), ("stranger", 69), ("fan", None), (None, 3)],
+                                    "user_id string, track_id long")
+    ranked = spark.createDataFrame([("fan", 0, 1), ("fan", 59, 2), ("fan", 2, 3), ("stranger", 69, 4), ("stranger", 1, 11)],
+                                   "user_id string, track_id long, rank int")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # As with a catalog that is too large to be sent to every task.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        chosen = sound.recommend_by_sound(history, ranked, tracks, features)
+        assert sorted(map(tuple, chosen.collect())) == [
+            ("fan", 1, 0, 50, 0), ("fan", 2, 59, 1, 0), ("fan", 3, 2, 52, 0), ("stranger", 4, 69, 1, 0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    ran = chosen._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    dealt = [line for line in ran if "Exchange hashpartitioning(part" in line and "REPARTITION_BY_COL" in line]
+    assert sum("ReusedExchange" not in line for line in dealt) == 1 and len(dealt) > 1
